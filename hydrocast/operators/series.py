@@ -206,25 +206,3 @@ def wild_edit(df: DataFrame, measures: list[str], order: str = "scan_idx",
         outs[m] = F.when(F.coalesce(blank, F.lit(False)), F.lit(None).cast("double")).otherwise(x)
     tmp = [c for c in df.columns if c.startswith(("_m1_", "_s1_", "_m2_", "_s2_"))]
     return df.withColumns(outs).drop("_nb", "_n", "_own", "_grp", *tmp)
-
-
-def oxygen_voltage_slope(df: DataFrame, v: str = "o2_v", dt: str = "dt", half_widths: list[int] | None = None,
-                         window_s: float = 1.0, order: str = "scan_idx", out: str = "dvdt") -> DataFrame:
-    """Least-squares slope of ``v`` against scan time over +-h scans, with
-    h = floor(window_s / 2 / dt); 0 where the frame leaves the cast or h = 0.
-    ``half_widths`` lists the distinct h values present (one frame each)."""
-    h = F.floor(F.lit(window_s) / 2.0 / F.col(dt)).cast("long")
-    idx = F.col(order)
-    df = df.withColumns({"_h": h, "_t": idx * F.col(dt), "_last_idx": F.max(idx).over(whole_cast())})
-    slope = F.lit(0.0)
-    for hw in sorted({int(x) for x in (half_widths or [])} - {0}):
-        frame = cast_window(order).rowsBetween(-hw, hw)
-        slope = F.when(F.col("_h") == hw, F.regr_slope(F.col(v), F.col("_t")).over(frame)).otherwise(slope)
-    inside = (F.col("_h") > 0) & (idx - F.col("_h") >= 0) & (idx + F.col("_h") <= F.col("_last_idx"))
-    return (df.withColumn(out, F.when(inside, slope).otherwise(F.lit(0.0)))
-            .drop("_h", "_t", "_last_idx"))
-
-
-def half_width(window_s: float, dt: float) -> int:
-    import math
-    return int(math.floor(window_s / 2.0 / dt))

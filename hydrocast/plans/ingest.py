@@ -10,11 +10,11 @@ that same partitioning.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hydrocast.functions import seawater, sensors
-from hydrocast.operators import recurrence, series
+from hydrocast.operators import recurrence
 from hydrocast.operators.joins import bounded_broadcast
 from hydrocast.operators.stations import coordinate_normalize, station_enrich
 from hydrocast.session import CAST_KEY
@@ -52,41 +52,28 @@ def calibrate_core(df: DataFrame) -> DataFrame:
     })
 
 
-def stamped_interval_ok(dt: Column) -> Column:
-    return F.when(dt > 0, dt)
-
-
-def oxygen_half_widths(scans: DataFrame, window_s: float = OXYGEN_WINDOW_S) -> list[int]:
-    """Distinct slope half-widths in use (one literal window frame each)."""
-    dts = series.distinct_values(scans.select("sample_interval_s").distinct(), "sample_interval_s")
-    return sorted({series.half_width(window_s, d) for d in dts if d > 0})
-
-
-def with_oxygen_slope(df: DataFrame, half_widths: list[int], window_s: float = OXYGEN_WINDOW_S) -> DataFrame:
-    """dV/dt of the raw oxygen volts (least squares over +-h scans)."""
-    df = df.withColumn("_dt_ox", F.when(F.col("sample_interval_s") > 0, F.col("sample_interval_s"))
-                       .otherwise(F.lit(float("inf"))))
-    df = series.oxygen_voltage_slope(df, "o2_v", "_dt_ox", half_widths, window_s, out="dvdt")
-    return df.drop("_dt_ox")
-
-
-def with_oxygen_hysteresis(df: DataFrame) -> DataFrame:
-    """o2_v_hyst: offset volts with the pressure-history memory removed (per cast)."""
+def with_oxygen_corrections(df: DataFrame, window_s: float = OXYGEN_WINDOW_S) -> DataFrame:
+    """One grouped Arrow stage per cast adding ``dvdt`` (least-squares slope of
+    the raw oxygen volts over +-floor(window_s/2/dt) scans, 0 at the edges) and
+    ``o2_v_hyst`` (offset volts with the pressure-history memory removed)."""
     df = df.withColumns({
         "_ox_offset": F.col("oxygen.v_offset"), "_ox_h1": F.col("oxygen.h1"),
-        "_ox_h2": F.col("oxygen.h2"), "_ox_h3": F.col("oxygen.h3"),
+        "_ox_h2": F.col("oxygen.h2"), "_ox_h3": F.col("oxygen.h3"), "_ox_window": F.lit(float(window_s)),
     })
-    spec = recurrence.Series("o2_v_hyst", "hysteresis", ["o2_v", "pres_raw"],
-                             ["sample_interval_s", "_ox_offset", "_ox_h1", "_ox_h2", "_ox_h3"])
-    return recurrence.cast_series_stage(df, "scan_idx", [spec]).drop("_ox_offset", "_ox_h1", "_ox_h2", "_ox_h3")
+    specs = [
+        recurrence.Series("dvdt", "slope", ["o2_v"], ["sample_interval_s", "_ox_window"]),
+        recurrence.Series("o2_v_hyst", "hysteresis", ["o2_v", "pres_raw"],
+                          ["sample_interval_s", "_ox_offset", "_ox_h1", "_ox_h2", "_ox_h3"]),
+    ]
+    return (recurrence.cast_series_stage(df, "scan_idx", specs)
+            .drop("_ox_offset", "_ox_h1", "_ox_h2", "_ox_h3", "_ox_window"))
 
 
-def with_oxygen(df: DataFrame, half_widths: list[int]) -> DataFrame:
+def with_oxygen(df: DataFrame) -> DataFrame:
     """o2_umol_l: membrane-oxygen equation with hysteresis and lag corrections;
     the solubility term uses salinity from the uncorrected conductivity,
     temperature and pressure."""
-    df = with_oxygen_slope(df, half_widths)
-    df = with_oxygen_hysteresis(df)
+    df = with_oxygen_corrections(df)
     df = seawater.with_practical_salinity(df, "cond_raw", "temp_raw", "pres_raw", out="_sp_raw")
     df = df.withColumn("_sol_ml", seawater.oxygen_solubility_ml_l("_sp_raw", "temp_raw"))
     ml = sensors.oxygen_ml_l("o2_v_hyst", "dvdt", "temp_raw", "pres_raw", "_sol_ml", "oxygen")
@@ -96,7 +83,7 @@ def with_oxygen(df: DataFrame, half_widths: list[int]) -> DataFrame:
 def station_table(lines: DataFrame, logs: DataFrame) -> DataFrame:
     """Per-cast station enrichment from the catalog and the station logs."""
     coords = coordinate_normalize(station_log_scan(logs))
-    return station_enrich(hx.cast_file_catalog(lines), coords)
+    return station_enrich(hx.cast_file_catalog(lines).select(*CAST_KEY), coords)
 
 
 def with_times(df: DataFrame) -> DataFrame:
@@ -113,18 +100,21 @@ def with_times(df: DataFrame) -> DataFrame:
     })
 
 
-def scan_ingest(lines: DataFrame, calibrations: DataFrame, logs: DataFrame,
-                half_widths: list[int] | None = None) -> DataFrame:
+def calibrated_scans(scans: DataFrame, casts: DataFrame, calibrations: DataFrame, logs: DataFrame) -> DataFrame:
+    """Decoded scans (with the header's start_time and sample_interval_s) to the
+    calibrated scan table.  ``casts`` lists the cast keys to enrich (one row
+    per cast)."""
+    df = calibrate_core(with_calibration(scans, calibrations))
+    df = with_oxygen(df)
+    coords = coordinate_normalize(station_log_scan(logs))
+    stations = station_enrich(casts.select(*CAST_KEY).distinct(), coords)
+    df = df.join(stations, CAST_KEY, "left")
+    return with_times(df).select(*SCAN_COLUMNS)
+
+
+def scan_ingest(lines: DataFrame, calibrations: DataFrame, logs: DataFrame) -> DataFrame:
     """The calibrated scan table: every scan of every well-formed cast of a
     cruise with a calibration, in physical units, with position, names, cast
-    numbers and time.  Extra columns: dt (interval used by rate stages) and
-    the coefficient structs are dropped."""
+    numbers and time."""
     scans = hx.decoded_scans(lines, keep_header=True)
-    df = calibrate_core(with_calibration(scans, calibrations))
-    if half_widths is None:
-        half_widths = oxygen_half_widths(scans)
-    df = with_oxygen(df, half_widths)
-    stations = station_table(lines, logs)
-    df = df.join(stations, CAST_KEY, "left")
-    df = with_times(df)
-    return df.select(*SCAN_COLUMNS)
+    return calibrated_scans(scans, hx.cast_file_catalog(lines), calibrations, logs)

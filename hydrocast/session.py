@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Every per-cast operator partitions, orders and groups by this key.  Keeping
@@ -47,9 +49,15 @@ def storage_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs that write tables (stores, quarantine lists, streaming progress) put
-    them under this folder so that every executor sees them.
+    them under this folder so that every executor sees them.  Only a
+    single-machine (``local``) session without one gets a fresh scratch
+    folder; on a cluster an unset folder is an error.
     """
     value = _configured_checkpoint_dir(spark)
     if not value:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for stored tables")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for stored tables")
+        value = tempfile.mkdtemp(prefix="hydrocast-")
+        spark.conf.set("spark.checkpoint.dir", value)
+        spark.sparkContext.setCheckpointDir(value)
     return value.rstrip("/")
