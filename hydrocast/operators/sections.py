@@ -169,7 +169,8 @@ def isopycnal_segments(sigma_grid: DataFrame) -> DataFrame:
     cmin, cmax = F.least(*v), F.greatest(*v)
     lo = F.greatest(F.ceil(cmin / LEVEL_STEP), F.ceil(F.col("lmin") / LEVEL_STEP))
     hi = F.least(F.floor(cmax / LEVEL_STEP), F.floor(F.col("lmax") / LEVEL_STEP))
-    cells = (cells.where(lo <= hi).withColumn("level", F.explode(F.sequence(lo, hi)) * LEVEL_STEP))
+    cells = (cells.where(lo <= hi).withColumn("_k", F.explode(F.sequence(lo, hi)))
+             .withColumn("level", F.col("_k") * LEVEL_STEP))
     lev = F.col("level")
     x0, x1, y0, y1 = F.col("x0"), F.col("x1"), F.col("y0"), F.col("y1")
     # corners: 0 = (x0, y0), 1 = (x1, y0), 2 = (x1, y1), 3 = (x0, y1)
