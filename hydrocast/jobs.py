@@ -229,12 +229,19 @@ def oxygen_voltage_slope(spark: SparkSession, base: str) -> DataFrame:
 def oxygen_hysteresis(spark: SparkSession, base: str) -> DataFrame:
     """Oxygen volts with the pressure-history memory removed."""
     df = _calibrated(spark, base).select(*SCAN_KEY, "o2_v", "pres_raw", "sample_interval_s", "oxygen")
-    return ingest.with_oxygen_corrections(df).select(*SCAN_KEY, "o2_v_hyst")
+    spec = recurrence.Series("o2_v_hyst", "hysteresis", ["o2_v", "pres_raw"],
+                             ["sample_interval_s", "_off", "_h1", "_h2", "_h3"])
+    df = df.select(*SCAN_KEY, "o2_v", "pres_raw", "sample_interval_s", F.col("oxygen.v_offset").alias("_off"),
+                   F.col("oxygen.h1").alias("_h1"), F.col("oxygen.h2").alias("_h2"), F.col("oxygen.h3").alias("_h3"))
+    return recurrence.cast_series_stage(df, "scan_idx", [spec]).select(*SCAN_KEY, "o2_v_hyst")
 
 
 def calibrate_oxygen(spark: SparkSession, base: str) -> DataFrame:
     """Oxygen volts to dissolved oxygen (umol/L) with lag and hysteresis corrections."""
-    return ingest.with_oxygen(_calibrated(spark, base)).select(*SCAN_KEY, "o2_umol_l")
+    calibration = ingest.calibration_dimension(_t(spark, base, "calibrations"))
+    df = ingest.calibrate_core(_decoded(spark, base).join(calibration, "cruise_id"))
+    df = df.select(*SCAN_KEY, "temp_raw", "cond_raw", "pres_raw", "o2_v", "sample_interval_s", "oxygen")
+    return ingest.with_oxygen(df, calibration).select(*SCAN_KEY, "o2_umol_l")
 
 
 def cast_ingest_stats(spark: SparkSession, base: str) -> DataFrame:
@@ -272,9 +279,9 @@ def downcast_extract(spark: SparkSession, base: str) -> DataFrame:
 
 def channel_align(spark: SparkSession, base: str) -> DataFrame:
     """Oxygen volts advanced by the cruise's whole-scan shift."""
-    configs = _t(spark, base, "cruise_configs")
-    df = cleaning.with_parameters(_decoded(spark, base), configs)
-    shifts = cleaning.parameter_shifts(configs, "ALIGN_OXY_SHIFT")
+    params = cleaning.parameter_dimension(_t(spark, base, "cruise_configs"))
+    df = _decoded(spark, base).join(params, "cruise_id")
+    shifts, _ = cleaning.parameter_shifts(params)
     return series.channel_align(df, "o2_v", "align_oxy_shift", shifts, out="o2_aligned").select(*SCAN_KEY, "o2_aligned")
 
 
@@ -389,10 +396,12 @@ def bin_average(spark: SparkSession, base: str) -> DataFrame:
                          "lat", "lon", "qc_flag")
 
 
-def _cleaned(spark: SparkSession, base: str) -> DataFrame:
-    scans = ingest.scan_ingest(_t(spark, base, "hex_lines"), _t(spark, base, "calibrations"),
-                               _t(spark, base, "station_logs"))
-    return cleaning.scan_cleaning(scans, _t(spark, base, "cruise_configs"))
+def _cleaned(spark: SparkSession, base: str, with_stations: bool = True) -> DataFrame:
+    lines = _t(spark, base, "hex_lines")
+    stations = ingest.station_table(lines, _t(spark, base, "station_logs"))
+    scans = ingest.calibrated_scans(hx.decoded_scans(lines, keep_header=True), stations,
+                                    _t(spark, base, "calibrations"), station_columns=False)
+    return cleaning.scan_cleaning(scans, _t(spark, base, "cruise_configs"), stations if with_stations else None)
 
 
 def scan_cleaning(spark: SparkSession, base: str) -> DataFrame:
@@ -404,7 +413,7 @@ def scan_cleaning(spark: SparkSession, base: str) -> DataFrame:
 
 def oxygen_per_mass(spark: SparkSession, base: str) -> DataFrame:
     """Aligned oxygen per unit mass, gap-filled and smoothed (cleaned downcast)."""
-    return _cleaned(spark, base).select(*CAST_KEY, "seq", "o2_final")
+    return _cleaned(spark, base, with_stations=False).select(*CAST_KEY, "seq", "o2_final")
 
 
 def edit_audit(spark: SparkSession, base: str) -> DataFrame:

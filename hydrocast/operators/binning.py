@@ -33,14 +33,15 @@ def bin_scans(df: DataFrame, measures: list[str], size: str = "bin_size_meters",
               p: str = "pres_raw", extra_keys: tuple[str, ...] = ()) -> DataFrame:
     """One row per cast, bin, soak state (and ``extra_keys``) that has a scan:
     the mean of each measure over its non-NULL values, the earliest time, the
-    cast's position, the worst flag.  Scans with NULL pressure are left out."""
+    cast's position (``lat``/``lon`` where the scans carry them), the worst
+    flag.  Scans with NULL pressure are left out."""
+    position = [F.first(c, ignorenulls=True).alias(c) for c in ("lat", "lon") if c in df.columns]
     binned = (df.where(F.col(p).isNotNull())
               .withColumn("dbar_bin", pressure_bin(p, size))
               .groupBy(*CAST_KEY, *extra_keys, "dbar_bin", "is_soak")
               .agg(F.min("time_iso").alias("time_iso"),
                    *[F.avg(m).alias(m) for m in measures],
-                   F.first("lat", ignorenulls=True).alias("lat"),
-                   F.first("lon", ignorenulls=True).alias("lon"),
+                   *position,
                    F.max("qc_flag").cast("bigint").alias("qc_flag")))
     return binned
 

@@ -51,11 +51,13 @@ def coordinate_normalize(log_rows: DataFrame) -> DataFrame:
 def cruise_median_position(coords: DataFrame) -> DataFrame:
     """Per cruise, the exact median of valid latitudes and, separately, of valid
     longitudes (NULL where a cruise has none); repeated log rows count."""
-    keys = ["cruise_id"]
+    names = ["median_lat", "median_lon"]
     cruises = coords.select("cruise_id").distinct()
-    lat = exact_quantiles(coords, keys, "lat", {"median_lat": 0.5})
-    lon = exact_quantiles(coords, keys, "lon", {"median_lon": 0.5})
-    return cruises.join(lat, keys, "left").join(lon, keys, "left").select("cruise_id", "median_lat", "median_lon")
+    long = coords.select("cruise_id", F.col("lat").alias(names[0]), F.col("lon").alias(names[1])).unpivot(
+        "cruise_id", names, "coord", "v")
+    medians = exact_quantiles(long, ["cruise_id", "coord"], "v", {"m": 0.5})
+    wide = medians.groupBy("cruise_id").pivot("coord", names).agg(F.first("m"))
+    return cruises.join(wide, "cruise_id", "left").select("cruise_id", *names)
 
 
 def station_enrich(catalog: DataFrame, coords: DataFrame) -> DataFrame:

@@ -82,15 +82,16 @@ def cruise_build(lines: DataFrame, calibrations: DataFrame, configs: DataFrame,
         done = _journal(spark, root).where(F.col("build_id") == build_id).select("cruise_id")
         ready = ready.join(done, "cruise_id", "left_anti")
     ready_ids = [r[0] for r in ready.collect()]
-    quarantine = raw_cast_ingest(lines.where(F.regexp_extract("path", hx.CAST_PATH, 1).isin(ready_ids)),
-                                 calibrations, configs, root) if ready_ids else None
     if not ready_ids:
         return spark.createDataFrame([], QUARANTINE_COLUMNS)
+    quarantine = raw_cast_ingest(lines.where(F.regexp_extract("path", hx.CAST_PATH, 1).isin(ready_ids)),
+                                 calibrations, configs, root)
     decoded = read_decoded(spark, root, ready_ids)
-    casts = decoded.select(*CAST_KEY).distinct()
-    scans = ingest.calibrated_scans(decoded, casts, calibrations, logs)
+    ready_lines = lines.where(F.regexp_extract("path", hx.CAST_PATH, 1).isin(ready_ids))
+    stations = ingest.station_table(ready_lines, logs)
+    scans = ingest.calibrated_scans(decoded, stations, calibrations, station_columns=False)
     cleaned = cleaning.scan_cleaning(scans, configs)
-    rows = cleaning.bin_profiles(cleaned).drop("file_key")
+    rows = cleaning.bin_profiles(cleaned, stations).drop("file_key")
     if store.store_build(rows, calibrations, paths["profiles"], paths["provenance"], started, revision):
         journal = (store.read_provenance(spark, paths["provenance"])
                    .where(F.col("cruise_id").isin(ready_ids))

@@ -20,36 +20,65 @@ from pyspark.sql import functions as F
 from hydrocast.functions import seawater
 from hydrocast.operators import binning, recurrence, series
 from hydrocast.operators.joins import bounded_broadcast
+from hydrocast.plans import ingest
 from hydrocast.session import CAST_KEY
 from hydrocast.sources import config as cfg
+from hydrocast.params import PARAM_COLUMNS
 from hydrocast.tables import PROFILE_FIELDS
 
 WILD_MEASURES = ["SP", "theta", "rho", "o2_final", "ph_final", "chl_final", "in_situ_temp"]
+# Constant within a cast; kept out of the series stages and joined back per cast.
+PER_CAST = ingest.STATION_COLUMNS
 DEFAULT_LATITUDE = 23.0  # latitude assumed for loop-edit depths when a cast has none
 
 
+def parameter_dimension(configs: DataFrame, bin_size: float | None = None) -> DataFrame:
+    """One row per cruise with a usable config: its effective parameters as
+    lower-case columns, marked for broadcast behind the size bound."""
+    params = cfg.parameter_columns(cfg.parameter_table(configs, bin_size))
+    return bounded_broadcast(params, configs)
+
+
 def with_parameters(scans: DataFrame, configs: DataFrame, bin_size: float | None = None) -> DataFrame:
     """Attach each cruise's effective parameters as lower-case columns
     (inner join: cruises without a usable config give no rows)."""
-    params = cfg.parameter_columns(cfg.parameter_table(configs, bin_size))
-    return scans.join(bounded_broadcast(params, configs), "cruise_id")
+    return scans.join(parameter_dimension(configs, bin_size), "cruise_id")
+
 
+def parameter_shifts(params: DataFrame) -> tuple[list[int], list[int]]:
+    """Distinct whole-scan oxygen and temperature shifts across cruises, from
+    the per-cruise parameter rows (one small read: window offsets must be
+    literals, so one offset is planned per distinct value)."""
+    rows = params.select("align_oxy_shift", "align_temp_shift").distinct().collect()
 
-def parameter_shifts(configs: DataFrame, key: str) -> list[int]:
-    """Distinct whole-scan shifts of one alignment parameter across cruises."""
-    params = cfg.parameter_table(configs).where(F.col("key") == key).select("value")
-    return sorted({max(int(v), 0) for v in series.distinct_values(params, "value")})
+    def whole(values) -> list[int]:
+        return sorted({max(int(v), 0) for v in values if v is not None})
 
+    return whole(r[0] for r in rows), whole(r[1] for r in rows)
 
-def clean_scans(scans: DataFrame, oxy_shifts: list[int], temp_shifts: list[int]) -> DataFrame:
-    """Calibrated scans with parameter columns -> cleaned downcast scans.
 
+def _series_stage(df: DataFrame, params: DataFrame, order: str, specs: list[recurrence.Series]) -> DataFrame:
+    """Run a grouped recurrence stage with only the parameters it reads; the
+    other per-cruise parameters are re-attached afterwards by broadcast."""
+    needed = {p for s in specs for p in s.params}
+    spare = [c for c in PARAM_COLUMNS if c in df.columns and c not in needed]
+    out = recurrence.cast_series_stage(df.drop(*spare), order, specs)
+    return out.join(params.select("cruise_id", *spare), "cruise_id") if spare else out
+
+
+def clean_scans(scans: DataFrame, params: DataFrame, oxy_shifts: list[int], temp_shifts: list[int]) -> DataFrame:
+    """Calibrated scans -> cleaned downcast scans.
+
+    ``params`` is the per-cruise parameter table (``parameter_dimension``).
     Adds is_soak, cond_final, o2_aligned, seq, in_situ_temp, SP, t68, theta,
     rho, o2_final, ph_final, chl_final and qc_flag; drops loop-edited scans
-    and everything after the first deepest scan."""
-    df = scans.withColumn("dt", series.effective_interval(F.col("sample_interval_s")))
+    and everything after the first deepest scan.  Per-cast text columns
+    (names, cast numbers, station id, longitude) are not carried through the
+    series stages: ``bin_profiles`` re-attaches them from the station table."""
+    df = scans.drop(*[c for c in PER_CAST if c in scans.columns]).join(params, "cruise_id")
+    df = df.withColumn("dt", series.effective_interval(F.col("sample_interval_s")))
     df = series.soak_flag(df)
-    df = recurrence.cast_series_stage(df, "scan_idx", [
+    df = _series_stage(df, params, "scan_idx", [
         recurrence.Series("cond_final", "thermal_mass", ["cond_raw", "temp_raw"],
                           ["dt", "ctm_alpha", "ctm_tau", "lpf_time_constant"])])
     df = series.channel_align(df, "o2_umol_l", "align_oxy_shift", oxy_shifts, out="o2_aligned")
@@ -58,7 +87,7 @@ def clean_scans(scans: DataFrame, oxy_shifts: list[int], temp_shifts: list[int])
         "pres_raw", F.coalesce(F.col("lat"), F.lit(DEFAULT_LATITUDE))))
     df = series.loop_edit(df, depth="_depth").drop("_depth")
     df = df.withColumn("_chl_adj", F.col("chl_raw") * F.col("chl_slope") + F.col("chl_offset"))
-    df = recurrence.cast_series_stage(df, "seq", [
+    df = _series_stage(df, params, "seq", [
         recurrence.Series("in_situ_temp", "smooth", ["temp_raw"], ["lpf_time_constant", "dt"]),
         recurrence.Series("chl_final", "smooth", ["_chl_adj"], ["lpf_time_constant", "dt"]),
     ]).drop("_chl_adj")
@@ -76,7 +105,7 @@ def clean_scans(scans: DataFrame, oxy_shifts: list[int], temp_shifts: list[int])
         "_o2_mass": F.try_divide(F.col("o2_aligned") * F.col("o2_boost_ratio"), F.col("rho") / 1000.0),
         "ph_final": F.col("ph_raw") + F.col("ph_drift"),
     })
-    df = recurrence.cast_series_stage(df, "seq", [
+    df = _series_stage(df, params, "seq", [
         recurrence.Series("o2_final", "smooth", ["_o2_mass"], ["lpf_time_constant", "dt"])]).drop("_o2_mass", "_t_adv")
     df = series.wild_edit(df, WILD_MEASURES, order="seq")
     df = series.velocity_qc(df, order="seq")
@@ -84,22 +113,27 @@ def clean_scans(scans: DataFrame, oxy_shifts: list[int], temp_shifts: list[int])
     return df.withColumns({m: binning.sentinel_to_null(F.col(m)) for m in WILD_MEASURES})
 
 
-def bin_profiles(cleaned: DataFrame, file_names: DataFrame | None = None) -> DataFrame:
-    """Cleaned scans -> stored profile rows (one per cast, bin and soak state)."""
-    keys = ("station_id", "station_name", "sb_cast", "wf_cast")
-    binned = binning.with_bin_depth(
-        binning.bin_scans(cleaned, binning.PROFILE_MEASURES, extra_keys=keys))
+def bin_profiles(cleaned: DataFrame, stations: DataFrame) -> DataFrame:
+    """Cleaned scans -> stored profile rows (one per cast, bin and soak state).
+    Binning groups within the cast partitioning; the per-cast columns of the
+    station table join the much smaller binned table afterwards."""
+    binned = binning.with_bin_depth(binning.bin_scans(cleaned, binning.PROFILE_MEASURES))
+    binned = binned.drop("lon").join(stations.select(*CAST_KEY, *PER_CAST), CAST_KEY, "left")
     binned = binned.withColumn("filename", F.concat(F.col("file_key"), F.lit(".hex")))
     return binned.select(*PROFILE_FIELDS, "file_key")
 
 
-def scan_cleaning(scans: DataFrame, configs: DataFrame) -> DataFrame:
+def scan_cleaning(scans: DataFrame, configs: DataFrame, stations: DataFrame | None = None) -> DataFrame:
     """Calibrated scans of every cruise with a usable config through the whole
-    cleaning chain (see module docstring)."""
-    with_params = with_parameters(scans, configs)
-    oxy = parameter_shifts(configs, "ALIGN_OXY_SHIFT")
-    temp = parameter_shifts(configs, "ALIGN_TEMP_SHIFT")
-    return clean_scans(with_params, oxy, temp)
-
-
-__all__ = ["CAST_KEY", "bin_profiles", "clean_scans", "scan_cleaning", "with_parameters"]
+    cleaning chain (see module docstring).  With ``stations`` (the per-cast
+    station table) the per-cast columns are joined back to the cleaned scans."""
+    params = parameter_dimension(configs)
+    oxy, temp = parameter_shifts(params)
+    cleaned = clean_scans(scans, params, oxy, temp)
+    if stations is None:
+        return cleaned
+    return cleaned.join(stations.select(*CAST_KEY, *PER_CAST), CAST_KEY, "left")
+
+
+__all__ = ["CAST_KEY", "bin_profiles", "clean_scans", "parameter_dimension", "parameter_shifts",
+           "scan_cleaning", "with_parameters"]

@@ -25,6 +25,9 @@ from hydrocast.sources.station_log import station_log_scan
 DEFAULT_START = "2025-01-01 00:00:00"
 OXYGEN_WINDOW_S = 1.0
 
+# Per-cast text and position columns of the scan table besides lat.
+STATION_COLUMNS = ["station_name", "sb_cast", "wf_cast", "station_id", "lon"]
+
 SCAN_COLUMNS = [
     "cruise_id", "file_key", "scan_idx", "temp_raw", "cond_raw", "pres_raw", "o2_umol_l", "ph_raw",
     "chl_raw", "time_elapsed", "time_iso", "lat", "lon", "station_name", "sb_cast", "wf_cast",
@@ -35,8 +38,12 @@ SCAN_COLUMNS = [
 def with_calibration(scans: DataFrame, calibrations: DataFrame) -> DataFrame:
     """Inner join of scans with their cruise's coefficient structs (broadcast
     when the calibration table is within the size bound)."""
-    table = cal.calibration_table(calibrations)
-    return scans.join(bounded_broadcast(table, calibrations), "cruise_id")
+    return scans.join(calibration_dimension(calibrations), "cruise_id")
+
+
+def calibration_dimension(calibrations: DataFrame) -> DataFrame:
+    """The per-cruise coefficient table, marked for broadcast behind the size bound."""
+    return bounded_broadcast(cal.calibration_table(calibrations), calibrations)
 
 
 def calibrate_core(df: DataFrame) -> DataFrame:
@@ -52,38 +59,51 @@ def calibrate_core(df: DataFrame) -> DataFrame:
     })
 
 
+_OXYGEN_STAGE = ["_ox_offset", "_ox_h1", "_ox_h2", "_ox_h3", "_ox_window"]
+
+
 def with_oxygen_corrections(df: DataFrame, window_s: float = OXYGEN_WINDOW_S) -> DataFrame:
     """One grouped Arrow stage per cast adding ``dvdt`` (least-squares slope of
     the raw oxygen volts over +-floor(window_s/2/dt) scans, 0 at the edges) and
-    ``o2_v_hyst`` (offset volts with the pressure-history memory removed)."""
+    ``o2_v_hyst`` (offset volts with the pressure-history memory removed).
+
+    Only scalar columns cross into Python: the coefficient structs are dropped
+    before the stage (the four hysteresis coefficients travel as columns), so
+    callers re-attach a struct they still need with a broadcast join."""
     df = df.withColumns({
         "_ox_offset": F.col("oxygen.v_offset"), "_ox_h1": F.col("oxygen.h1"),
         "_ox_h2": F.col("oxygen.h2"), "_ox_h3": F.col("oxygen.h3"), "_ox_window": F.lit(float(window_s)),
     })
+    df = df.drop(*[c for c in cal.SENSORS if c in df.columns])
     specs = [
         recurrence.Series("dvdt", "slope", ["o2_v"], ["sample_interval_s", "_ox_window"]),
         recurrence.Series("o2_v_hyst", "hysteresis", ["o2_v", "pres_raw"],
                           ["sample_interval_s", "_ox_offset", "_ox_h1", "_ox_h2", "_ox_h3"]),
     ]
-    return (recurrence.cast_series_stage(df, "scan_idx", specs)
-            .drop("_ox_offset", "_ox_h1", "_ox_h2", "_ox_h3", "_ox_window"))
+    return recurrence.cast_series_stage(df, "scan_idx", specs).drop(*_OXYGEN_STAGE)
 
 
-def with_oxygen(df: DataFrame) -> DataFrame:
+def with_oxygen(df: DataFrame, calibration: DataFrame) -> DataFrame:
     """o2_umol_l: membrane-oxygen equation with hysteresis and lag corrections;
     the solubility term uses salinity from the uncorrected conductivity,
-    temperature and pressure."""
-    df = with_oxygen_corrections(df)
+    temperature and pressure.  ``calibration`` is the per-cruise coefficient
+    table (``calibration_dimension``), joined back for the oxygen struct."""
+    df = with_oxygen_corrections(df).join(calibration.select("cruise_id", "oxygen"), "cruise_id")
     df = seawater.with_practical_salinity(df, "cond_raw", "temp_raw", "pres_raw", out="_sp_raw")
     df = df.withColumn("_sol_ml", seawater.oxygen_solubility_ml_l("_sp_raw", "temp_raw"))
     ml = sensors.oxygen_ml_l("o2_v_hyst", "dvdt", "temp_raw", "pres_raw", "_sol_ml", "oxygen")
-    return df.withColumn("o2_umol_l", ml * sensors.OXYGEN_ML_TO_UMOL).drop("_sp_raw", "_sol_ml")
+    return df.withColumn("o2_umol_l", ml * sensors.OXYGEN_ML_TO_UMOL).drop("_sp_raw", "_sol_ml", "oxygen")
 
 
-def station_table(lines: DataFrame, logs: DataFrame) -> DataFrame:
-    """Per-cast station enrichment from the catalog and the station logs."""
+def cast_stations(casts: DataFrame, logs: DataFrame) -> DataFrame:
+    """Per-cast station enrichment (``station_enrich``) of the given cast keys."""
     coords = coordinate_normalize(station_log_scan(logs))
-    return station_enrich(hx.cast_file_catalog(lines).select(*CAST_KEY), coords)
+    return station_enrich(casts.select(*CAST_KEY).distinct(), coords)
+
+
+def station_table(lines: DataFrame, logs: DataFrame) -> DataFrame:
+    """Per-cast station enrichment of every cast file in the raw lines."""
+    return cast_stations(hx.cast_file_catalog(lines), logs)
 
 
 def with_times(df: DataFrame) -> DataFrame:
@@ -100,16 +120,23 @@ def with_times(df: DataFrame) -> DataFrame:
     })
 
 
-def calibrated_scans(scans: DataFrame, casts: DataFrame, calibrations: DataFrame, logs: DataFrame) -> DataFrame:
+def calibrated_scans(scans: DataFrame, stations: DataFrame, calibrations: DataFrame,
+                     station_columns: bool = True) -> DataFrame:
     """Decoded scans (with the header's start_time and sample_interval_s) to the
-    calibrated scan table.  ``casts`` lists the cast keys to enrich (one row
-    per cast)."""
-    df = calibrate_core(with_calibration(scans, calibrations))
-    df = with_oxygen(df)
-    coords = coordinate_normalize(station_log_scan(logs))
-    stations = station_enrich(casts.select(*CAST_KEY).distinct(), coords)
-    df = df.join(stations, CAST_KEY, "left")
-    return with_times(df).select(*SCAN_COLUMNS)
+    calibrated scan table.  ``stations`` is the per-cast station table
+    (``cast_stations``).  Without ``station_columns`` the per-cast text
+    columns are left out (a build joins them to the binned rows instead).
+
+    The per-cast station table is joined while the scans still carry the
+    line table's cast partitioning, so only the station side moves; the
+    per-cruise coefficients are broadcast.  Only then does the oxygen stage
+    run in Python, on scalar columns."""
+    calibration = calibration_dimension(calibrations)
+    df = calibrate_core(scans.join(calibration, "cruise_id"))
+    df = with_times(df.join(stations, CAST_KEY, "left"))
+    columns = SCAN_COLUMNS if station_columns else [c for c in SCAN_COLUMNS if c not in STATION_COLUMNS]
+    df = df.select(*[c for c in columns if c != "o2_umol_l"], "o2_v", "oxygen")
+    return with_oxygen(df, calibration).select(*columns)
 
 
 def scan_ingest(lines: DataFrame, calibrations: DataFrame, logs: DataFrame) -> DataFrame:
@@ -117,4 +144,4 @@ def scan_ingest(lines: DataFrame, calibrations: DataFrame, logs: DataFrame) -> D
     cruise with a calibration, in physical units, with position, names, cast
     numbers and time."""
     scans = hx.decoded_scans(lines, keep_header=True)
-    return calibrated_scans(scans, hx.cast_file_catalog(lines), calibrations, logs)
+    return calibrated_scans(scans, station_table(lines, logs), calibrations)
