@@ -21,7 +21,7 @@ from hydrocast.functions import seawater
 from hydrocast.operators import binning, recurrence, series
 from hydrocast.operators.joins import bounded_broadcast
 from hydrocast.plans import ingest
-from hydrocast.session import CAST_KEY
+from hydrocast.session import CAST_KEY, materialize
 from hydrocast.sources import config as cfg
 from hydrocast.params import PARAM_COLUMNS
 from hydrocast.tables import PROFILE_FIELDS
@@ -35,7 +35,7 @@ DEFAULT_LATITUDE = 23.0  # latitude assumed for loop-edit depths when a cast has
 def parameter_dimension(configs: DataFrame, bin_size: float | None = None) -> DataFrame:
     """One row per cruise with a usable config: its effective parameters as
     lower-case columns, marked for broadcast behind the size bound."""
-    params = cfg.parameter_columns(cfg.parameter_table(configs, bin_size))
+    params = materialize(cfg.parameter_columns(cfg.parameter_table(configs, bin_size)))
     return bounded_broadcast(params, configs)
 
 

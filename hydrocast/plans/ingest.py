@@ -17,7 +17,7 @@ from hydrocast.functions import seawater, sensors
 from hydrocast.operators import recurrence
 from hydrocast.operators.joins import bounded_broadcast
 from hydrocast.operators.stations import coordinate_normalize, station_enrich
-from hydrocast.session import CAST_KEY
+from hydrocast.session import CAST_KEY, materialize
 from hydrocast.sources import calibration as cal
 from hydrocast.sources import hex as hx
 from hydrocast.sources.station_log import station_log_scan
@@ -43,7 +43,7 @@ def with_calibration(scans: DataFrame, calibrations: DataFrame) -> DataFrame:
 
 def calibration_dimension(calibrations: DataFrame) -> DataFrame:
     """The per-cruise coefficient table, marked for broadcast behind the size bound."""
-    return bounded_broadcast(cal.calibration_table(calibrations), calibrations)
+    return bounded_broadcast(materialize(cal.calibration_table(calibrations)), calibrations)
 
 
 def calibrate_core(df: DataFrame) -> DataFrame:
@@ -98,7 +98,7 @@ def with_oxygen(df: DataFrame, calibration: DataFrame) -> DataFrame:
 def cast_stations(casts: DataFrame, logs: DataFrame) -> DataFrame:
     """Per-cast station enrichment (``station_enrich``) of the given cast keys."""
     coords = coordinate_normalize(station_log_scan(logs))
-    return station_enrich(casts.select(*CAST_KEY).distinct(), coords)
+    return materialize(station_enrich(casts.select(*CAST_KEY).distinct(), coords))
 
 
 def station_table(lines: DataFrame, logs: DataFrame) -> DataFrame:

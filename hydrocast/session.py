@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Every per-cast operator partitions, orders and groups by this key.  Keeping
 # the scan table hash-partitioned on it lets windows, grouped pandas stages and
@@ -45,6 +45,18 @@ def _configured_checkpoint_dir(spark: SparkSession) -> str | None:
     return spark.sparkContext.getCheckpointDir()
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write a dimension table (per-cruise parameters, coefficients, per-cast
+    stations) to the session's checkpoint folder and return it with its
+    lineage cut.  Plans that reference it several times then read the
+    written rows instead of re-running the parsing behind it, and a lost
+    executor does not force that parsing to rerun."""
+    spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(storage_root(spark))
+    return df.checkpoint(eager=True)
+
+
 def storage_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
