@@ -471,7 +471,7 @@ def build_restart(spark: SparkSession, base: str) -> DataFrame:
 def hex_stream_decode(spark: SparkSession, base: str) -> DataFrame:
     """Decode raw lines as a stream; returns the decoded scan table once all arrived."""
     root = _workdir(spark, "stream")
-    return hex_stream.run_until_caught_up(spark, base, root)
+    return hex_stream.run_until_caught_up(spark, base, root, name_filter="hex_lines*.parquet")
 
 
 # ---------------------------------------------------------------- read side

@@ -3,34 +3,38 @@
 Raw lines are read with Structured Streaming from the Parquet files they land
 in.  Each micro-batch (``foreachBatch``):
 
-1. appends its lines to a line store partitioned by cast and batch id; the
-   batch's own folder is overwritten, so a replayed batch is idempotent;
-2. re-decodes only the casts the batch touched, from all of their stored
-   lines (the batch-level semi-join on the cast partition columns lets Spark
-   prune the line store to those casts); re-sent lines are resolved by the
-   same earliest-arrival rule as the batch decoder;
-3. replaces those casts' partitions of the decoded store.  A cast that now
-   decodes to nothing (a malformed line arrived late) is written as one
-   marker row with a NULL scan index, so its earlier rows are replaced
-   without deleting files.
-
-Progress is kept in the stream's checkpoint; a restart resumes from it and
-the final table equals a one-shot batch decode of all lines.
+1. writes its cast lines to a line store partitioned by cruise, cast bucket
+   (a fixed hash of the file key) and batch id; the batch's own folders are
+   overwritten, so a replayed batch is idempotent;
+2. re-decodes the cast buckets the batch touched, from all of their stored
+   lines (the semi-join on the partition columns prunes the line store to
+   those buckets); re-sent lines are resolved by the same earliest-arrival
+   rule as the batch decoder, so a line sent twice counts once;
+3. replaces those buckets' partitions of the decoded store.  A bucket that
+   now decodes to nothing (a malformed line arrived late for its only cast)
+   is written as one marker row with a NULL scan index, so its earlier rows
+   are replaced without deleting files.
+
+Buckets keep the number of folders fixed per cruise however many casts it
+holds, while a batch rewrites only a small share of a hot cruise.  Progress
+is kept in the stream's checkpoint; a restart resumes from it, and the final
+table equals a one-shot batch decode of all lines.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hydrocast.session import CAST_KEY
 from hydrocast.sources import hex as hx
 from hydrocast.tables import SCHEMAS
 
+CAST_BUCKETS = 64  # cast folders per cruise in the line and decoded stores
 DECODED_STORE = (
-    "scan_idx BIGINT, temp_counts BIGINT, cond_hz DOUBLE, pres_counts BIGINT, pres_temp_v DOUBLE, "
-    "o2_v DOUBLE, ph_v DOUBLE, chl_v DOUBLE, cruise_id STRING, file_key STRING")
-LINE_STORE = f"{SCHEMAS['hex_lines']}, cruise_id STRING, file_key STRING, batch BIGINT"
+    "scan_idx BIGINT, file_key STRING, temp_counts BIGINT, cond_hz DOUBLE, pres_counts BIGINT, "
+    "pres_temp_v DOUBLE, o2_v DOUBLE, ph_v DOUBLE, chl_v DOUBLE, cruise_id STRING, bucket INT")
+LINE_STORE = f"{SCHEMAS['hex_lines']}, cruise_id STRING, bucket INT, batch BIGINT"
+STORE_KEY = ["cruise_id", "bucket"]
 
 
 def _paths(root: str) -> dict[str, str]:
@@ -42,27 +46,31 @@ def _overwrite(df: DataFrame, path: str, *cols: str) -> None:
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*cols).parquet(path)
 
 
+def cast_bucket(file_key: Column) -> Column:
+    return F.pmod(F.xxhash64(file_key), F.lit(CAST_BUCKETS)).cast("int")
+
+
 def process_batch(batch: DataFrame, batch_id: int, root: str) -> None:
-    """Store one micro-batch of raw lines and refresh the casts it touched."""
+    """Store one micro-batch of raw lines and refresh the cast buckets it touched."""
     spark = batch.sparkSession
     paths = _paths(root)
     p = F.col("path")
     keyed = (batch.where(p.rlike(hx.CAST_PATH))
              .withColumns({"cruise_id": F.regexp_extract(p, hx.CAST_PATH, 1),
-                           "file_key": F.regexp_extract(p, hx.CAST_PATH, 2),
+                           "bucket": cast_bucket(F.regexp_extract(p, hx.CAST_PATH, 2)),
                            "batch": F.lit(int(batch_id)).cast("bigint")}))
     if keyed.isEmpty():
         return
-    _overwrite(keyed, paths["lines"], "cruise_id", "file_key", "batch")
-    touched = keyed.select(*CAST_KEY).distinct()
-    stored = spark.read.schema(LINE_STORE).parquet(paths["lines"]).join(touched, CAST_KEY, "left_semi")
-    lines = stored.select("line_id", "path", "line_no", "text", "received_ts")
-    decoded = hx.hex_scan_decode(lines)
-    empty = (touched.join(decoded.select(*CAST_KEY).distinct(), CAST_KEY, "left_anti")
-             .select(F.lit(None).cast("bigint").alias("scan_idx"), *CAST_KEY))
-    cols = [c for c in hx.DECODED_COLUMNS if c not in CAST_KEY]
-    out = decoded.select(*cols, *CAST_KEY).unionByName(empty, allowMissingColumns=True)
-    _overwrite(out, paths["scans"], "cruise_id", "file_key")
+    _overwrite(keyed, paths["lines"], "cruise_id", "bucket", "batch")
+    touched = keyed.select(*STORE_KEY).distinct()
+    stored = spark.read.schema(LINE_STORE).parquet(paths["lines"]).join(touched, STORE_KEY, "left_semi")
+    decoded = hx.hex_scan_decode(stored.select("line_id", "path", "line_no", "text", "received_ts"))
+    decoded = decoded.withColumn("bucket", cast_bucket(F.col("file_key")))
+    empty = (touched.join(decoded.select(*STORE_KEY).distinct(), STORE_KEY, "left_anti")
+             .select(F.lit(None).cast("bigint").alias("scan_idx"), *STORE_KEY))
+    cols = [c for c in hx.DECODED_COLUMNS if c != "cruise_id"]
+    out = decoded.select(*cols, *STORE_KEY).unionByName(empty, allowMissingColumns=True)
+    _overwrite(out, paths["scans"], *STORE_KEY)
 
 
 def decoded_table(spark: SparkSession, root: str) -> DataFrame:
@@ -71,13 +79,17 @@ def decoded_table(spark: SparkSession, root: str) -> DataFrame:
     return df.where(F.col("scan_idx").isNotNull()).select(*hx.DECODED_COLUMNS)
 
 
-def start(spark: SparkSession, source_dir: str, root: str, files_per_batch: int = 1):
-    """Start the stream over the ``hex_lines`` Parquet files in ``source_dir``,
-    processing what is available and then stopping."""
-    raw = (spark.readStream.schema(SCHEMAS["hex_lines"])
-           .option("pathGlobFilter", "hex_lines*.parquet")
-           .option("maxFilesPerTrigger", files_per_batch)
-           .parquet(source_dir))
+def start(spark: SparkSession, source_dir: str, root: str, files_per_batch: int = 1,
+          name_filter: str | None = None):
+    """Start the stream over the raw-line Parquet files landing in
+    ``source_dir`` (only those whose names match ``name_filter``, if given),
+    oldest first, processing what is available and then stopping."""
+    reader = (spark.readStream.schema(SCHEMAS["hex_lines"])
+              .option("maxFilesPerTrigger", files_per_batch)
+              .option("latestFirst", "false"))
+    if name_filter:
+        reader = reader.option("pathGlobFilter", name_filter)
+    raw = reader.parquet(source_dir)
     return (raw.writeStream
             .foreachBatch(lambda df, batch_id: process_batch(df, batch_id, root))
             .option("checkpointLocation", _paths(root)["progress"])
@@ -85,8 +97,9 @@ def start(spark: SparkSession, source_dir: str, root: str, files_per_batch: int
             .start())
 
 
-def run_until_caught_up(spark: SparkSession, source_dir: str, root: str) -> DataFrame:
+def run_until_caught_up(spark: SparkSession, source_dir: str, root: str,
+                        name_filter: str | None = None) -> DataFrame:
     """Run the stream over everything available and return the decoded table."""
-    query = start(spark, source_dir, root)
+    query = start(spark, source_dir, root, name_filter=name_filter)
     query.awaitTermination()
     return decoded_table(spark, root)
