@@ -399,9 +399,10 @@ def bin_average(spark: SparkSession, base: str) -> DataFrame:
 def _cleaned(spark: SparkSession, base: str, with_stations: bool = True) -> DataFrame:
     lines = _t(spark, base, "hex_lines")
     stations = ingest.station_table(lines, _t(spark, base, "station_logs"))
+    params = cleaning.parameter_dimension(_t(spark, base, "cruise_configs"))
     scans = ingest.calibrated_scans(hx.decoded_scans(lines, keep_header=True), stations,
-                                    _t(spark, base, "calibrations"), station_columns=False)
-    return cleaning.scan_cleaning(scans, _t(spark, base, "cruise_configs"), stations if with_stations else None)
+                                    _t(spark, base, "calibrations"), station_columns=False, params=params)
+    return cleaning.scan_cleaning(scans, stations=stations if with_stations else None, params=params)
 
 
 def scan_cleaning(spark: SparkSession, base: str) -> DataFrame:

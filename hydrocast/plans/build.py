@@ -89,8 +89,9 @@ def cruise_build(lines: DataFrame, calibrations: DataFrame, configs: DataFrame,
     decoded = read_decoded(spark, root, ready_ids)
     ready_lines = lines.where(F.regexp_extract("path", hx.CAST_PATH, 1).isin(ready_ids))
     stations = ingest.station_table(ready_lines, logs)
-    scans = ingest.calibrated_scans(decoded, stations, calibrations, station_columns=False)
-    cleaned = cleaning.scan_cleaning(scans, configs)
+    params = cleaning.parameter_dimension(configs)
+    scans = ingest.calibrated_scans(decoded, stations, calibrations, station_columns=False, params=params)
+    cleaned = cleaning.scan_cleaning(scans, params=params)
     rows = cleaning.bin_profiles(cleaned, stations).drop("file_key")
     if store.store_build(rows, calibrations, paths["profiles"], paths["provenance"], started, revision):
         journal = (store.read_provenance(spark, paths["provenance"])

@@ -70,6 +70,8 @@ def clean_scans(scans: DataFrame, params: DataFrame, oxy_shifts: list[int], temp
     """Calibrated scans -> cleaned downcast scans.
 
     ``params`` is the per-cruise parameter table (``parameter_dimension``).
+    Scans that already carry ``cond_final`` (computed with the oxygen stage
+    of ingest) skip the thermal-mass stage.
     Adds is_soak, cond_final, o2_aligned, seq, in_situ_temp, SP, t68, theta,
     rho, o2_final, ph_final, chl_final and qc_flag; drops loop-edited scans
     and everything after the first deepest scan.  Per-cast text columns
@@ -78,9 +80,10 @@ def clean_scans(scans: DataFrame, params: DataFrame, oxy_shifts: list[int], temp
     df = scans.drop(*[c for c in PER_CAST if c in scans.columns]).join(params, "cruise_id")
     df = df.withColumn("dt", series.effective_interval(F.col("sample_interval_s")))
     df = series.soak_flag(df)
-    df = _series_stage(df, params, "scan_idx", [
-        recurrence.Series("cond_final", "thermal_mass", ["cond_raw", "temp_raw"],
-                          ["dt", "ctm_alpha", "ctm_tau", "lpf_time_constant"])])
+    if "cond_final" not in df.columns:
+        df = _series_stage(df, params, "scan_idx", [
+            recurrence.Series("cond_final", "thermal_mass", ["cond_raw", "temp_raw"],
+                              ["dt", "ctm_alpha", "ctm_tau", "lpf_time_constant"])])
     df = series.channel_align(df, "o2_umol_l", "align_oxy_shift", oxy_shifts, out="o2_aligned")
     df = series.edge_fill(df, "o2_aligned")
     df = df.withColumn("_depth", seawater.depth_from_pressure(
@@ -123,11 +126,13 @@ def bin_profiles(cleaned: DataFrame, stations: DataFrame) -> DataFrame:
     return binned.select(*PROFILE_FIELDS, "file_key")
 
 
-def scan_cleaning(scans: DataFrame, configs: DataFrame, stations: DataFrame | None = None) -> DataFrame:
+def scan_cleaning(scans: DataFrame, configs: DataFrame | None = None, stations: DataFrame | None = None,
+                  params: DataFrame | None = None) -> DataFrame:
     """Calibrated scans of every cruise with a usable config through the whole
     cleaning chain (see module docstring).  With ``stations`` (the per-cast
-    station table) the per-cast columns are joined back to the cleaned scans."""
-    params = parameter_dimension(configs)
+    station table) the per-cast columns are joined back to the cleaned scans.
+    ``params`` may be given instead of ``configs`` when already built."""
+    params = parameter_dimension(configs) if params is None else params
     oxy, temp = parameter_shifts(params)
     cleaned = clean_scans(scans, params, oxy, temp)
     if stations is None:

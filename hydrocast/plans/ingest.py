@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hydrocast.functions import seawater, sensors
-from hydrocast.operators import recurrence
+from hydrocast.operators import recurrence, series
 from hydrocast.operators.joins import bounded_broadcast
 from hydrocast.operators.stations import coordinate_normalize, station_enrich
 from hydrocast.session import CAST_KEY, materialize
@@ -62,14 +62,16 @@ def calibrate_core(df: DataFrame) -> DataFrame:
 _OXYGEN_STAGE = ["_ox_offset", "_ox_h1", "_ox_h2", "_ox_h3", "_ox_window"]
 
 
-def with_oxygen_corrections(df: DataFrame, window_s: float = OXYGEN_WINDOW_S) -> DataFrame:
+def with_oxygen_corrections(df: DataFrame, window_s: float = OXYGEN_WINDOW_S,
+                            extra: list[recurrence.Series] | None = None) -> DataFrame:
     """One grouped Arrow stage per cast adding ``dvdt`` (least-squares slope of
     the raw oxygen volts over +-floor(window_s/2/dt) scans, 0 at the edges) and
     ``o2_v_hyst`` (offset volts with the pressure-history memory removed).
 
     Only scalar columns cross into Python: the coefficient structs are dropped
     before the stage (the four hysteresis coefficients travel as columns), so
-    callers re-attach a struct they still need with a broadcast join."""
+    callers re-attach a struct they still need with a broadcast join.  ``extra``
+    adds further recurrences over the same raw scan order to the same stage."""
     df = df.withColumns({
         "_ox_offset": F.col("oxygen.v_offset"), "_ox_h1": F.col("oxygen.h1"),
         "_ox_h2": F.col("oxygen.h2"), "_ox_h3": F.col("oxygen.h3"), "_ox_window": F.lit(float(window_s)),
@@ -80,15 +82,15 @@ def with_oxygen_corrections(df: DataFrame, window_s: float = OXYGEN_WINDOW_S) ->
         recurrence.Series("o2_v_hyst", "hysteresis", ["o2_v", "pres_raw"],
                           ["sample_interval_s", "_ox_offset", "_ox_h1", "_ox_h2", "_ox_h3"]),
     ]
-    return recurrence.cast_series_stage(df, "scan_idx", specs).drop(*_OXYGEN_STAGE)
+    return recurrence.cast_series_stage(df, "scan_idx", specs + list(extra or [])).drop(*_OXYGEN_STAGE)
 
 
-def with_oxygen(df: DataFrame, calibration: DataFrame) -> DataFrame:
+def with_oxygen(df: DataFrame, calibration: DataFrame, extra: list[recurrence.Series] | None = None) -> DataFrame:
     """o2_umol_l: membrane-oxygen equation with hysteresis and lag corrections;
     the solubility term uses salinity from the uncorrected conductivity,
     temperature and pressure.  ``calibration`` is the per-cruise coefficient
     table (``calibration_dimension``), joined back for the oxygen struct."""
-    df = with_oxygen_corrections(df).join(calibration.select("cruise_id", "oxygen"), "cruise_id")
+    df = with_oxygen_corrections(df, extra=extra).join(calibration.select("cruise_id", "oxygen"), "cruise_id")
     df = seawater.with_practical_salinity(df, "cond_raw", "temp_raw", "pres_raw", out="_sp_raw")
     df = df.withColumn("_sol_ml", seawater.oxygen_solubility_ml_l("_sp_raw", "temp_raw"))
     ml = sensors.oxygen_ml_l("o2_v_hyst", "dvdt", "temp_raw", "pres_raw", "_sol_ml", "oxygen")
@@ -120,8 +122,11 @@ def with_times(df: DataFrame) -> DataFrame:
     })
 
 
+_CTM_INPUTS = {"_ctm_dt": None, "_ctm_alpha": "ctm_alpha", "_ctm_tau": "ctm_tau", "_ctm_tc": "lpf_time_constant"}
+
+
 def calibrated_scans(scans: DataFrame, stations: DataFrame, calibrations: DataFrame,
-                     station_columns: bool = True) -> DataFrame:
+                     station_columns: bool = True, params: DataFrame | None = None) -> DataFrame:
     """Decoded scans (with the header's start_time and sample_interval_s) to the
     calibrated scan table.  ``stations`` is the per-cast station table
     (``cast_stations``).  Without ``station_columns`` the per-cast text
@@ -130,13 +135,23 @@ def calibrated_scans(scans: DataFrame, stations: DataFrame, calibrations: DataFr
     The per-cast station table is joined while the scans still carry the
     line table's cast partitioning, so only the station side moves; the
     per-cruise coefficients are broadcast.  Only then does the oxygen stage
-    run in Python, on scalar columns."""
+    run in Python, on scalar columns.
+
+    With ``params`` (the per-cruise parameter table) the conductivity
+    thermal-mass correction, which runs over the same raw scan order, is
+    computed in the same grouped stage and returned as ``cond_final``; the
+    cleaning chain then skips its own stage for it."""
     calibration = calibration_dimension(calibrations)
     df = calibrate_core(scans.join(calibration, "cruise_id"))
     df = with_times(df.join(stations, CAST_KEY, "left"))
     columns = SCAN_COLUMNS if station_columns else [c for c in SCAN_COLUMNS if c not in STATION_COLUMNS]
     df = df.select(*[c for c in columns if c != "o2_umol_l"], "o2_v", "oxygen")
-    return with_oxygen(df, calibration).select(*columns)
+    if params is None:
+        return with_oxygen(df, calibration).select(*columns)
+    ctm = params.select("cruise_id", *[F.col(src).alias(name) for name, src in _CTM_INPUTS.items() if src])
+    df = df.join(ctm, "cruise_id").withColumn("_ctm_dt", series.effective_interval(F.col("sample_interval_s")))
+    extra = [recurrence.Series("cond_final", "thermal_mass", ["cond_raw", "temp_raw"], list(_CTM_INPUTS))]
+    return with_oxygen(df, calibration, extra).select(*columns, "cond_final")
 
 
 def scan_ingest(lines: DataFrame, calibrations: DataFrame, logs: DataFrame) -> DataFrame:
