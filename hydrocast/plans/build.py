@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,14 +43,21 @@ def raw_cast_ingest(lines: DataFrame, calibrations: DataFrame, configs: DataFram
     quarantine list, and return the quarantine list."""
     spark = lines.sparkSession
     paths = layout(root)
-    quarantine = checks.cast_quarantine(lines, calibrations, configs)
-    quarantine.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-        .partitionBy("cruise_id").parquet(paths["quarantine"])
-    stored_q = spark.read.schema(QUARANTINE_COLUMNS).parquet(paths["quarantine"])
-    scans = hx.decoded_scans(lines, keep_header=True)
-    good = scans.join(stored_q.select(*CAST_KEY), CAST_KEY, "left_anti")
-    good.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-        .partitionBy("cruise_id").parquet(paths["scans"])
+    # The de-duplicated, numbered scan lines feed both the quarantine status and
+    # the stored scans; keeping them on executor disk for the two writes saves a
+    # second shuffle of the raw lines (lost blocks are recomputed from lineage).
+    staged = hx.scan_lines(lines).persist(StorageLevel.DISK_ONLY)
+    try:
+        quarantine = checks.cast_quarantine(lines, calibrations, configs)
+        quarantine.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+            .partitionBy("cruise_id").parquet(paths["quarantine"])
+        stored_q = spark.read.schema(QUARANTINE_COLUMNS).parquet(paths["quarantine"])
+        scans = hx.decoded_scans(lines, keep_header=True)
+        good = scans.join(stored_q.select(*CAST_KEY), CAST_KEY, "left_anti")
+        good.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+            .partitionBy("cruise_id").parquet(paths["scans"])
+    finally:
+        staged.unpersist()
     return stored_q
 
 
