@@ -174,3 +174,17 @@ def test_duplicate_file_keys(spark):
     configs = spark.createDataFrame([(1, "c1", "cruises/c1/config.toml", TOML_REPEAT)], SCHEMAS["cruise_configs"])
     got = {(r.kind, r.key_value, r.occurrences) for r in checks.duplicate_keys(logs, configs).collect()}
     assert got == {("file_key", "001", 2), ("parameter", "CTM_TAU", 2)}
+
+
+def test_median_paths_agree(spark, data_dir, monkeypatch):
+    from hydrocast.operators import stations
+    from hydrocast.tables import read_table
+
+    coords = coordinate_normalize(station_log_scan(read_table(spark, f"{data_dir}/odd", "station_logs")))
+    in_task = {r.cruise_id: (r.median_lat, r.median_lon) for r in cruise_median_position(coords).collect()}
+    monkeypatch.setattr(stations, "MEDIAN_IN_TASK_ROWS", 0)
+    bracketed = {r.cruise_id: (r.median_lat, r.median_lon) for r in cruise_median_position(coords).collect()}
+    assert in_task.keys() == bracketed.keys()
+    for k, (a, b) in in_task.items():
+        assert bracketed[k][0] == pytest.approx(a) if a is not None else bracketed[k][0] is None
+        assert bracketed[k][1] == pytest.approx(b) if b is not None else bracketed[k][1] is None
