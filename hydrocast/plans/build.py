@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from hydrocast.operators import checks
 from hydrocast.plans import cleaning, ingest
-from hydrocast.session import CAST_KEY
+from hydrocast.session import CAST_KEY, materialize
 from hydrocast.sources import hex as hx
 from hydrocast.sources import profile_store as store
 
@@ -100,7 +100,10 @@ def cruise_build(lines: DataFrame, calibrations: DataFrame, configs: DataFrame,
     params = cleaning.parameter_dimension(configs)
     scans = ingest.calibrated_scans(decoded, stations, calibrations, station_columns=False, params=params)
     cleaned = cleaning.scan_cleaning(scans, params=params)
-    rows = cleaning.bin_profiles(cleaned, stations).drop("file_key")
+    # The binned rows are checked for emptiness, written and counted for
+    # provenance; checkpointing them (a small table next to the scans) runs
+    # the cleaning chain once instead of three times.
+    rows = materialize(cleaning.bin_profiles(cleaned, stations).drop("file_key"))
     if store.store_build(rows, calibrations, paths["profiles"], paths["provenance"], started, revision):
         journal = (store.read_provenance(spark, paths["provenance"])
                    .where(F.col("cruise_id").isin(ready_ids))
