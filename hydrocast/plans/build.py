@@ -103,7 +103,7 @@ def cruise_build(lines: DataFrame, calibrations: DataFrame, configs: DataFrame,
     # The binned rows are checked for emptiness, written and counted for
     # provenance; checkpointing them (a small table next to the scans) runs
     # the cleaning chain once instead of three times.
-    rows = materialize(cleaning.bin_profiles(cleaned, stations).drop("file_key"))
+    rows = materialize(cleaning.bin_profiles(cleaned, stations, params).drop("file_key"))
     if store.store_build(rows, calibrations, paths["profiles"], paths["provenance"], started, revision):
         journal = (store.read_provenance(spark, paths["provenance"])
                    .where(F.col("cruise_id").isin(ready_ids))

@@ -23,7 +23,6 @@ from hydrocast.operators.joins import bounded_broadcast
 from hydrocast.plans import ingest
 from hydrocast.session import CAST_KEY, materialize
 from hydrocast.sources import config as cfg
-from hydrocast.params import PARAM_COLUMNS
 from hydrocast.tables import PROFILE_FIELDS
 
 WILD_MEASURES = ["SP", "theta", "rho", "o2_final", "ph_final", "chl_final", "in_situ_temp"]
@@ -57,69 +56,77 @@ def parameter_shifts(params: DataFrame) -> tuple[list[int], list[int]]:
     return whole(r[0] for r in rows), whole(r[1] for r in rows)
 
 
-def _series_stage(df: DataFrame, params: DataFrame, order: str, specs: list[recurrence.Series]) -> DataFrame:
-    """Run a grouped recurrence stage with only the parameters it reads; the
-    other per-cruise parameters are re-attached afterwards by broadcast."""
-    needed = {p for s in specs for p in s.params}
-    spare = [c for c in PARAM_COLUMNS if c in df.columns and c not in needed]
-    out = recurrence.cast_series_stage(df.drop(*spare), order, specs)
-    return out.join(params.select("cruise_id", *spare), "cruise_id") if spare else out
+def _use(df: DataFrame, params: DataFrame, *names: str) -> DataFrame:
+    """Attach the named per-cruise parameters (broadcast join, map-side)."""
+    return df.join(params.select("cruise_id", *names), "cruise_id")
 
 
 def clean_scans(scans: DataFrame, params: DataFrame, oxy_shifts: list[int], temp_shifts: list[int]) -> DataFrame:
     """Calibrated scans -> cleaned downcast scans.
 
     ``params`` is the per-cruise parameter table (``parameter_dimension``).
-    Scans that already carry ``cond_final`` (computed with the oxygen stage
-    of ingest) skip the thermal-mass stage.
     Adds is_soak, cond_final, o2_aligned, seq, in_situ_temp, SP, t68, theta,
     rho, o2_final, ph_final, chl_final and qc_flag; drops loop-edited scans
-    and everything after the first deepest scan.  Per-cast text columns
-    (names, cast numbers, station id, longitude) are not carried through the
-    series stages: ``bin_profiles`` re-attaches them from the station table."""
-    df = scans.drop(*[c for c in PER_CAST if c in scans.columns]).join(params, "cruise_id")
+    and everything after the first deepest scan.  Scans that already carry
+    ``cond_final`` (computed with the oxygen stage of ingest) skip the
+    thermal-mass stage.
+
+    Each grouped stage is followed by a shuffle of the scan table on the cast
+    key, so the rows are kept narrow: a parameter is attached just before the
+    step that reads it and dropped after, and per-cast text columns (names,
+    cast numbers, station id, longitude) are left to ``bin_profiles``."""
+    df = scans.drop(*[c for c in PER_CAST if c in scans.columns])
     df = df.withColumn("dt", series.effective_interval(F.col("sample_interval_s")))
-    df = series.soak_flag(df)
+    soak = ("min_depth_floor", "loop_min_velocity", "soak_window_size")
+    df = series.soak_flag(_use(df, params, *soak)).drop(*soak)
     if "cond_final" not in df.columns:
-        df = _series_stage(df, params, "scan_idx", [
-            recurrence.Series("cond_final", "thermal_mass", ["cond_raw", "temp_raw"],
-                              ["dt", "ctm_alpha", "ctm_tau", "lpf_time_constant"])])
-    df = series.channel_align(df, "o2_umol_l", "align_oxy_shift", oxy_shifts, out="o2_aligned")
+        ctm = ("ctm_alpha", "ctm_tau", "lpf_time_constant")
+        df = recurrence.cast_series_stage(_use(df, params, *ctm), "scan_idx", [
+            recurrence.Series("cond_final", "thermal_mass", ["cond_raw", "temp_raw"], ["dt", *ctm])]).drop(*ctm)
+    df = series.channel_align(_use(df, params, "align_oxy_shift"), "o2_umol_l", "align_oxy_shift", oxy_shifts,
+                              out="o2_aligned").drop("align_oxy_shift")
     df = series.edge_fill(df, "o2_aligned")
     df = df.withColumn("_depth", seawater.depth_from_pressure(
         "pres_raw", F.coalesce(F.col("lat"), F.lit(DEFAULT_LATITUDE))))
-    df = series.loop_edit(df, depth="_depth").drop("_depth")
+    df = series.loop_edit(_use(df, params, "loop_min_velocity"), depth="_depth").drop("_depth", "loop_min_velocity")
+    df = _use(df, params, "chl_slope", "chl_offset", "lpf_time_constant")
     df = df.withColumn("_chl_adj", F.col("chl_raw") * F.col("chl_slope") + F.col("chl_offset"))
-    df = _series_stage(df, params, "seq", [
+    df = recurrence.cast_series_stage(df.drop("chl_slope", "chl_offset"), "seq", [
         recurrence.Series("in_situ_temp", "smooth", ["temp_raw"], ["lpf_time_constant", "dt"]),
         recurrence.Series("chl_final", "smooth", ["_chl_adj"], ["lpf_time_constant", "dt"]),
-    ]).drop("_chl_adj")
-    df = series.channel_align(df, "in_situ_temp", "align_temp_shift", temp_shifts, order="seq", out="_t_adv")
+    ]).drop("_chl_adj", "lpf_time_constant")
+    df = series.channel_align(_use(df, params, "align_temp_shift"), "in_situ_temp", "align_temp_shift",
+                              temp_shifts, order="seq", out="_t_adv")
     # The advanced temperature has no value for the last k scans; those stay NULL.
     df = df.withColumn("_t_adv", F.when(F.col("seq") + F.greatest(F.floor(F.coalesce(
         F.col("align_temp_shift"), F.lit(0.0))), F.lit(0)) <= F.max("seq").over(series.whole_cast()),
-        F.col("_t_adv")))
-    df = seawater.with_practical_salinity(df, "cond_final", "_t_adv", "pres_raw", out="SP",
-                                          offset=F.col("sal_offset"))
+        F.col("_t_adv"))).drop("align_temp_shift")
+    physics = ("sal_offset", "t68_conversion", "o2_boost_ratio", "ph_drift", "lpf_time_constant")
+    df = seawater.with_practical_salinity(_use(df, params, *physics), "cond_final", "_t_adv", "pres_raw",
+                                          out="SP", offset=F.col("sal_offset"))
     df = df.withColumn("t68", F.col("temp_raw") * F.col("t68_conversion"))
     df = seawater.with_potential_temperature(df, "SP", "t68", "pres_raw")
     df = seawater.with_density(df, "SP", "t68", "pres_raw")
     df = df.withColumns({
         "_o2_mass": F.try_divide(F.col("o2_aligned") * F.col("o2_boost_ratio"), F.col("rho") / 1000.0),
         "ph_final": F.col("ph_raw") + F.col("ph_drift"),
-    })
-    df = _series_stage(df, params, "seq", [
-        recurrence.Series("o2_final", "smooth", ["_o2_mass"], ["lpf_time_constant", "dt"])]).drop("_o2_mass", "_t_adv")
-    df = series.wild_edit(df, WILD_MEASURES, order="seq")
-    df = series.velocity_qc(df, order="seq")
+    }).drop("sal_offset", "t68_conversion", "o2_boost_ratio", "ph_drift", "_t_adv")
+    df = recurrence.cast_series_stage(df, "seq", [
+        recurrence.Series("o2_final", "smooth", ["_o2_mass"], ["lpf_time_constant", "dt"])]).drop(
+        "_o2_mass", "lpf_time_constant")
+    wild = ("wild_std_pass1", "wild_std_pass2", "wild_scans_per_block", "wild_distance_to_mean")
+    df = series.wild_edit(_use(df, params, *wild, "qc_velocity"), WILD_MEASURES, order="seq").drop(*wild)
+    df = series.velocity_qc(df, order="seq").drop("qc_velocity")
     df = series.downcast(df, order="seq")
     return df.withColumns({m: binning.sentinel_to_null(F.col(m)) for m in WILD_MEASURES})
 
 
-def bin_profiles(cleaned: DataFrame, stations: DataFrame) -> DataFrame:
+def bin_profiles(cleaned: DataFrame, stations: DataFrame, params: DataFrame) -> DataFrame:
     """Cleaned scans -> stored profile rows (one per cast, bin and soak state).
     Binning groups within the cast partitioning; the per-cast columns of the
     station table join the much smaller binned table afterwards."""
+    if "bin_size_meters" not in cleaned.columns:
+        cleaned = _use(cleaned, params, "bin_size_meters")
     binned = binning.with_bin_depth(binning.bin_scans(cleaned, binning.PROFILE_MEASURES))
     binned = binned.drop("lon").join(stations.select(*CAST_KEY, *PER_CAST), CAST_KEY, "left")
     binned = binned.withColumn("filename", F.concat(F.col("file_key"), F.lit(".hex")))
