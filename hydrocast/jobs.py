@@ -20,7 +20,7 @@ from hydrocast.operators import binning, checks, profiles, recurrence, sections,
 from hydrocast.operators.stations import coordinate_normalize as _coordinates
 from hydrocast.operators.stations import cruise_median_position as _medians
 from hydrocast.plans import build, cleaning, ingest
-from hydrocast.session import CAST_KEY, storage_root
+from hydrocast.session import CAST_KEY, materialize, storage_root
 from hydrocast.sources import calibration as cal
 from hydrocast.sources import config as cfg
 from hydrocast.sources import hex as hx
@@ -582,8 +582,10 @@ def section_grid(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _sigma_grid(spark: SparkSession, base: str) -> DataFrame:
+    """Gridded sigma of every cruise, checkpointed (a bounded 300 x 200 grid per
+    cruise) because levels and segments both read it."""
     points = _section_inputs(spark, base)[2]
-    return sections.section_grid(points.where(F.col("variable") == "sigma"))
+    return materialize(sections.section_grid(points.where(F.col("variable") == "sigma")))
 
 
 def isopycnal_levels(spark: SparkSession, base: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hydrocast.session import CAST_KEY
+from hydrocast.session import CAST_KEY, materialize
 from hydrocast.sources import calibration as cal
 from hydrocast.sources import config as cfg
 from hydrocast.sources import hex as hx
@@ -44,11 +44,13 @@ def missing_sensors(calibrations: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def config_status(configs: DataFrame) -> DataFrame:
-    """Per cruise with a config: config_parses, n_violations, n_repeated."""
-    entries = cfg.config_entries(configs)
+    """Per cruise with a config: config_parses, n_violations, n_repeated.
+    The files are parsed once and the parsed entries checkpointed, since three
+    checks read them."""
+    entries = materialize(cfg.config_entries(configs))
     parses = entries.groupBy("cruise_id").agg(F.bool_and("ok").alias("config_parses"))
     reps = cfg.repeated_parameters(entries).groupBy("cruise_id").agg(F.count("*").alias("n_repeated"))
-    viol = (cfg.parameter_violations(cfg.parameter_table(configs))
+    viol = (cfg.parameter_violations(cfg.parameter_table(configs, entries=entries))
             .groupBy("cruise_id").agg(F.count("*").alias("n_violations")))
     return (parses.join(reps, "cruise_id", "left").join(viol, "cruise_id", "left")
             .select("cruise_id", "config_parses", F.coalesce("n_violations", F.lit(0)).alias("n_violations"),

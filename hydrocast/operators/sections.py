@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from hydrocast.operators.profiles import BIN_ORDER, bin_order, select_bins
 from hydrocast.operators.quantiles import approx_quantiles, exact_quantiles
+from hydrocast.session import materialize
 
 EARTH_RADIUS_KM = 6371.0
 SECTION_VARIABLES = ["theta", "in_situ_temp", "SP", "sigma", "o2_final", "ph_final", "chl_final"]
@@ -234,7 +235,8 @@ def cruise_sections(sel: DataFrame, variable: str = "theta") -> DataFrame:
     extent = section_extent(var_points)
     grid = section_grid(var_points, extent)
     sigma_pts = points.where(F.col("variable") == "sigma").withColumn("variable", F.lit(variable))
-    sigma_grid = section_grid(sigma_pts, extent)
+    # Read by the grid layer and by the contours: checkpoint the bounded grid once.
+    sigma_grid = materialize(section_grid(sigma_pts, extent))
     cells = (grid.join(sigma_grid.select("cruise_id", "variable", "ix", "iy", F.col("value").alias("sigma")),
                        ["cruise_id", "variable", "ix", "iy"], "left")
              .select("cruise_id", "variable", F.lit("grid").alias("layer"), "x", "y",

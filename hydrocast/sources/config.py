@@ -113,13 +113,14 @@ def _defaults_column() -> Column:
                               F.lit(float(v)).alias("value")) for k, v in DEFAULTS.items()])
 
 
-def parameter_table(configs: DataFrame, bin_size: float | None = None) -> DataFrame:
+def parameter_table(configs: DataFrame, bin_size: float | None = None, entries: DataFrame | None = None) -> DataFrame:
     """Effective value of every parameter per cruise: an override beats the
     file, the file beats the default.  Files that are not valid TOML or that
-    repeat a key across sections give no rows.
+    repeat a key across sections give no rows.  ``entries`` may pass the
+    already parsed files (``config_entries``) to avoid parsing them again.
 
     Columns: cruise_id, key, value, source ('override' | 'file' | 'default'), text."""
-    entries = config_entries(configs)
+    entries = config_entries(configs) if entries is None else entries
     good_files = entries.groupBy("cruise_id").agg(F.bool_and("ok").alias("ok")).where("ok")
     dups = repeated_parameters(entries).select("cruise_id").distinct()
     good = good_files.join(dups, "cruise_id", "left_anti").select("cruise_id")
