@@ -162,8 +162,11 @@ def _calibrated(spark: SparkSession, base: str) -> DataFrame:
     return ingest.calibrate_core(ingest.with_calibration(_decoded(spark, base), _t(spark, base, "calibrations")))
 
 
-def _with_params(df: DataFrame, spark: SparkSession, base: str) -> DataFrame:
-    return cleaning.with_parameters(df, _t(spark, base, "cruise_configs")).withColumn(
+def _with_params(df: DataFrame, spark: SparkSession, base: str, how: str = "left") -> DataFrame:
+    """Scans with their cruise's parameters and sample interval.  Per-scan jobs
+    keep every scan (a cruise whose config does not parse gets NULL
+    parameters); jobs defined only for buildable cruises join inner."""
+    return cleaning.with_parameters(df, _t(spark, base, "cruise_configs"), how=how).withColumn(
         "dt", series.effective_interval(F.col("sample_interval_s")))
 
 
@@ -288,7 +291,7 @@ def channel_align(spark: SparkSession, base: str) -> DataFrame:
 def _loop_input(spark: SparkSession, base: str) -> DataFrame:
     lines = _t(spark, base, "hex_lines")
     stations = ingest.station_table(lines, _t(spark, base, "station_logs")).select(*CAST_KEY, "lat")
-    df = _with_params(_calibrated(spark, base), spark, base).join(stations, CAST_KEY, "left")
+    df = _with_params(_calibrated(spark, base), spark, base, how="inner").join(stations, CAST_KEY, "left")
     return df.withColumn("_depth", seawater.depth_from_pressure(
         "pres_raw", F.coalesce(F.col("lat"), F.lit(cleaning.DEFAULT_LATITUDE))))
 
@@ -385,7 +388,7 @@ def bin_average(spark: SparkSession, base: str) -> DataFrame:
     """Downcast scans averaged into pressure bins per cast and soak state."""
     lines = _t(spark, base, "hex_lines")
     stations = ingest.station_table(lines, _t(spark, base, "station_logs"))
-    df = _with_params(_calibrated(spark, base), spark, base).join(stations, CAST_KEY, "left")
+    df = _with_params(_calibrated(spark, base), spark, base, how="inner").join(stations, CAST_KEY, "left")
     df = ingest.with_times(df)
     df = series.soak_flag(df)
     df = series.velocity_qc(df)

@@ -38,10 +38,12 @@ def parameter_dimension(configs: DataFrame, bin_size: float | None = None) -> Da
     return bounded_broadcast(params, configs)
 
 
-def with_parameters(scans: DataFrame, configs: DataFrame, bin_size: float | None = None) -> DataFrame:
-    """Attach each cruise's effective parameters as lower-case columns
-    (inner join: cruises without a usable config give no rows)."""
-    return scans.join(parameter_dimension(configs, bin_size), "cruise_id")
+def with_parameters(scans: DataFrame, configs: DataFrame, bin_size: float | None = None,
+                    how: str = "inner") -> DataFrame:
+    """Attach each cruise's effective parameters as lower-case columns.  With
+    the default inner join, cruises without a usable config give no rows;
+    ``how="left"`` keeps their scans with NULL parameters."""
+    return scans.join(parameter_dimension(configs, bin_size), "cruise_id", how)
 
 
 def parameter_shifts(params: DataFrame) -> tuple[list[int], list[int]]:
