@@ -28,8 +28,14 @@ PAGE_SIZE = 15
 MLD_THRESHOLD = 0.03  # sigma increase over the shallowest bin that marks the mixed-layer base
 
 
-def bin_order() -> Column:
-    return F.struct(*[F.col(c) for c in BIN_ORDER])
+BIN_KEYS = ["dbar_bin", "time_iso", "filename"]
+
+
+def bin_order(*values: str) -> Column:
+    """Ordering struct for "first row of a station by bin": bin, time, file
+    name, then the given value columns as final tie-breakers, so a reduction
+    reads only the columns it returns (``min_by(x, bin_order(x))``)."""
+    return F.struct(*[F.col(c) for c in [*BIN_KEYS, *values]])
 
 
 def profile_table_scan(bins: DataFrame, cruises: list[str] | None = None) -> DataFrame:
@@ -104,7 +110,7 @@ def metabolic(sel: DataFrame) -> DataFrame:
 def mixed_layer_depth(sel: DataFrame) -> DataFrame:
     """Per station, depth of the first selected bin whose sigma exceeds the
     shallowest selected bin's sigma by more than the threshold."""
-    df = sel.withColumns({"_sigma": F.col("rho") - 1000.0, "_ord": bin_order()})
+    df = sel.withColumns({"_sigma": F.col("rho") - 1000.0, "_ord": bin_order("rho", "depth_m")})
     first = df.groupBy(*STATION).agg(F.min_by("_sigma", "_ord").alias("_s0"))
     crossed = (df.join(first, STATION)
                .where(F.col("_sigma") - F.col("_s0") > MLD_THRESHOLD)

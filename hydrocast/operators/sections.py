@@ -49,7 +49,7 @@ def track_distance(sel: DataFrame) -> DataFrame:
     at their first bin, with great-circle legs summed from 0 km."""
     stations = sel.groupBy("cruise_id", "station_id").agg(
         F.min("time_iso").alias("_t0"),
-        F.min_by(F.struct("lat", "lon"), bin_order()).alias("_pos"))
+        F.min_by(F.struct("lat", "lon"), bin_order("lat", "lon")).alias("_pos"))
     w = Window.partitionBy("cruise_id").orderBy("_t0", "station_id")
     legs = stations.select(
         "cruise_id", "station_id", "_t0", F.col("_pos.lat").alias("lat"), F.col("_pos.lon").alias("lon"),
@@ -218,7 +218,7 @@ def section_markers(sel: DataFrame, track: DataFrame, points: DataFrame, variabl
     ext = (points.where(F.col("variable") == variable).groupBy("cruise_id")
            .agg(F.min("depth_m").alias("ymin"), F.max("depth_m").alias("ymax")))
     names = (sel.where(F.col("station_name").isNotNull()).groupBy("cruise_id", "station_id")
-             .agg(F.min_by("station_name", bin_order()).alias("station_name")))
+             .agg(F.min_by("station_name", bin_order("station_name")).alias("station_name")))
     return (track.join(ext, "cruise_id").join(names, ["cruise_id", "station_id"], "left")
             .select("cruise_id", "station_id", "dist_km", "station_name",
                     (F.col("ymin") + MARKER_FRACTION * (F.col("ymax") - F.col("ymin"))).alias("marker_depth")))

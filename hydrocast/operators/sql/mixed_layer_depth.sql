@@ -2,12 +2,7 @@
 WITH sel AS (
   SELECT cruise_id, station_id, depth_m, rho - 1000.0 AS sigma,
          row_number() OVER (PARTITION BY cruise_id, station_id
-                            ORDER BY dbar_bin NULLS FIRST, time_iso NULLS FIRST, filename NULLS FIRST,
-                                     is_soak NULLS FIRST, depth_m NULLS FIRST, qc_flag NULLS FIRST,
-                                     rho NULLS FIRST, SP NULLS FIRST, theta NULLS FIRST,
-                                     o2_final NULLS FIRST, ph_final NULLS FIRST, chl_final NULLS FIRST,
-                                     in_situ_temp NULLS FIRST, lat NULLS FIRST, lon NULLS FIRST,
-                                     station_name NULLS FIRST, sb_cast NULLS FIRST, wf_cast NULLS FIRST) AS rk
+                            ORDER BY dbar_bin NULLS FIRST, time_iso NULLS FIRST, filename NULLS FIRST, rho NULLS FIRST, depth_m NULLS FIRST) AS rk
   FROM profile_bins
   WHERE dbar_bin BETWEEN 0 AND 600 AND NOT is_soak
 ), s0 AS (

@@ -4,12 +4,7 @@ WITH sel AS (
 ), ranked AS (
   SELECT cruise_id, station_id, lat, lon, time_iso,
          row_number() OVER (PARTITION BY cruise_id, station_id
-                            ORDER BY dbar_bin NULLS FIRST, time_iso NULLS FIRST, filename NULLS FIRST,
-                                     is_soak NULLS FIRST, depth_m NULLS FIRST, qc_flag NULLS FIRST,
-                                     rho NULLS FIRST, SP NULLS FIRST, theta NULLS FIRST,
-                                     o2_final NULLS FIRST, ph_final NULLS FIRST, chl_final NULLS FIRST,
-                                     in_situ_temp NULLS FIRST, lat NULLS FIRST, lon NULLS FIRST,
-                                     station_name NULLS FIRST, sb_cast NULLS FIRST, wf_cast NULLS FIRST) AS rk
+                            ORDER BY dbar_bin NULLS FIRST, time_iso NULLS FIRST, filename NULLS FIRST, lat NULLS FIRST, lon NULLS FIRST) AS rk
   FROM sel
 ), st AS (
   SELECT cruise_id, station_id, min(time_iso) AS t0, arg_min(lat, rk) AS lat, arg_min(lon, rk) AS lon
