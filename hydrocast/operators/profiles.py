@@ -10,7 +10,7 @@ never sorted in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hydrocast.functions.seawater import T68_FACTOR, metabolic_index, oxygen_solubility_umol_kg
@@ -155,12 +155,12 @@ def cruise_summary(bins: DataFrame) -> DataFrame:
         F.min("lat").alias("lat"), F.min("lon").alias("lon"), F.min("time_iso").alias("start_time"),
         F.max("depth_m").alias("_maxd"),
         F.count(F.lit(1)).alias("_n"), F.count_if(F.col("qc_flag") == 1).alias("_good"))
-    w = Window.partitionBy("cruise_id").orderBy("start_time", "station_id", "wf_cast", "sb_cast")
-    return agg.select(
+    summary = agg.select(
         *keys, "lat", "lon", "start_time",
         F.round("_maxd", 1).cast("decimal(10,1)").alias("max_depth_m"),
-        F.round(100.0 * F.col("_good") / F.col("_n"), 1).alias("health_pct"),
-        F.row_number().over(w).cast("bigint").alias("start_rank"))
+        F.round(100.0 * F.col("_good") / F.col("_n"), 1).alias("health_pct"))
+    # A cruise can hold very many station casts, so the rank is distributed.
+    return group_rank(summary, ["cruise_id"], ["start_time", "station_id", "wf_cast", "sb_cast"], "start_rank")
 
 
 def cruise_list(bins: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Row numbering within groups that stays distributed for hot groups.
+"""Row numbering and running sums within groups that stay distributed for hot groups.
 
 ``row_number().over(Window.partitionBy(g).orderBy(o))`` sorts a whole group
 in one task.  Stored profiles merge every unlisted cast of a cruise into one
@@ -13,12 +13,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hydrocast.session import materialize
+
+
+def _range_pieces(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows range-partitioned on ``keys`` with their partition number in
+    ``_pid``, checkpointed: the range bounds come from sampling, so a second
+    evaluation could split the rows differently; the pieces and their offsets
+    must both see the same split."""
+    return materialize(df.repartitionByRange(*keys).withColumn("_pid", F.spark_partition_id()))
+
 
 def group_rank(df: DataFrame, group: list[str], order: list[str], out: str = "row_rank") -> DataFrame:
     """Add ``out`` = 1-based position of each row within its group, ordered by
     ``order`` (ascending, NULLs first)."""
     keys = [*group, *order]
-    parts = df.repartitionByRange(*keys).withColumn("_pid", F.spark_partition_id())
+    parts = _range_pieces(df, keys)
     piece = Window.partitionBy("_pid", *group)
     local = parts.withColumns({
         "_local": F.row_number().over(piece.orderBy(*order)),
@@ -30,3 +40,26 @@ def group_rank(df: DataFrame, group: list[str], order: list[str], out: str = "ro
     joined = local.join(offsets, ["_pid", *group], "left")
     return (joined.withColumn(out, (F.col("_offset") + F.col("_local")).cast("bigint"))
             .drop("_pid", "_local", "_piece_n", "_offset"))
+
+
+def group_cumsum(df: DataFrame, group: list[str], order: list[str], value: str, out: str) -> DataFrame:
+    """Add ``out`` = running sum of ``value`` within each group in ``order``
+    (ascending; the order must be unique within a group).
+
+    Like ``group_rank``: rows are range-partitioned on (group, order), summed
+    within each (partition, group) piece, and each piece adds the totals of the
+    group's pieces in earlier partitions, so no group is gathered in one task."""
+    keys = [*group, *order]
+    parts = _range_pieces(df, keys)
+    piece = Window.partitionBy("_pid", *group)
+    running = piece.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = parts.withColumns({
+        "_local": F.sum(F.coalesce(F.col(value), F.lit(0.0))).over(running),
+        "_piece_sum": F.sum(F.coalesce(F.col(value), F.lit(0.0))).over(piece),
+    })
+    sums = local.groupBy("_pid", *group).agg(F.first("_piece_sum").alias("_piece_sum"))
+    before = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sums.select("_pid", *group, F.coalesce(F.sum("_piece_sum").over(before), F.lit(0.0)).alias("_offset"))
+    joined = local.join(offsets, ["_pid", *group], "left")
+    return (joined.withColumn(out, F.col("_offset") + F.col("_local"))
+            .drop("_pid", "_local", "_piece_sum", "_offset"))

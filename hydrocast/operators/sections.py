@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from hydrocast.operators.profiles import BIN_ORDER, bin_order, select_bins
 from hydrocast.operators.quantiles import approx_quantiles, exact_quantiles
+from hydrocast.operators.ranking import group_cumsum, group_rank
 from hydrocast.session import materialize
 
 EARTH_RADIUS_KM = 6371.0
@@ -46,19 +47,24 @@ def section_selection(bins: DataFrame, lo: float = 0.0, hi: float = 600.0, filte
 
 def track_distance(sel: DataFrame) -> DataFrame:
     """Stations of each cruise in order of first time (ties by id), positioned
-    at their first bin, with great-circle legs summed from 0 km."""
+    at their first bin, with great-circle legs summed from 0 km.
+
+    A cruise can hold very many stations (a mooring's casts), so ordering,
+    predecessor lookup and the running sum are all distributed: stations are
+    ranked by range partitioning, each joins its predecessor on (cruise,
+    order - 1), and the legs are summed per partition plus offsets."""
     stations = sel.groupBy("cruise_id", "station_id").agg(
         F.min("time_iso").alias("_t0"),
         F.min_by(F.struct("lat", "lon"), bin_order("lat", "lon")).alias("_pos"))
-    w = Window.partitionBy("cruise_id").orderBy("_t0", "station_id")
-    legs = stations.select(
-        "cruise_id", "station_id", "_t0", F.col("_pos.lat").alias("lat"), F.col("_pos.lon").alias("lon"),
-        F.row_number().over(w).cast("bigint").alias("station_order"))
-    legs = legs.withColumn("_leg", F.coalesce(haversine_km(F.lag("lat").over(w), F.lag("lon").over(w),
-                                                           F.col("lat"), F.col("lon")), F.lit(0.0)))
-    run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return legs.select("cruise_id", "station_id", "station_order", "lat", "lon",
-                       F.sum("_leg").over(run).alias("dist_km"))
+    stations = stations.select("cruise_id", "station_id", "_t0", F.col("_pos.lat").alias("lat"),
+                               F.col("_pos.lon").alias("lon"))
+    ranked = group_rank(stations, ["cruise_id"], ["_t0", "station_id"], "station_order")
+    prev = ranked.select("cruise_id", (F.col("station_order") + 1).alias("station_order"),
+                         F.col("lat").alias("_plat"), F.col("lon").alias("_plon"))
+    legs = ranked.join(prev, ["cruise_id", "station_order"], "left").withColumn(
+        "_leg", F.coalesce(haversine_km(F.col("_plat"), F.col("_plon"), F.col("lat"), F.col("lon")), F.lit(0.0)))
+    summed = group_cumsum(legs, ["cruise_id"], ["station_order"], "_leg", "dist_km")
+    return summed.select("cruise_id", "station_id", "station_order", "lat", "lon", "dist_km")
 
 
 def section_points(sel: DataFrame, track: DataFrame) -> DataFrame:
