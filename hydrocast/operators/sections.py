@@ -136,6 +136,16 @@ def section_grid(points: DataFrame, extent: DataFrame | None = None, nx: int = G
            .agg(F.avg("value").alias("v")).join(ext, key))
     vertical = _interpolate_axis(pts, [*key, "x"], "y", "ymin", "dy", ny, "iy")
     columns = vertical.select(*key, "x", "iy", "v", "xmin", "dx", "ymin", "dy")
+    # A grid row may cross very many stations (a mooring cruise).  Grid nodes sit
+    # on cell boundaries, so within one cell only its leftmost and rightmost
+    # stations can bracket a node: keep those two (a hash aggregate) and the row's
+    # window then holds at most 2 * nx values.
+    cell = F.least(F.greatest(F.floor((F.col("x") - F.col("xmin")) / F.col("dx")), F.lit(0)), F.lit(nx - 1))
+    ends = (columns.withColumn("_cell", cell).groupBy(*key, "iy", "_cell", "xmin", "dx", "ymin", "dy")
+            .agg(F.min_by(F.struct("x", "v"), "x").alias("_lo"), F.max_by(F.struct("x", "v"), "x").alias("_hi")))
+    columns = (ends.select(*key, "iy", "xmin", "dx", "ymin", "dy",
+                           F.explode(F.array_distinct(F.array("_lo", "_hi"))).alias("_p"))
+               .select(*key, F.col("_p.x").alias("x"), "iy", F.col("_p.v").alias("v"), "xmin", "dx", "ymin", "dy"))
     horizontal = _interpolate_axis(columns, [*key, "iy"], "x", "xmin", "dx", nx, "ix")
     return horizontal.select(*key, "ix", "iy", (F.col("xmin") + F.col("ix") * F.col("dx")).alias("x"),
                              (F.col("ymin") + F.col("iy") * F.col("dy")).alias("y"), F.col("v").alias("value"))

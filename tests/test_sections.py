@@ -65,3 +65,12 @@ def test_track_distance_example(spark):
                        for f in spark.createDataFrame([], PROFILE_COLUMNS).schema.fields])
     out = {r.station_id: r.dist_km for r in sections.track_distance(full.withColumn("is_soak", F.lit(False))).collect()}
     assert out["A"] == 0.0 and out["B"] == pytest.approx(111.195, abs=1e-3)
+
+
+def test_many_stations_per_cell_give_the_same_grid(spark):
+    # 60 stations on a 5-column grid: most stations share a cell with others
+    stations = [(float(x), range(0, 51, 10)) for x in range(0, 60)]
+    grid = sections.section_grid(points(spark, stations), nx=5, ny=6).collect()
+    assert len(grid) == 30
+    for r in grid:
+        assert r.value == pytest.approx(plane(r.x, r.y), abs=1e-9)
