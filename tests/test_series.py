@@ -122,3 +122,56 @@ def test_casts_do_not_affect_each_other(spark):
     both = series.channel_align(a.unionByName(b), "x", "shift", [1], out="y")
     alone = series.channel_align(a, "x", "shift", [1], out="y")
     assert ordered(both.where(F.col("file_key") == "a"), "y") == ordered(alone, "y")
+
+
+def brute_loop_edit(d, dt, vmin):
+    split = int(np.argmax(d))
+    kept, deepest, shallowest = [], None, None
+    for i in range(1, len(d)):
+        rate = (d[i] - d[i - 1]) / dt
+        if i <= split:
+            if rate >= vmin:
+                if deepest is None or d[i] > deepest:
+                    kept.append(i)
+                deepest = d[i] if deepest is None else max(deepest, d[i])
+        elif rate <= -vmin:
+            if shallowest is None or d[i] < shallowest:
+                kept.append(i)
+            shallowest = d[i] if shallowest is None else min(shallowest, d[i])
+    return kept
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_loop_edit_matches_brute_force_and_deepens(spark, seed):
+    rng = np.random.default_rng(seed)
+    down = np.cumsum(rng.normal(0.2, 0.3, 300))
+    up = down[-1] + np.cumsum(rng.normal(-0.25, 0.3, 200))
+    depth = np.concatenate([down, up])
+    df = cast(spark, [float(v) for v in depth], column="depth", dt=0.25, loop_min_velocity=0.25)
+    kept = ordered(series.loop_edit(df, depth="depth"), "scan_idx")
+    assert kept == brute_loop_edit(depth, 0.25, 0.25)
+    split = int(np.argmax(depth))
+    down_kept = [depth[i] for i in kept if i <= split]
+    assert all(b > a for a, b in zip(down_kept, down_kept[1:]))
+
+
+def brute_soak(p, dt, floor, vmin, n_run):
+    passes = [False] + [p[i] > floor and (p[i] - p[i - 1]) / dt > vmin for i in range(1, len(p))]
+    run = 0
+    for i, ok in enumerate(passes):
+        run = run + 1 if ok else 0
+        if run >= n_run:
+            start = i - n_run + 1
+            return [j < start for j in range(len(p))]
+    return [True] * len(p)
+
+
+@pytest.mark.parametrize("seed,window", [(1, 20), (2, 5), (3, 60)])
+def test_soak_flag_matches_brute_force(spark, seed, window):
+    rng = np.random.default_rng(seed)
+    soak = 8 + rng.normal(0, 1.5, 150)
+    descent = 8 + np.cumsum(rng.normal(0.15, 0.2, 250))
+    p = np.concatenate([soak, descent])
+    df = cast(spark, [float(v) for v in p], dt=0.25, min_depth_floor=10, loop_min_velocity=0.25,
+              soak_window_size=window + 0.7).withColumnRenamed("p", "pres_raw")
+    assert ordered(series.soak_flag(df), "is_soak") == brute_soak(p, 0.25, 10, 0.25, window)
