@@ -46,18 +46,20 @@ def _overwrite(df: DataFrame, path: str, *cols: str) -> None:
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*cols).parquet(path)
 
 
-def cast_bucket(file_key: Column) -> Column:
-    return F.pmod(F.xxhash64(file_key), F.lit(CAST_BUCKETS)).cast("int")
+def cast_bucket(file_key: Column, buckets: int = CAST_BUCKETS) -> Column:
+    return F.pmod(F.xxhash64(file_key), F.lit(buckets)).cast("int")
 
 
-def process_batch(batch: DataFrame, batch_id: int, root: str) -> None:
-    """Store one micro-batch of raw lines and refresh the cast buckets it touched."""
+def process_batch(batch: DataFrame, batch_id: int, root: str, buckets: int = CAST_BUCKETS) -> None:
+    """Store one micro-batch of raw lines and refresh the cast buckets it touched.
+    ``buckets`` must stay the same for the life of a store; more buckets mean
+    less re-decoding per late line for cruises with very many casts."""
     spark = batch.sparkSession
     paths = _paths(root)
     p = F.col("path")
     keyed = (batch.where(p.rlike(hx.CAST_PATH))
              .withColumns({"cruise_id": F.regexp_extract(p, hx.CAST_PATH, 1),
-                           "bucket": cast_bucket(F.regexp_extract(p, hx.CAST_PATH, 2)),
+                           "bucket": cast_bucket(F.regexp_extract(p, hx.CAST_PATH, 2), buckets),
                            "batch": F.lit(int(batch_id)).cast("bigint")}))
     if keyed.isEmpty():
         return
@@ -65,7 +67,7 @@ def process_batch(batch: DataFrame, batch_id: int, root: str) -> None:
     touched = keyed.select(*STORE_KEY).distinct()
     stored = spark.read.schema(LINE_STORE).parquet(paths["lines"]).join(touched, STORE_KEY, "left_semi")
     decoded = hx.hex_scan_decode(stored.select("line_id", "path", "line_no", "text", "received_ts"))
-    decoded = decoded.withColumn("bucket", cast_bucket(F.col("file_key")))
+    decoded = decoded.withColumn("bucket", cast_bucket(F.col("file_key"), buckets))
     empty = (touched.join(decoded.select(*STORE_KEY).distinct(), STORE_KEY, "left_anti")
              .select(F.lit(None).cast("bigint").alias("scan_idx"), *STORE_KEY))
     cols = [c for c in hx.DECODED_COLUMNS if c != "cruise_id"]
@@ -80,7 +82,7 @@ def decoded_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def start(spark: SparkSession, source_dir: str, root: str, files_per_batch: int = 1,
-          name_filter: str | None = None):
+          name_filter: str | None = None, buckets: int = CAST_BUCKETS):
     """Start the stream over the raw-line Parquet files landing in
     ``source_dir`` (only those whose names match ``name_filter``, if given),
     oldest first, processing what is available and then stopping."""
@@ -91,7 +93,7 @@ def start(spark: SparkSession, source_dir: str, root: str, files_per_batch: int
         reader = reader.option("pathGlobFilter", name_filter)
     raw = reader.parquet(source_dir)
     return (raw.writeStream
-            .foreachBatch(lambda df, batch_id: process_batch(df, batch_id, root))
+            .foreachBatch(lambda df, batch_id: process_batch(df, batch_id, root, buckets))
             .option("checkpointLocation", _paths(root)["progress"])
             .trigger(availableNow=True)
             .start())
