@@ -134,6 +134,14 @@ def cruise_setup_validate(spark: SparkSession, base: str) -> DataFrame:
                                         _t(spark, base, "cruise_configs"), _t(spark, base, "station_logs"))
 
 
+def build_health_report(spark: SparkSession, base: str) -> DataFrame:
+    """Per cruise: readiness, casts quarantined by reason, and loop-edit,
+    wild-edit and soak figures of the buildable casts, to review a build."""
+    setup = checks.cruise_setup_validate(_t(spark, base, "hex_lines"), _t(spark, base, "calibrations"),
+                                         _t(spark, base, "cruise_configs"), _t(spark, base, "station_logs"))
+    return checks.build_health(setup, cast_quarantine(spark, base), edit_audit(spark, base))
+
+
 # ---------------------------------------------------------------- enrichment
 
 def coordinate_normalize(spark: SparkSession, base: str) -> DataFrame:

@@ -101,3 +101,26 @@ def cast_quarantine(lines: DataFrame, calibrations: DataFrame, configs: DataFram
               .when(F.col("n_scan_lines") == 0, F.lit("no_scans"))
               .when(F.col("n_bad") > 0, F.lit("malformed_scan")))
     return df.select(*CAST_KEY, reason.alias("reason")).where(F.col("reason").isNotNull())
+
+
+def build_health(setup: DataFrame, quarantine: DataFrame, audit: DataFrame) -> DataFrame:
+    """Per cruise, how a build would go: cast files, readiness, casts
+    quarantined by reason, and over the buildable casts the scans, the share
+    dropped by loop edit, the values blanked by wild edit and the casts that
+    never leave the soak.  Inputs are the per-cruise entry check, the
+    quarantine list and the per-cast edit audit, all small next to the scans."""
+    reasons = (quarantine.groupBy("cruise_id").agg(
+        F.count("*").alias("n_quarantined"),
+        *[F.count_if(F.col("reason") == r).alias(f"n_{r}") for r in QUARANTINE_REASONS]))
+    good = audit.join(quarantine.select(*CAST_KEY), CAST_KEY, "left_anti")
+    edits = good.groupBy("cruise_id").agg(
+        F.count("*").alias("n_built_casts"), F.sum("n_scans").alias("n_scans"),
+        F.sum("n_loop_dropped").alias("n_loop_dropped"),
+        (F.sum("spikes_temp") + F.sum("spikes_cond") + F.sum("spikes_ph") + F.sum("spikes_chl")).alias("n_spikes"),
+        F.count_if("all_soak").alias("n_all_soak"))
+    counts = ["n_quarantined", *[f"n_{r}" for r in QUARANTINE_REASONS], "n_built_casts", "n_scans",
+              "n_loop_dropped", "n_spikes", "n_all_soak"]
+    df = setup.select("cruise_id", "n_casts", "ready").join(reasons, "cruise_id", "left").join(edits, "cruise_id", "left")
+    return df.select(
+        "cruise_id", "n_casts", "ready", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts],
+        F.when(F.col("n_scans") > 0, 100.0 * F.col("n_loop_dropped") / F.col("n_scans")).alias("pct_loop_dropped"))
