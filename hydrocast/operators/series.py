@@ -35,12 +35,6 @@ def effective_interval(stamped: Column) -> Column:
     return F.when(stamped > 0, stamped).otherwise(F.lit(DEFAULT_DT))
 
 
-def distinct_values(df: DataFrame, column: str) -> list:
-    """Distinct values of a per-cruise parameter column (a handful of numbers);
-    used to plan one literal window offset per value."""
-    return sorted(r[0] for r in df.select(column).distinct().collect() if r[0] is not None)
-
-
 def soak_flag(df: DataFrame, p: str = "pres_raw", dt: str = "dt", floor: str = "min_depth_floor",
               vmin: str = "loop_min_velocity", window: str = "soak_window_size",
               order: str = "scan_idx", out: str = "is_soak") -> DataFrame:
