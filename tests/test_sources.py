@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from hydrocast.operators import checks
 from hydrocast.operators.stations import coordinate_normalize, cruise_median_position
