@@ -49,13 +49,11 @@ def raw_cast_ingest(lines: DataFrame, calibrations: DataFrame, configs: DataFram
     staged = hx.scan_lines(lines).persist(StorageLevel.DISK_ONLY)
     try:
         quarantine = checks.cast_quarantine(lines, calibrations, configs)
-        quarantine.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-            .partitionBy("cruise_id").parquet(paths["quarantine"])
+        store.overwrite_partitions(quarantine, paths["quarantine"], "cruise_id")
         stored_q = spark.read.schema(QUARANTINE_COLUMNS).parquet(paths["quarantine"])
         scans = hx.decoded_scans(lines, keep_header=True)
         good = scans.join(stored_q.select(*CAST_KEY), CAST_KEY, "left_anti")
-        good.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-            .partitionBy("cruise_id").parquet(paths["scans"])
+        store.overwrite_partitions(good, paths["scans"], "cruise_id")
     finally:
         staged.unpersist()
     return stored_q
@@ -109,8 +107,7 @@ def cruise_build(lines: DataFrame, calibrations: DataFrame, configs: DataFrame,
                    .where(F.col("cruise_id").isin(ready_ids))
                    .select("cruise_id", F.lit(build_id).alias("build_id"),
                            F.col("build_finished_ts").alias("finished_ts")))
-        journal.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-            .partitionBy("cruise_id").parquet(paths["journal"])
+        store.overwrite_partitions(journal, paths["journal"], "cruise_id")
     return quarantine
 
 

@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hydrocast.sources import hex as hx
+from hydrocast.sources.profile_store import overwrite_partitions
 from hydrocast.tables import SCHEMAS
 
 CAST_BUCKETS = 64  # cast folders per cruise in the line and decoded stores
@@ -43,7 +44,7 @@ def _paths(root: str) -> dict[str, str]:
 
 
 def _overwrite(df: DataFrame, path: str, *cols: str) -> None:
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*cols).parquet(path)
+    overwrite_partitions(df, path, *cols)
 
 
 def cast_bucket(file_key: Column, buckets: int = CAST_BUCKETS) -> Column:
