@@ -88,6 +88,8 @@ def test_header_start_and_interval(spark):
     assert got["c"] == (None, 0.25)
 
 
+# Calibration file made up for the test: a spare temperature sensor, an equation-0 block,
+# an unreadable coefficient and no pressure, pH or fluorometer sensor.
 XML = """<?xml version="1.0"?>
 <SBE_InstrumentConfiguration><Instrument><SensorArray>
 <Sensor index="0"><TemperatureSensor><A0> 1.2e-003</A0><A1>2.5e-004</A1><A2>x</A2><A3>1.0E-007</A3></TemperatureSensor></Sensor>
@@ -110,6 +112,7 @@ def test_calibration_table_and_missing_items(spark):
     assert missing == {"PressureSensor", "OxygenSensor equation 1", "pH_Sensor", "FluoroWetlabECO_AFL_FL_Sensor"}
 
 
+# Parameter files made up for the test: a quoted number, a rule breach, a repeated key, broken TOML.
 TOML_OK = """[metadata]
 CTD_SERIAL = "1906"
 [processing]
