@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hydrocast.llm import contamination, language, licenses, page_text, quality_model, quality_rules
+from hydrocast.llm import contamination, language, licenses, page_text, quality_model, quality_rules, sequence_model
 from hydrocast.llm.words import fold
 
 
@@ -54,3 +54,12 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
     docs, held_out = table(spark, folder, "documents"), fold(F.col("doc_id"), 5) == 0
     model = language.learn(language.training_rows(docs, held_out))
     return language.identify(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of every text by the latent-state model and by word
+    frequency, both learned without the held-out seventh."""
+    docs, held_out = table(spark, folder, "documents"), fold(F.col("doc_id"), 7) == 2
+    known = docs.where(~held_out)
+    counts = sequence_model.count_words(known)
+    return sequence_model.score(docs, sequence_model.train(known, counts), counts).withColumn("held_out", held_out)
