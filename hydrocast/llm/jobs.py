@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hydrocast.llm import contamination, language, licenses, page_text, quality_model, quality_rules, sequence_model
+from hydrocast.llm import contamination, language, licenses, near_duplicates, packing, page_text, quality_model, quality_rules, sequence_model
 from hydrocast.llm.words import fold
 
 
@@ -63,3 +65,15 @@ def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     known = docs.where(~held_out)
     counts = sequence_model.count_words(known)
     return sequence_model.score(docs, sequence_model.train(known, counts), counts).withColumn("held_out", held_out)
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Place of every piece of every document in training sequences of 2048 tokens."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE)
+    return packing.pack(table(spark, folder, "documents"), path, with_ids=False).drop("ids")
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Group of every document under 90 % similarity of three-word runs."""
+    return near_duplicates.groups(table(spark, folder, "documents"), width=3, percent=90).select(
+        "doc_id", "n_shingles", F.col("component").alias("component_id"))

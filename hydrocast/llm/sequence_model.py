@@ -19,9 +19,7 @@ Null and empty texts consist of the end mark alone.
 
 from __future__ import annotations
 
-import hashlib
-from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -29,35 +27,51 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hydrocast.llm.words import split_words, text_slices
 from hydrocast.session import materialize
 
 BLOCK = 128
-END = b""
+END = ""  # no word is empty
 
 
-def tokens(text: str | None) -> list[bytes]:
-    words = (text or "").encode("utf-8", "replace").lower().split()
-    words.append(END)
-    return words
+def encode(texts: pa.Array, look_up: Callable[[list[str]], np.ndarray], end: int) -> tuple[pa.Array, np.ndarray, list[np.ndarray]]:
+    """(distinct words, their symbols, the symbols of each text with the end mark)."""
+    words, codes, starts = split_words(texts, lower=True)
+    symbols = np.asarray(look_up(words.to_pylist()), np.int64)
+    flat = np.insert(symbols[codes], starts[1:], end)
+    ends = starts[1:] + np.arange(1, len(starts))
+    return words, symbols, np.split(flat, ends[:-1]) if len(ends) else []
 
 
 def count_words(docs: DataFrame) -> DataFrame:
     """(word, n) over all texts, end marks included; stored."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found: Counter = Counter()
-            for text in batch.column(0).to_pylist():
-                found.update(tokens(text))
-            yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.binary()), pa.array(found.values(), pa.int64())], names=["word", "n"])
+        for whole in batches:
+            for batch in text_slices(whole):
+                words, codes, _ = split_words(batch.column(0), lower=True)
+                n = np.bincount(codes, minlength=len(words)).astype(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.concat_arrays([words.cast(pa.string()), pa.array([END])]),
+                                                  pa.array(np.append(n, batch.num_rows))], names=["word", "n"])
+
+    counts = docs.select("text").mapInArrow(run, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return materialize(counts.where(F.col("n") > 0))
+
+
+RARE = pa.list_(pa.struct([("word", pa.string()), ("times", pa.int64())]))
+
 
-    return materialize(docs.select("text").mapInArrow(run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")))
+def rare_words(text: str, known: dict[str, int]) -> list[dict]:
+    """Words without an entry in ``known`` and how often each occurs."""
+    words, codes, _ = split_words(pa.array([text]), lower=True)
+    return [{"word": w, "times": n} for w, n in zip(words.to_pylist(), np.bincount(codes, minlength=len(words)).tolist(), strict=True)
+            if n and w not in known]
 
 
 @dataclass(frozen=True)
 class Model:
     """start, move and emit hold probabilities; emit has a row per symbol, the last for all other words."""
 
-    words: list[bytes]
+    words: list[str]
     start: np.ndarray
     follow: np.ndarray
     move: np.ndarray
@@ -136,15 +150,16 @@ def refit(model: Model, counts: tuple[np.ndarray, ...], frequency: np.ndarray, p
     return replace(model, start=share(start), follow=share(follow), move=share(move), emit=emit / emit.sum(0))
 
 
-def encode(texts: list[str | None], number: dict[bytes, int], other: int) -> list[np.ndarray]:
-    return [np.fromiter((number.get(w, other) for w in tokens(t)), np.int64) for t in texts]
+def symbol_lists(texts: pa.Array, words: dict[str, int]) -> list[np.ndarray]:
+    other = len(words)
+    return encode(texts, lambda found: [words.get(w, other) for w in found], words.get(END, other))[2]
 
 
-def first_guess(words: list[bytes], frequency: np.ndarray, texts: list[str | None], states: int, rounds: int = 8) -> Model:
+def first_guess(words: list[str], frequency: np.ndarray, texts: list[str], states: int, rounds: int = 8) -> Model:
     """Start from texts that earlier states explain worst, then fit those texts."""
-    number, symbols = {w: i for i, w in enumerate(words)}, len(frequency)
+    symbols = len(frequency)
     mixed = lambda s: 0.7 * np.bincount(s, minlength=symbols) / len(s) + 0.3 * frequency
-    sequences = encode(texts, number, symbols - 1)
+    sequences = symbol_lists(pa.array(texts, pa.string()), {w: i for i, w in enumerate(words)})
     long = [s for s in sequences if len(s) >= 50] or sequences or [np.array([0])]
     emit = [frequency]
     worst = np.full(len(long), np.inf)
@@ -169,7 +184,7 @@ def train(docs: DataFrame, counts: DataFrame, states: int = 6, vocabulary: int =
     own = np.array([r["n"] for r in top], float)
     frequency = np.append(own, max(1.0, total - own.sum()))
     frequency /= frequency.sum()
-    words = [bytes(r["word"]) for r in top]
+    words = [r["word"] for r in top]
     few = (docs.where(F.length("text") <= start_chars).select("text", F.xxhash64("text").alias("h"))
            .orderBy("h").limit(start_documents).collect())
     model = first_guess(words, frequency, [r["text"] for r in few], states)
@@ -182,8 +197,8 @@ def train(docs: DataFrame, counts: DataFrame, states: int = 6, vocabulary: int =
             number = {w: i for i, w in enumerate(now.words)}
             sums = None
             for batch in batches:
-                for at in range(0, batch.num_rows, 2000):
-                    part = expected_counts(now, encode(batch.column(0).slice(at, 2000).to_pylist(), number, symbols - 1))
+                for part in text_slices(batch):
+                    part = expected_counts(now, symbol_lists(part.column(0), number))
                     sums = part if sums is None else tuple(a + b for a, b in zip(sums, part, strict=True))
             if sums is not None:
                 rows = np.vstack([sums[0][None], sums[1][None], sums[2], sums[3]])
@@ -213,7 +228,7 @@ def score(docs: DataFrame, model: Model, counts: DataFrame, counted: int = 300_0
     top = counts.orderBy(F.desc("n"), "word").limit(max(counted, len(model.words))).collect()
     own = sum(r["n"] for r in top[:len(model.words)])
     others = total - own + distinct - len(model.words) + 1  # smoothed mass of words without an emission of their own
-    shared = spark.sparkContext.broadcast((model, {bytes(r["word"]): (i, r["n"]) for i, r in enumerate(top)}))
+    shared = spark.sparkContext.broadcast((model, {r["word"]: (i, r["n"]) for i, r in enumerate(top)}))
     complete = distinct <= len(top)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -223,34 +238,27 @@ def score(docs: DataFrame, model: Model, counts: DataFrame, counted: int = 300_0
         number = {w: i for w, (i, _) in table.items()}
         unseen = len(number)
         for whole in batches:
-            for at in range(0, whole.num_rows, 2000):
-                batch = whole.slice(at, 2000)
-                sequences, rows, rare = [], [], []
-                for text in batch.column(1).to_pylist():
-                    words = tokens(text)
-                    ids = np.fromiter((number.get(w, unseen) for w in words), np.int64, len(words))
-                    other = ids >= last
-                    missing = ids == unseen
-                    left = Counter(w for w, m in zip(words, missing.tolist(), strict=True) if m) if missing.any() else {}
-                    rows.append((len(words), int(len(words) - missing.sum()), float(weight[ids].sum()), float(weight[ids[other]].sum()), int(other.sum())))
-                    rare.append([] if complete else [{"word": w, "times": n} for w, n in left.items()])
-                    sequences.append(np.minimum(ids, last))
-                    sequences[-1].setflags(write=False)
-                chain = forward(model, sequences) / np.log(10)
-                keys = [hashlib.blake2b((t or "").encode("utf-8", "replace"), digest_size=16).digest() for t in batch.column(1).to_pylist()]
-                columns = list(zip(*rows, strict=True))
+            for batch in text_slices(whole):
+                words, symbols, sequences = encode(batch.column(1), lambda found: [number.get(w, unseen) for w in found], number.get(END, unseen))
+                sizes = np.fromiter(map(len, sequences), np.int64)
+                flat, first = np.concatenate(sequences), np.cumsum(sizes) - sizes
+                total = lambda values: np.add.reduceat(values, first)
+                missing, other, logs = flat == unseen, flat >= last, weight[flat]
+                chain = forward(model, np.split(np.minimum(flat, last), first[1:])) / np.log(10)
+                rare = [None] * len(sizes)
+                if not complete:
+                    rare = [rare_words(t, number) if m else None for t, m in zip(batch.column(1).to_pylist(), total(missing).tolist(), strict=True)]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).cast(pa.int64()), pa.array(keys, pa.binary()), pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int64()),
-                     pa.array(columns[2]), pa.array(columns[3]), pa.array(columns[4], pa.int64()), pa.array(chain),
-                     pa.array(rare, pa.list_(pa.struct([("word", pa.binary()), ("times", pa.int64())])))],
-                    names=["doc_id", "key", "n_tokens", "known", "logs", "other_logs", "n_other", "chain", "rare"])
+                    [batch.column(0).cast(pa.int64()), pa.array(sizes), pa.array(total((~missing).astype(np.int64))), pa.array(total(logs)),
+                     pa.array(total(logs * other)), pa.array(total(other.astype(np.int64))), pa.array(chain), pa.array(rare, RARE)],
+                    names=["doc_id", "n_tokens", "known", "logs", "other_logs", "n_other", "chain", "rare"])
 
-    schema = ("doc_id long, key binary, n_tokens long, known long, logs double, other_logs double, n_other long, "
-              "chain double, rare array<struct<word:binary,times:long>>")
+    schema = ("doc_id long, n_tokens long, known long, logs double, other_logs double, n_other long, "
+              "chain double, rare array<struct<word:string,times:long>>")
     parts = docs.select("doc_id", "text").mapInArrow(run, schema)
     if not complete:
-        parts = materialize(parts)
-        # equal texts share a key and are looked up once for each copy: the mean is one text's sum
+        # equal lists of rare words share a key; each copy is looked up, and the mean is one list's sum
+        parts = materialize(parts.withColumn("key", F.when(F.size("rare") > 0, F.sha2(F.to_json("rare"), 256))))
         left = parts.where(F.size("rare") > 0).select("key", F.posexplode("rare").alias("at", "r"))
         found = (left.select("key", "at", "r.word", "r.times").join(counts, "word", "left").groupBy("key")
                  .agg(F.sum(F.when(F.col("n").isNotNull(), F.col("times"))).alias("k"),
