@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hydrocast.llm import contamination, language, licenses, near_duplicates, packing, page_text, quality_model, quality_rules, sequence_model
+from hydrocast.llm import contamination, language, licenses, near_duplicates, packing, page_text, quality_model, quality_rules, repeated_lines, sequence_model
 from hydrocast.llm.words import fold
 
 
@@ -77,3 +77,9 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Group of every document under 90 % similarity of three-word runs."""
     return near_duplicates.groups(table(spark, folder, "documents"), width=3, percent=90).select(
         "doc_id", "n_shingles", F.col("component").alias("component_id"))
+
+
+def distinct_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Text of every document without passages that an earlier one has."""
+    cut = repeated_lines.without_later_copies(table(spark, folder, "documents"))
+    return cut.select(F.col("row.doc_id").alias("doc_id"), F.col("removed").alias("n_removed_lines"), "text")

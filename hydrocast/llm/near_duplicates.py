@@ -31,7 +31,7 @@ from hashlib import blake2b
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hydrocast.llm.words import split_words, text_slices
@@ -62,6 +62,10 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     return out
 
 
+def _identity() -> Column:
+    return F.xxhash64("doc_id", "text")
+
+
 class Parts:
     """Part keys such that two sets of similarity ``least`` share one at least.
 
@@ -83,7 +87,7 @@ class Parts:
             parts = int(2 * largest * (1 - self.least) / (1 + self.least) + 1e-6) + 1
             edge = np.searchsorted((high * np.uint64(parts)) >> np.uint64(32), np.arange(parts + 1, dtype=np.uint64))
             held = sums[edge[1:]] - sums[edge[:-1]]
-            out.append(_mix(_mix(held) + np.arange(parts, dtype=np.uint64) * _ODD[0] + np.uint64(group) * _ODD[1]))
+            out.append(_mix(_mix(held) + np.arange(parts, dtype=np.uint64) * _ODD[0] + np.array([group], np.uint64) * _ODD[1]))
         return np.concatenate(out)
 
 
@@ -111,11 +115,11 @@ def sketch(docs: DataFrame, width: int, least: float) -> DataFrame:
                 kept = flat[stands].view(np.int64)
                 ends = np.concatenate([[0], np.cumsum(np.bincount(owner[stands], minlength=len(sets)))])
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").cast(pa.int64()), pa.array([len(s) for s in sets], pa.int64()), pa.array(nodes, pa.binary()), pa.array(spots),
+                    [batch.column("doc_id").cast(pa.int64()), batch.column("doc"), pa.array([len(s) for s in sets], pa.int64()), pa.array(nodes, pa.binary()), pa.array(spots),
                      pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(kept)), pa.array(near, pa.list_(pa.int64()))],
-                    names=["doc_id", "n_shingles", "node", "spot", "keys", "near"])
+                    names=["doc_id", "doc", "n_shingles", "node", "spot", "keys", "near"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, node binary, spot long, keys array<long>, near array<long>")
+    return docs.select("doc_id", _identity().alias("doc"), "text").mapInArrow(run, "doc_id long, doc long, n_shingles long, node binary, spot long, keys array<long>, near array<long>")
 
 
 def shared_keys(sketches: DataFrame) -> DataFrame:
@@ -219,8 +223,6 @@ def link_regions(texts: DataFrame, width: int, percent: int) -> DataFrame:
 
 def link_to_pivots(texts: DataFrame, width: int, percent: int, pivots: int = 4) -> DataFrame:
     """Edges (a, b) between the sets of large regions and a few pivots of each."""
-    from pyspark.sql import Window
-
     place = F.row_number().over(Window.partitionBy("cluster").orderBy("node"))
     chosen = (texts.select("cluster", "node").distinct().withColumn("p", place).where(F.col("p") <= pivots).select("cluster", "node"))
     heads = texts.join(chosen, ["cluster", "node"]).select("cluster", F.col("node").alias("head"), F.col("text").alias("head_text"))
@@ -242,12 +244,9 @@ def link_to_pivots(texts: DataFrame, width: int, percent: int, pivots: int = 4)
     return texts.join(heads, "cluster").select("node", "text", "head", "head_text").mapInArrow(run, "a binary, b binary")
 
 
-def groups(docs: DataFrame, width: int = 5, percent: int = 80, region_sets: int = 3000) -> DataFrame:
-    """(doc_id, n_shingles, node, component) of every document.
-
-    Documents link when 100 * shared runs >= percent * all runs of the two;
-    component is the smallest doc_id that links lead to.
-    """
+def linked(docs: DataFrame, width: int, percent: int, region_sets: int = 3000) -> DataFrame:
+    """(doc_id, doc, n_shingles, root): documents have the same root when links
+    lead from one to the other, and none without words."""
     sketches = materialize(sketch(docs, width, percent / 100))
     near = components(shared_keys(sketches)).withColumnsRenamed({"node": "spot", "root": "cluster"})
     members = (sketches.where("node is not null").join(near, "spot").groupBy("cluster", "node")
@@ -275,12 +274,29 @@ def groups(docs: DataFrame, width: int = 5, percent: int = 80, region_sets: int
                  .withColumn("region", F.xxhash64("cluster", F.least("own", "other"), F.greatest("own", "other"))))
         edges = edges.unionByName(stars).unionByName(link_regions(pairs, width, percent))
     roots = components(edges)
-    labelled = sketches.select("doc_id", "n_shingles", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    least = labelled.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("least"))
-    return labelled.join(least, "root", "left").select(
-        "doc_id", "n_shingles", "node", F.when(F.col("n_shingles") > 0, F.col("least")).otherwise(F.col("doc_id")).alias("component"))
+    return (sketches.select("doc_id", "doc", "n_shingles", "node").join(roots, "node", "left")
+            .select("doc_id", "doc", "n_shingles", F.coalesce("root", "node").alias("root")))
+
 
+def groups(docs: DataFrame, width: int = 5, percent: int = 80, region_sets: int = 3000) -> DataFrame:
+    """(doc_id, n_shingles, component) of every document.
 
-def is_first(doc_id: Column, component: Column) -> Column:
-    """Whether a document stays as the one of its group."""
-    return doc_id.eqNullSafe(component)
+    Documents link when 100 * shared runs >= percent * all runs of the two;
+    component is the smallest doc_id that links lead to.
+    """
+    found = linked(docs, width, percent, region_sets)
+    least = found.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("least"))
+    return found.join(least, "root", "left").select(
+        "doc_id", "n_shingles", F.when(F.col("root").isNull(), F.col("doc_id")).otherwise(F.col("least")).alias("component"))
+
+
+def one_of_each(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """The document with the smallest doc_id of each group, with all its
+    columns.  Documents without words stay; rows that repeat both doc_id and
+    text count once."""
+    found = linked(docs, width, percent).where("root is not null").select("root", "doc", F.struct("doc_id", "doc").alias("at"))
+    first = found.groupBy("root").agg(F.min("at").alias("first"))
+    gone = found.join(first, "root").where("at != first").select("doc").distinct()
+    copy = F.row_number().over(Window.partitionBy("doc").orderBy("doc"))
+    return (docs.select(_identity().alias("doc"), F.struct("*").alias("row")).join(gone, "doc", "left_anti")
+            .withColumn("copy", copy).where("copy = 1").select("row.*"))
