@@ -11,6 +11,7 @@ import os
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hydrocast.llm import contamination, near_duplicates, packing, quality_rules, repeated_lines
 from hydrocast.llm.jobs import table
@@ -24,7 +25,7 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages of 50 words or more that an earlier document has."""
-    return repeated_lines.remove_repeated_passages(docs)
+    return repeated_lines.remove_repeated_passages(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
