@@ -17,7 +17,9 @@ from __future__ import annotations
 
 import os
 import random
+import re
 import zlib
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 
@@ -37,43 +39,59 @@ PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, ids a
 Packing = list[list[int]]
 
 
+# lower-case letters, then punctuation other than an apostrophe: two pieces to the tokenizer
+_PLAIN = re.compile(r"([a-z]+)([!-&(-/:-@\[-`{-~]*)")
+
+
 class WordEncoder:
     """Token ids of texts, with each distinct word encoded once.
 
-    The tokenizer never joins characters across white space, so the ids of a
-    text are those of its words in a row.  Words in use lately are kept, at
-    most twice ``limit`` of them.
+    The tokenizer lower-cases texts and never joins characters across white
+    space, so the ids of a text are those of its lower-cased words in a row.
+    Words in use lately are kept as packed ids, at most twice ``limit`` of them.
     """
 
     def __init__(self, path: str, limit: int = 500_000) -> None:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, tuple[int, ...]] = {}
-        self.earlier: dict[str, tuple[int, ...]] = {}
+        self.model = self.tokenizer.model
+        self.known: dict[str, bytes] = {}
+        self.earlier: dict[str, bytes] = {}
         self.limit = limit
 
-    def look_up(self, words: list[str]) -> list[tuple[int, ...]]:
+    def piece(self, text: str) -> bytes:
+        code = self.known.get(text) or self.earlier.get(text)
+        if code is None:
+            code = array("I", [t.id for t in self.model.tokenize(text)]).tobytes()
+        self.known[text] = code
+        return code
+
+    def look_up(self, words: list[str]) -> list[bytes]:
         if len(self.known) > self.limit:
             self.known, self.earlier = {}, self.known
-        new = []
+        known, earlier, other = self.known, self.earlier, []
         for word in words:
-            if word not in self.known:
-                if word in self.earlier:
-                    self.known[word] = self.earlier[word]
+            if word not in known:
+                code = earlier.get(word)
+                if code is not None:
+                    known[word] = code
+                elif plain := _PLAIN.fullmatch(word):
+                    stem, tail = plain.groups()
+                    known[word] = self.piece(stem) + self.piece(tail) if tail else self.piece(stem)
                 else:
-                    new.append(word)
-        for at in range(0, len(new), 20_000):
-            part = new[at:at + 20_000]
+                    other.append(word)
+        for at in range(0, len(other), 20_000):
+            part = other[at:at + 20_000]
             for word, code in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False), strict=True):
-                self.known[word] = tuple(code.ids)
-        return [self.known[w] for w in words]
+                known[word] = array("I", code.ids).tobytes()
+        return list(map(known.__getitem__, words))
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """Ids of each text, with the closing id."""
-        words, codes, starts = split_words(texts)
+        words, codes, starts = split_words(texts, lower=True)
         ids = self.look_up(words.to_pylist())
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-        flat = np.fromiter((i for word in ids for i in word), np.uint32, int(sizes.sum()))
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        flat = np.frombuffer(b"".join(ids), np.uint32)
         first = np.cumsum(sizes) - sizes
         taken = sizes[codes]
         ends = np.concatenate([[0], np.cumsum(taken)])
