@@ -57,6 +57,21 @@ def count_words(docs: DataFrame) -> DataFrame:
     return materialize(counts.where(F.col("n") > 0))
 
 
+def frequent_words(counts: DataFrame, most: int) -> tuple[list[str], list[int]]:
+    """Words and counts of at most ``most`` words, most frequent first.
+
+    The number of words per count tells where to cut, so only the words taken
+    leave the executors.  Words that tie at the cut stay out.
+    """
+    sizes = counts.groupBy("n").count().orderBy(F.desc("n")).limit(most + 1).toArrow()
+    held = np.cumsum(sizes.column("count").to_numpy())
+    fit = int(np.searchsorted(held, most, side="right"))
+    if not fit:
+        return [], []
+    top = counts.where(F.col("n") >= sizes.column("n")[fit - 1].as_py()).toArrow().sort_by([("n", "descending"), ("word", "ascending")])
+    return top.column("word").to_pylist(), top.column("n").to_pylist()
+
+
 RARE = pa.list_(pa.struct([("word", pa.string()), ("times", pa.int64())]))
 
 
@@ -179,14 +194,13 @@ def train(docs: DataFrame, counts: DataFrame, states: int = 6, vocabulary: int =
           start_documents: int = 1500, start_chars: int = 10_000) -> Model:
     """Fit on every document; ``start_documents`` texts of at most
     ``start_chars`` characters only give the first guess."""
-    top = counts.orderBy(F.desc("n"), "word").limit(vocabulary).collect()
+    words, own = frequent_words(counts, vocabulary)
     total = counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    own = np.array([r["n"] for r in top], float)
-    frequency = np.append(own, max(1.0, total - own.sum()))
+    frequency = np.append(np.array(own, float), max(1.0, total - sum(own)))
     frequency /= frequency.sum()
-    words = [r["word"] for r in top]
-    few = (docs.where(F.length("text") <= start_chars).select("text", F.xxhash64("text").alias("h"))
-           .orderBy("h").limit(start_documents).collect())
+    texts = counts.where(F.col("word") == END).agg(F.coalesce(F.sum("n"), F.lit(1))).first()[0]
+    share = F.pmod(F.xxhash64("doc_id", F.lit("start")), F.lit(1_000_000)) < 1_000_000 * min(1.0, start_documents / texts)
+    few = docs.where(share & (F.length("text") <= start_chars)).select("text").limit(2 * start_documents).collect()
     model = first_guess(words, frequency, [r["text"] for r in few], states)
     spark, symbols = docs.sparkSession, len(frequency)
     for _ in range(rounds):
@@ -225,10 +239,10 @@ def score(docs: DataFrame, model: Model, counts: DataFrame, counted: int = 300_0
     spark = docs.sparkSession
     size = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     total, distinct = int(size[0]), int(size[1])
-    top = counts.orderBy(F.desc("n"), "word").limit(max(counted, len(model.words))).collect()
-    own = sum(r["n"] for r in top[:len(model.words)])
+    top, times = frequent_words(counts, max(counted, len(model.words)))
+    own = sum(times[:len(model.words)])
     others = total - own + distinct - len(model.words) + 1  # smoothed mass of words without an emission of their own
-    shared = spark.sparkContext.broadcast((model, {r["word"]: (i, r["n"]) for i, r in enumerate(top)}))
+    shared = spark.sparkContext.broadcast((model, {w: (i, n) for i, (w, n) in enumerate(zip(top, times, strict=True))}))
     complete = distinct <= len(top)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -258,7 +272,7 @@ def score(docs: DataFrame, model: Model, counts: DataFrame, counted: int = 300_0
     parts = docs.select("doc_id", "text").mapInArrow(run, schema)
     if not complete:
         # equal lists of rare words share a key; each copy is looked up, and the mean is one list's sum
-        parts = materialize(parts.withColumn("key", F.when(F.size("rare") > 0, F.sha2(F.to_json("rare"), 256))))
+        parts = materialize(parts.withColumn("key", F.when(F.size("rare") > 0, F.unhex(F.md5(F.to_json("rare"))))))
         left = parts.where(F.size("rare") > 0).select("key", F.posexplode("rare").alias("at", "r"))
         found = (left.select("key", "at", "r.word", "r.times").join(counts, "word", "left").groupBy("key")
                  .agg(F.sum(F.when(F.col("n").isNotNull(), F.col("times"))).alias("k"),
