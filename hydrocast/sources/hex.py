@@ -29,7 +29,7 @@ START_DATE = (r"(?<![0-9])([0-9]{1,2})\s+(?i:(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Se
               r"\s+([0-9]{4})\s+([0-9]{2}:[0-9]{2}:[0-9]{2})")
 MONTHS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
 SAMPLE_INTERVAL_LINE = r"(?i)sample.interval"
-SAMPLE_INTERVAL_VALUE = r"^[^:]*: *([0-9.]+)"
+SAMPLE_INTERVAL_VALUE = r": *([0-9.]+)"
 
 DECODED_COLUMNS = ["cruise_id", "file_key", "scan_idx", "temp_counts", "cond_hz", "pres_counts",
                    "pres_temp_v", "o2_v", "ph_v", "chl_v"]
@@ -143,7 +143,7 @@ def scan_lines(lines: DataFrame) -> DataFrame:
     w = Window.partitionBy(*CAST_KEY)
     ordered = w.orderBy("line_no")
     return scans.withColumns({
-        "scan_idx": F.row_number().over(ordered) - 1,
+        "scan_idx": (F.row_number().over(ordered) - 1).cast("bigint"),
         "n_scans": F.count("*").over(w),
         "n_bad": F.sum(F.when(~text.rlike(SCAN_LINE), 1).otherwise(0)).over(w),
     })
