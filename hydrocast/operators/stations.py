@@ -48,23 +48,11 @@ def coordinate_normalize(log_rows: DataFrame) -> DataFrame:
                     "station_name", "sb_cast", "wf_cast", "start_utc"))
 
 
-# Station-log rows (all cruises together) up to which a cruise's coordinates are
-# taken into one task for an exact median; above it the bracketed method runs.
-MEDIAN_IN_TASK_ROWS = 2_000_000
-
-
 def cruise_median_position(coords: DataFrame) -> DataFrame:
     """Per cruise, the exact median of valid latitudes and, separately, of valid
-    longitudes (NULL where a cruise has none); repeated log rows count.
-
-    Station logs are sidecar files, usually a row per cast.  When all log rows
-    together are within ``MEDIAN_IN_TASK_ROWS`` (counted first), no cruise can
-    hold more than that many values, so the exact ``median`` aggregate runs per
-    cruise; otherwise the medians come from ``exact_quantiles``, which never
-    gathers a cruise's values into one task."""
+    longitudes (NULL where a cruise has none); repeated log rows count.  No
+    task gathers the values of a whole cruise."""
     names = ["median_lat", "median_lon"]
-    if coords.count() <= MEDIAN_IN_TASK_ROWS:
-        return coords.groupBy("cruise_id").agg(F.median("lat").alias(names[0]), F.median("lon").alias(names[1]))
     cruises = coords.select("cruise_id").distinct()
     long = coords.select("cruise_id", F.col("lat").alias(names[0]), F.col("lon").alias(names[1])).unpivot(
         "cruise_id", names, "coord", "v")

@@ -178,15 +178,22 @@ def test_duplicate_file_keys(spark):
     assert got == {("file_key", "001", 2), ("parameter", "CTM_TAU", 2)}
 
 
-def test_median_paths_agree(spark, data_dir, monkeypatch):
-    from hydrocast.operators import stations
+def test_median_position_equals_the_built_in_median(spark, data_dir):
+    from pyspark.sql import functions as F
+
     from hydrocast.tables import read_table
 
     coords = coordinate_normalize(station_log_scan(read_table(spark, f"{data_dir}/odd", "station_logs")))
-    in_task = {r.cruise_id: (r.median_lat, r.median_lon) for r in cruise_median_position(coords).collect()}
-    monkeypatch.setattr(stations, "MEDIAN_IN_TASK_ROWS", 0)
-    bracketed = {r.cruise_id: (r.median_lat, r.median_lon) for r in cruise_median_position(coords).collect()}
-    assert in_task.keys() == bracketed.keys()
-    for k, (a, b) in in_task.items():
-        assert bracketed[k][0] == pytest.approx(a) if a is not None else bracketed[k][0] is None
-        assert bracketed[k][1] == pytest.approx(b) if b is not None else bracketed[k][1] is None
+    found = {r[0]: tuple(r)[1:] for r in cruise_median_position(coords).collect()}
+    assert found == {r[0]: tuple(r)[1:] for r in coords.groupBy("cruise_id").agg(F.median("lat"), F.median("lon")).collect()}
+
+
+def test_station_log_reads_quotes_line_breaks_and_late_columns(spark):
+    from hydrocast.sources.station_log import station_log_scan
+
+    # made-up log with sixteen columns before file_key
+    names = ",".join(f"extra{i}" for i in range(16)) + ",file_key,station_name,sb_cast"
+    text = names + "\r\n" + "," * 16 + '007,"A ""q"" B\nsecond line",3\r\n\r\n' + "," * 16 + "8,,x\r\n"
+    logs = spark.createDataFrame([("c", "cruises/c/stations.csv", text)], "cruise_id string, path string, csv string")
+    rows = station_log_scan(logs).orderBy("row_no").select("row_no", "file_key", "station_name", "sb_cast").collect()
+    assert [tuple(r) for r in rows] == [(1, "007", 'A "q" B\nsecond line', 3), (2, "8", None, None)]
