@@ -10,7 +10,7 @@ from a parameter one expression is planned per distinct value.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hydrocast.session import CAST_KEY
@@ -155,6 +155,13 @@ def loop_edit(df: DataFrame, depth: str = "depth", dt: str = "dt", vmin: str = "
     return kept.withColumn(seq, (F.row_number().over(w) - 1).cast("bigint"))
 
 
+def _block_mean(x: Column, w: WindowSpec) -> Column:
+    """Mean over the block; equal values give exactly that value, which a
+    rounded sum would miss."""
+    low = F.min(x).over(w)
+    return F.when(low == F.max(x).over(w), low).otherwise(F.avg(x).over(w))
+
+
 def wild_edit(df: DataFrame, measures: list[str], order: str = "scan_idx",
               std1: str = "wild_std_pass1", std2: str = "wild_std_pass2",
               block: str = "wild_scans_per_block", distance: str = "wild_distance_to_mean") -> DataFrame:
@@ -183,13 +190,13 @@ def wild_edit(df: DataFrame, measures: list[str], order: str = "scan_idx",
     firsts, seconds = {}, {}
     for m in measures:
         x = F.col(m)
-        firsts[f"_m1_{m}"] = F.avg(x).over(wg)
+        firsts[f"_m1_{m}"] = _block_mean(x, wg)
         firsts[f"_s1_{m}"] = F.stddev_pop(x).over(wg)
     df = df.withColumns(firsts)
     for m in measures:
         x = F.col(m)
         kept = F.when(F.abs(x - F.col(f"_m1_{m}")) <= F.col(std1) * F.col(f"_s1_{m}"), x)
-        seconds[f"_m2_{m}"] = F.avg(kept).over(wg)
+        seconds[f"_m2_{m}"] = _block_mean(kept, wg)
         seconds[f"_s2_{m}"] = F.stddev_pop(kept).over(wg)
     df = df.withColumns(seconds).where(F.col("_grp") == F.col("_own"))
     outs = {}

@@ -175,3 +175,12 @@ def test_soak_flag_matches_brute_force(spark, seed, window):
     df = cast(spark, [float(v) for v in p], dt=0.25, min_depth_floor=10, loop_min_velocity=0.25,
               soak_window_size=window + 0.7).withColumnRenamed("p", "pres_raw")
     assert ordered(series.soak_flag(df), "is_soak") == brute_soak(p, 0.25, 10, 0.25, window)
+
+
+def test_wild_edit_blanks_only_the_spike_of_a_constant_block(spark):
+    for level in (10.1, 8.05, 0.3, 0.123):
+        rows = [("c", "f", i, 500.0 if i == 40 else level, 2.0, 10.0, 100, 0.0) for i in range(100)]
+        df = spark.createDataFrame(rows, "cruise_id string, file_key string, scan_idx bigint, x double, wild_std_pass1 double, "
+                                         "wild_std_pass2 double, wild_scans_per_block int, wild_distance_to_mean double")
+        blank = series.wild_edit(df, ["x"]).where("x is null").select("scan_idx").collect()
+        assert [r[0] for r in blank] == [40]
