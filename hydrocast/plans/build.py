@@ -37,30 +37,35 @@ def layout(root: str) -> dict[str, str]:
     return {name: f"{root}/{name}" for name in ("scans", "quarantine", "profiles", "provenance", "journal")}
 
 
+def _with_every_cruise(rows: DataFrame, cruises: DataFrame) -> DataFrame:
+    """The rows and, for each cruise, one without a cast, so that writing
+    replaces the partition of a cruise that has no rows left."""
+    return rows.unionByName(cruises, allowMissingColumns=True)
+
+
 def raw_cast_ingest(lines: DataFrame, calibrations: DataFrame, configs: DataFrame, root: str) -> DataFrame:
     """Decode every cast file, store the scans of casts that pass the checks
     partitioned by cruise (each cruise replaced as a whole), store the
     quarantine list, and return the quarantine list."""
-    spark = lines.sparkSession
     paths = layout(root)
     # The de-duplicated, numbered scan lines feed both the quarantine status and
     # the stored scans; keeping them on executor disk for the two writes saves a
     # second shuffle of the raw lines (lost blocks are recomputed from lineage).
     staged = hx.scan_lines(lines).persist(StorageLevel.DISK_ONLY)
     try:
-        quarantine = checks.cast_quarantine(lines, calibrations, configs)
-        store.overwrite_partitions(quarantine, paths["quarantine"], "cruise_id")
-        stored_q = spark.read.schema(QUARANTINE_COLUMNS).parquet(paths["quarantine"])
+        quarantine = materialize(checks.cast_quarantine(lines, calibrations, configs))
+        cruises = materialize(hx.cast_file_catalog(lines).select("cruise_id").distinct())
+        store.overwrite_partitions(_with_every_cruise(quarantine, cruises), paths["quarantine"], "cruise_id")
         scans = hx.decoded_scans(lines, keep_header=True)
-        good = scans.join(stored_q.select(*CAST_KEY), CAST_KEY, "left_anti")
-        store.overwrite_partitions(good, paths["scans"], "cruise_id")
+        good = scans.join(quarantine.select(*CAST_KEY), CAST_KEY, "left_anti")
+        store.overwrite_partitions(_with_every_cruise(good, cruises), paths["scans"], "cruise_id")
     finally:
         staged.unpersist()
-    return stored_q
+    return quarantine
 
 
 def read_decoded(spark: SparkSession, root: str, cruises: list[str] | None = None) -> DataFrame:
-    df = spark.read.schema(DECODED_STORE_COLUMNS).parquet(layout(root)["scans"])
+    df = spark.read.schema(DECODED_STORE_COLUMNS).parquet(layout(root)["scans"]).where("file_key is not null")
     return df if cruises is None else df.where(F.col("cruise_id").isin(list(cruises)))
 
 
