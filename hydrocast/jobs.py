@@ -79,10 +79,11 @@ def profile_table_scan(spark: SparkSession, base: str) -> DataFrame:
 
 def replace_cruise(spark: SparkSession, base: str) -> DataFrame:
     """Write the profile rows as one build into a partitioned store, replacing
-    only the cruises they cover; returns the stored table."""
-    path = _workdir(spark, "profiles")
-    store.replace_cruise(_t(spark, base, "profile_bins"), path)
-    return store.read_store(spark, path)
+    only the cruises they cover, then its provenance; returns the stored table."""
+    root = _workdir(spark, "profiles-build")
+    store.store_build(_t(spark, base, "profile_bins"), _t(spark, base, "calibrations"), f"{root}/profiles",
+                      f"{root}/provenance", store.utc_now(), None)
+    return store.read_store(spark, f"{root}/profiles")
 
 
 def build_provenance(spark: SparkSession, base: str) -> DataFrame:
@@ -291,7 +292,7 @@ def downcast_extract(spark: SparkSession, base: str) -> DataFrame:
 def channel_align(spark: SparkSession, base: str) -> DataFrame:
     """Oxygen volts advanced by the cruise's whole-scan shift."""
     params = cleaning.parameter_dimension(_t(spark, base, "cruise_configs"))
-    df = _decoded(spark, base).join(params, "cruise_id")
+    df = _decoded(spark, base).join(params, "cruise_id", "left")
     shifts, _ = cleaning.parameter_shifts(params)
     return series.channel_align(df, "o2_v", "align_oxy_shift", shifts, out="o2_aligned").select(*SCAN_KEY, "o2_aligned")
 
