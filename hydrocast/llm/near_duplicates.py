@@ -4,8 +4,8 @@ Jaccard distance is a metric.  Documents join in three steps:
 
 1. Coarse regions.  Two sets within the distance differ in few elements, so of
    enough parts of the hash range at least one holds the same elements in
-   both.  Sets that agree on a part fall into one region; sets of different
-   regions cannot link.  Regions follow from the data, so unrelated documents
+   both.  Sets that agree on a part, and whose parity bits do not prove them
+   too different, fall into one region; sets of different regions cannot link.  Regions follow from the data, so unrelated documents
    never meet, however many there are.
 2. Voronoi regions.  Within a coarse region, pivot documents split the rest by
    distance.  A document also joins the region of a farther pivot when the
@@ -30,6 +30,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -91,9 +92,52 @@ class Parts:
         return np.concatenate(out)
 
 
+def parity(elements: np.ndarray) -> bytes:
+    """Bits that each hold the parity of the elements falling on them: 512, and
+    up to 4096 for larger sets.  Two sets differ in at least as many elements
+    as their bits do."""
+    width = 512 << min(3, max(0, math.ceil(math.log2(max(1, len(elements)) / 600))))
+    odd = np.bincount((_mix(elements) & np.uint64(width - 1)).astype(np.int64), minlength=width) & 1
+    return np.packbits(odd.astype(np.uint8)).tobytes()
+
+
+def may_link(bits: np.ndarray, wide: np.ndarray, size: np.ndarray, a: np.ndarray, b: np.ndarray, least: float) -> np.ndarray:
+    """Whether sets a and b can be similar enough, by their parity bits; pairs
+    that both have more bits are left to a comparison of all of them."""
+    apart = np.bitwise_count(bits[a] ^ bits[b]).sum(1, dtype=np.int64)
+    return (apart <= (size[a] + size[b]) * (1 - least) / (1 + least) + 1e-6) & ~(wide[a] & wide[b])
+
+
+def key_links(key: np.ndarray, bits: np.ndarray, wide: np.ndarray, size: np.ndarray, least: float) -> np.ndarray:
+    """Pairs (2, n) that connect, within each run of equal keys, all that may link."""
+    first = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
+    count = np.diff(np.append(first, len(key)))
+    out = []
+    small = np.repeat(np.where(count <= 32, count, 0), count)
+    place = np.arange(len(key)) - np.repeat(first, count)
+    for step in range(1, 32):  # neighbours of every distance, in all short runs at once
+        a = np.flatnonzero(place + step < small)
+        if not len(a):
+            break
+        out.append(np.stack([a, a + step])[:, may_link(bits, wide, size, a, a + step, least)])
+    for start, n in zip(first[count > 32].tolist(), count[count > 32].tolist(), strict=True):
+        left = np.arange(start + 1, start + n)
+        near = [start]
+        while len(left):  # look around each connected set until the rest is out of reach
+            if not near:
+                near, left = [int(left[0])], left[1:]
+                continue
+            at = near.pop()
+            hit = may_link(bits, wide, size, np.full(len(left), at), left, least)
+            out.append(np.stack([np.full(hit.sum(), at), left[hit]]))
+            near.extend(left[hit].tolist())
+            left = left[~hit]
+    return np.concatenate([np.zeros((2, 0), np.int64), *out], axis=1)
+
+
 def sketch(docs: DataFrame, width: int, least: float) -> DataFrame:
-    """One row per document: set size, identity of the set, keys for which it
-    stands among the documents of its batch, and who stands for the others."""
+    """One row per document: set size, identity of the set, parity bits, and
+    part keys.  Of equal sets in a batch one has the keys."""
     parts = Parts(least)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,42 +146,54 @@ def sketch(docs: DataFrame, width: int, least: float) -> DataFrame:
                 sets = shingle_sets(batch.column("text"), width)
                 nodes = [blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets]
                 spots = np.array([int.from_bytes((n or b"")[:8], "little", signed=True) for n in nodes], np.int64)
-                keys = [parts.keys(s) if len(s) else s for s in sets]
-                sizes = np.fromiter(map(len, keys), np.int64)
-                flat, owner = np.concatenate(keys), np.repeat(np.arange(len(sets)), sizes)
-                _, first, group = np.unique(flat, return_index=True, return_inverse=True)
-                stands = np.zeros(len(flat), bool)
-                stands[first] = True
-                peer = spots[owner[first[group]]]
-                near: list[list[int]] = [[] for _ in sets]
-                for i, j in np.unique(np.stack([owner, peer])[:, peer != spots[owner]], axis=1).T.tolist():
-                    near[i].append(j)
-                kept = flat[stands].view(np.int64)
-                ends = np.concatenate([[0], np.cumsum(np.bincount(owner[stands], minlength=len(sets)))])
+                seen: set = {None}
+                keys = [parts.keys(s).view(np.int64) if n not in seen and not seen.add(n) else None for s, n in zip(sets, nodes, strict=True)]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").cast(pa.int64()), batch.column("doc"), pa.array([len(s) for s in sets], pa.int64()), pa.array(nodes, pa.binary()), pa.array(spots),
-                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(kept)), pa.array(near, pa.list_(pa.int64()))],
-                    names=["doc_id", "doc", "n_shingles", "node", "spot", "keys", "near"])
+                     pa.array([parity(s) for s in sets], pa.binary()), pa.array(keys, pa.list_(pa.int64()))],
+                    names=["doc_id", "doc", "n_shingles", "node", "spot", "bits", "keys"])
 
-    return docs.select("doc_id", _identity().alias("doc"), "text").mapInArrow(run, "doc_id long, doc long, n_shingles long, node binary, spot long, keys array<long>, near array<long>")
+    return docs.select("doc_id", _identity().alias("doc"), "text").mapInArrow(
+        run, "doc_id long, doc long, n_shingles long, node binary, spot long, bits binary, keys array<long>")
 
 
-def shared_keys(sketches: DataFrame) -> DataFrame:
-    """(a, b): links every set to the first one with the same part key."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def shared_keys(sketches: DataFrame, least: float) -> DataFrame:
+    """(a, b): connects the sets that share a part key and may be similar enough."""
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = [np.stack([b.column(0).to_numpy(), b.column(1).to_numpy()]) for b in batches if b.num_rows]
         if rows:
             key, spot = np.concatenate(rows, axis=1)
             order = np.lexsort((spot, key))
             key, spot = key[order], spot[order]
-            first = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
-            lead = np.repeat(spot[first], np.diff(np.append(first, len(key))))
-            a, b = np.unique(np.stack([spot, lead])[:, spot != lead], axis=1)
+            new = np.concatenate([[True], (key[1:] != key[:-1]) | (spot[1:] != spot[:-1])])
+            key, spot = key[new], spot[new]
+            same = key[1:] == key[:-1]
+            met = np.concatenate([[False], same]) | np.concatenate([same, [False]])
+            yield pa.RecordBatch.from_arrays([pa.array(key[met]), pa.array(spot[met])], names=["key", "spot"])
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        whole = [b for b in batches if b.num_rows]
+        if whole:
+            rows = pa.Table.from_batches(whole)
+            key, spot, size = (rows.column(c).to_numpy() for c in ("key", "spot", "n_shingles"))
+            order = np.lexsort((spot, key))
+            order = order[np.concatenate([[True], (np.diff(key[order]) != 0) | (np.diff(spot[order]) != 0)])]
+            width = pc.binary_length(rows.column("bits")).to_numpy()[order]
+            found = [np.zeros((2, 0), np.int64)]
+            for now in np.unique(width):  # similar sets have as many bits, or one twice as many: halves then fold together
+                at = order[(width == now) | (width == 2 * now)]
+                texts = rows.column("bits").take(pa.array(at)).to_pylist()
+                wide = np.fromiter(map(len, texts), np.int64) > now
+                bits = np.frombuffer(b"".join(t[:now] for t in texts), np.uint64).reshape(len(at), -1).copy()
+                if wide.any():
+                    bits[wide] ^= np.frombuffer(b"".join(t[now:] for t in texts if len(t) > now), np.uint64).reshape(wide.sum(), -1)
+                found.append(spot[at][key_links(key[at], bits, wide, size[at], least)])
+            a, b = np.unique(np.concatenate(found, axis=1), axis=1)
             yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
 
-    keyed = sketches.select(F.explode("keys").alias("key"), "spot")
-    return (keyed.repartition("key").mapInArrow(run, "a long, b long")
-            .unionByName(sketches.select(F.col("spot").alias("a"), F.explode("near").alias("b"))))
+    met = sketches.select(F.explode("keys").alias("key"), "spot").repartition("key").mapInArrow(meet, "key long, spot long")
+    nodes = sketches.where("keys is not null").select("spot", "n_shingles", "bits")
+    return met.join(nodes, "spot").repartition("key").mapInArrow(link, "a long, b long")
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -248,7 +304,7 @@ def linked(docs: DataFrame, width: int, percent: int, region_sets: int = 3000) -
     """(doc_id, doc, n_shingles, root): documents have the same root when links
     lead from one to the other, and none without words."""
     sketches = materialize(sketch(docs, width, percent / 100))
-    near = components(shared_keys(sketches)).withColumnsRenamed({"node": "spot", "root": "cluster"})
+    near = components(shared_keys(sketches, percent / 100)).withColumnsRenamed({"node": "spot", "root": "cluster"})
     members = (sketches.where("node is not null").join(near, "spot").groupBy("cluster", "node")
                .agg(F.min("doc_id").alias("doc_id")))
     members = materialize(members)

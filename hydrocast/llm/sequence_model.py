@@ -76,10 +76,10 @@ RARE = pa.list_(pa.struct([("word", pa.string()), ("times", pa.int64())]))
 
 
 def rare_words(text: str, known: dict[str, int]) -> list[dict]:
-    """Words without an entry in ``known`` and how often each occurs."""
+    """Words without an entry in ``known`` and how often each occurs, the end mark included."""
     words, codes, _ = split_words(pa.array([text], pa.string()), lower=True)
-    return [{"word": w, "times": n} for w, n in zip(words.to_pylist(), np.bincount(codes, minlength=len(words)).tolist(), strict=True)
-            if n and w not in known]
+    found = zip([*words.to_pylist(), END], [*np.bincount(codes, minlength=len(words)).tolist(), 1], strict=True)
+    return [{"word": w, "times": n} for w, n in found if n and w not in known]
 
 
 @dataclass(frozen=True)
