@@ -196,6 +196,13 @@ def shared_keys(sketches: DataFrame, least: float) -> DataFrame:
     return met.join(nodes, "spot").repartition("key").mapInArrow(link, "a long, b long")
 
 
+def is_settled(edges: DataFrame) -> bool:
+    """Whether every larger node a has one smaller b, and no b is itself an a."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("top")).unionByName(
+        edges.select(F.col("b").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("top")))
+    return ends.groupBy("node").agg((F.sum("up") + F.max("top")).alias("n")).where("n > 1").count() == 0
+
+
 def components(edges: DataFrame) -> DataFrame:
     """(node, root) for every node of the edges (a, b); root is the smallest node reachable.
 
@@ -203,61 +210,64 @@ def components(edges: DataFrame) -> DataFrame:
     smallest one until every node points at its root.
     """
     now = materialize(edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    while True:
+    while not is_settled(now):
         both = now.unionByName(now.select(F.col("b").alias("a"), F.col("a").alias("b")))
         low = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
         large = both.join(low, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
         low = large.groupBy("a").agg(F.min("b").alias("m"))
-        small = (large.join(low, "a").where("b != m").select(F.col("b").alias("a"), F.col("m").alias("b"))
-                 .unionByName(low.select("a", F.col("m").alias("b"))).distinct())
-        new = materialize(small)
-        state = F.struct(F.count("*").alias("n"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")).alias("h"))
-        if new.select(state).first() == now.select(state).first():
-            return new.select(F.col("a").alias("node"), F.col("b").alias("root")).unionByName(
-                new.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct())
-        now = new
+        now = materialize(large.join(low, "a").where("b != m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+                          .unionByName(low.select("a", F.col("m").alias("b"))).distinct())
+    return now.select(F.col("a").alias("node"), F.col("b").alias("root")).unionByName(
+        now.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct())
 
 
 class Region:
     """Links sets of one region and keeps track of what is connected."""
 
     def __init__(self, sets: list[np.ndarray], percent: int) -> None:
-        self.sets, self.percent = sets, percent
+        self.percent = percent
         self.sizes = np.fromiter(map(len, sets), np.int64)
         self.slack = 1 - percent / 100
         self.root = np.arange(len(sets))
+        known, codes = np.unique(np.concatenate([np.zeros(0, np.uint64), *sets]), return_inverse=True)
+        self.sets = np.split(codes, np.cumsum(self.sizes)[:-1])
+        self.held = np.zeros(len(known), bool)
 
     def distances(self, pivot: int, to: np.ndarray) -> np.ndarray:
         """Jaccard distances, linking the pivot with all sets near enough."""
-        base, flat = self.sets[pivot], np.concatenate([self.sets[i] for i in to])
-        hit = base[np.minimum(np.searchsorted(base, flat), len(base) - 1)] == flat
-        first = np.cumsum(self.sizes[to]) - self.sizes[to]
-        both = np.add.reduceat(hit.astype(np.int64), first)
-        union = self.sizes[to] + len(base) - both
+        self.held[self.sets[pivot]] = True
+        hit = self.held[np.concatenate([self.sets[i] for i in to])]
+        self.held[self.sets[pivot]] = False
+        both = np.add.reduceat(hit, np.cumsum(self.sizes[to]) - self.sizes[to], dtype=np.int64)
+        union = self.sizes[to] + self.sizes[pivot] - both
         linked = self.root[to[100 * both >= self.percent * union]]
         if len(linked):
             self.root[np.isin(self.root, np.append(linked, self.root[pivot]))] = min(linked.min(), self.root[pivot])
         return 1 - both / union
 
     def join(self, members: np.ndarray, pivots: int = 6) -> None:
-        while len(members) > 1 and (self.root[members] != self.root[members[0]]).any():
-            if len(members) <= 4 * pivots:
-                self.distances(members[0], members[1:])
-                members = members[1:]
-                continue
-            near = np.full(len(members), np.inf)
-            table = []
-            for _ in range(pivots):  # each pivot is far from the earlier ones
-                at = int(np.argmax(near)) if table else 0
-                table.append(self.distances(members[at], members))
-                near = np.minimum(near, table[-1])
-            regions = [members[d <= near + 2 * self.slack + 1e-9] for d in table]
-            if max(map(len, regions)) > 0.8 * len(members):  # no split: compare one set with all others and go on
-                members = members[np.arange(len(members)) != 0]
+        try_below = len(members)
+        while True:
+            _, part, count = np.unique(self.root[members], return_inverse=True, return_counts=True)
+            if len(count) < 2:
+                return
+            if 4 * pivots < len(members) <= try_below:
+                near = np.full(len(members), np.inf)
+                table = []
+                for _ in range(pivots):  # each pivot is far from the earlier ones
+                    at = int(np.argmax(near)) if table else 0
+                    table.append(self.distances(members[at], members))
+                    near = np.minimum(near, table[-1])
+                regions = [members[d <= near + 2 * self.slack + 1e-9] for d in table]
+                if sum(len(r) ** 2 for r in regions) < 0.8 * len(members) ** 2:
+                    for region in regions:
+                        self.join(region)
+                    return
+                try_below = 0.8 * len(members)  # overlapping regions save nothing yet
                 continue
-            for region in regions:
-                self.join(region)
-            return
+            at = int(np.argmin(count[part]))  # finish a set of the smallest part: only other parts can hold news for it
+            self.distances(members[at], members[part != part[at]])
+            members = np.delete(members, at)
 
 
 def link_regions(texts: DataFrame, width: int, percent: int) -> DataFrame:
