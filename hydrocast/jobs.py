@@ -130,9 +130,11 @@ def cast_quarantine(spark: SparkSession, base: str) -> DataFrame:
 
 
 def cruise_setup_validate(spark: SparkSession, base: str) -> DataFrame:
-    """Entry check of every cruise before its casts are read."""
-    return checks.cruise_setup_validate(_t(spark, base, "hex_lines"), _t(spark, base, "calibrations"),
-                                        _t(spark, base, "cruise_configs"), _t(spark, base, "station_logs"))
+    """Check every cruise before its casts are read, and store the parameter,
+    calibration and station tables of the ready ones."""
+    return build.store_setup(_t(spark, base, "hex_lines"), _t(spark, base, "calibrations"),
+                             _t(spark, base, "cruise_configs"), _t(spark, base, "station_logs"),
+                             _workdir(spark, "setup"))
 
 
 def build_health_report(spark: SparkSession, base: str) -> DataFrame:

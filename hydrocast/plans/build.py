@@ -14,12 +14,16 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hydrocast.operators import checks
+from hydrocast.operators.joins import bounded_broadcast
 from hydrocast.plans import cleaning, ingest
 from hydrocast.session import CAST_KEY, materialize
+from hydrocast.sources import calibration as cal
+from hydrocast.sources import config as cfg
 from hydrocast.sources import hex as hx
 from hydrocast.sources import profile_store as store
 
@@ -34,7 +38,29 @@ JOURNAL_COLUMNS = "cruise_id STRING, build_id STRING, finished_ts TIMESTAMP_NTZ"
 def layout(root: str) -> dict[str, str]:
     """Table locations under one store root."""
     root = root.rstrip("/")
-    return {name: f"{root}/{name}" for name in ("scans", "quarantine", "profiles", "provenance", "journal")}
+    return {name: f"{root}/{name}" for name in ("scans", "quarantine", "profiles", "provenance", "journal",
+                                                "parameters", "calibrations", "stations")}
+
+
+def _lines_of(lines: DataFrame, cruises: DataFrame) -> DataFrame:
+    """The raw lines of the given cruises."""
+    wanted = bounded_broadcast(cruises.select(F.col("cruise_id").alias("wanted")), cruises)
+    return lines.join(wanted, F.regexp_extract("path", hx.CAST_PATH, 1) == F.col("wanted"), "left_semi")
+
+
+def store_setup(lines: DataFrame, calibrations: DataFrame, configs: DataFrame, logs: DataFrame,
+                root: str) -> DataFrame:
+    """Check the setup of every cruise, store the parameter, calibration and
+    station tables of the ready ones, and return the checks.  A cruise that is
+    not ready keeps the tables of its last good setup, if it had one."""
+    paths = layout(root)
+    setup = materialize(checks.cruise_setup_validate(lines, calibrations, configs, logs))
+    ready = setup.where("ready").select("cruise_id")
+    tables = {"parameters": cfg.parameter_table(configs), "calibrations": cal.calibration_table(calibrations),
+              "stations": ingest.station_table(_lines_of(lines, ready), logs)}
+    for name, rows in tables.items():
+        store.overwrite_partitions(rows.join(bounded_broadcast(ready, ready), "cruise_id", "left_semi"), paths[name], "cruise_id")
+    return setup
 
 
 def _with_every_cruise(rows: DataFrame, cruises: DataFrame) -> DataFrame:
@@ -64,16 +90,17 @@ def raw_cast_ingest(lines: DataFrame, calibrations: DataFrame, configs: DataFram
     return quarantine
 
 
-def read_decoded(spark: SparkSession, root: str, cruises: list[str] | None = None) -> DataFrame:
-    df = spark.read.schema(DECODED_STORE_COLUMNS).parquet(layout(root)["scans"]).where("file_key is not null")
-    return df if cruises is None else df.where(F.col("cruise_id").isin(list(cruises)))
+def read_decoded(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.schema(DECODED_STORE_COLUMNS).parquet(layout(root)["scans"]).where("file_key is not null")
 
 
 def _journal(spark: SparkSession, root: str) -> DataFrame:
     path = layout(root)["journal"]
     try:
         return spark.read.schema(JOURNAL_COLUMNS).parquet(path)
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         # No journal yet: nothing has finished.
         return spark.createDataFrame([], JOURNAL_COLUMNS)
 
@@ -92,13 +119,12 @@ def cruise_build(lines: DataFrame, calibrations: DataFrame, configs: DataFrame,
     if skip_finished:
         done = _journal(spark, root).where(F.col("build_id") == build_id).select("cruise_id")
         ready = ready.join(done, "cruise_id", "left_anti")
-    ready_ids = [r[0] for r in ready.collect()]
-    if not ready_ids:
+    ready = materialize(ready)
+    if ready.isEmpty():
         return spark.createDataFrame([], QUARANTINE_COLUMNS)
-    quarantine = raw_cast_ingest(lines.where(F.regexp_extract("path", hx.CAST_PATH, 1).isin(ready_ids)),
-                                 calibrations, configs, root)
-    decoded = read_decoded(spark, root, ready_ids)
-    ready_lines = lines.where(F.regexp_extract("path", hx.CAST_PATH, 1).isin(ready_ids))
+    ready_lines = _lines_of(lines, ready)
+    quarantine = raw_cast_ingest(ready_lines, calibrations, configs, root)
+    decoded = read_decoded(spark, root).join(bounded_broadcast(ready, ready), "cruise_id", "left_semi")
     stations = ingest.station_table(ready_lines, logs)
     params = cleaning.parameter_dimension(configs)
     scans = ingest.calibrated_scans(decoded, stations, calibrations, station_columns=False, params=params)
@@ -109,7 +135,8 @@ def cruise_build(lines: DataFrame, calibrations: DataFrame, configs: DataFrame,
     rows = materialize(cleaning.bin_profiles(cleaned, stations, params).drop("file_key"))
     if store.store_build(rows, calibrations, paths["profiles"], paths["provenance"], started, revision):
         journal = (store.read_provenance(spark, paths["provenance"])
-                   .where(F.col("cruise_id").isin(ready_ids))
+                   .where(F.col("build_started_ts") == F.lit(started.isoformat(" ")).cast("timestamp_ntz"))
+                   .join(ready, "cruise_id", "left_semi")
                    .select("cruise_id", F.lit(build_id).alias("build_id"),
                            F.col("build_finished_ts").alias("finished_ts")))
         store.overwrite_partitions(journal, paths["journal"], "cruise_id")

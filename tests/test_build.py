@@ -60,3 +60,16 @@ def test_raw_ingest_rerun_is_idempotent(spark, data_dir):
         checks.cast_quarantine(lines, cals, configs).select("cruise_id", "file_key"),
         ["cruise_id", "file_key"], "left_anti")
     assert_same_bag(again, good.toPandas())
+
+
+def test_setup_tables_hold_the_ready_cruises(spark, data_dir):
+    tables = _inputs(spark, f"{data_dir}/odd")
+    root = tempfile.mkdtemp(prefix="setup-")
+    setup = build.store_setup(*tables, root)
+    ready = {r.cruise_id for r in setup.where("ready").collect()}
+    assert ready and setup.where("not ready").count() > 0
+    for name in ("parameters", "calibrations", "stations"):
+        stored = spark.read.parquet(build.layout(root)[name])
+        assert {r.cruise_id for r in stored.select(F.col("cruise_id").cast("string")).distinct().collect()} == ready
+    casts = hx.cast_file_catalog(tables[0]).where(F.col("cruise_id").isin(list(ready))).count()
+    assert spark.read.parquet(build.layout(root)["stations"]).count() == casts
