@@ -16,10 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hydrocast.functions import seawater
-from hydrocast.operators import binning, checks, profiles, recurrence, sections, series
+from hydrocast.operators import binning, checks, comparisons, profiles, recurrence, sections, series
 from hydrocast.operators.stations import coordinate_normalize as _coordinates
 from hydrocast.operators.stations import cruise_median_position as _medians
-from hydrocast.plans import build, cleaning, ingest
+from hydrocast.plans import build, cleaning, ingest, refresh
 from hydrocast.session import CAST_KEY, materialize, storage_root
 from hydrocast.sources import calibration as cal
 from hydrocast.sources import config as cfg
@@ -36,6 +36,11 @@ def _t(spark: SparkSession, base: str, name: str) -> DataFrame:
     return read_table(spark, base, name)
 
 
+def _raw_tables(spark: SparkSession, base: str) -> list[DataFrame]:
+    """Raw lines and the calibration, parameter and log files that go with them."""
+    return [_t(spark, base, n) for n in ("hex_lines", "calibrations", "cruise_configs", "station_logs")]
+
+
 def _workdir(spark: SparkSession, name: str) -> str:
     return f"{storage_root(spark)}/hydrocast/{name}-{uuid.uuid4().hex}"
 
@@ -129,6 +134,21 @@ def cast_quarantine(spark: SparkSession, base: str) -> DataFrame:
                                   _t(spark, base, "cruise_configs"))
 
 
+def upload_completeness(spark: SparkSession, base: str) -> DataFrame:
+    """Per cast file, whether all lines and announced scans have arrived."""
+    return hx.upload_completeness(_t(spark, base, "hex_lines"))
+
+
+def clock_offset(spark: SparkSession, base: str) -> DataFrame:
+    """Per cruise, how far the instrument clock runs from the logged UTC starts."""
+    return comparisons.clock_offset(hx.hex_header_table(_t(spark, base, "hex_lines")), _log_scan(_t(spark, base, "station_logs")))
+
+
+def cast_profile_diff(spark: SparkSession, base: str) -> DataFrame:
+    """Newer build minus stored build, per station and pressure bin."""
+    return comparisons.cast_profile_diff(_t(spark, base, "profile_bins"), _t(spark, base, "profile_rebuilds"))
+
+
 def cruise_setup_validate(spark: SparkSession, base: str) -> DataFrame:
     """Check every cruise before its casts are read, and store the parameter,
     calibration and station tables of the ready ones."""
@@ -397,17 +417,7 @@ def depth_from_pressure(spark: SparkSession, base: str) -> DataFrame:
 
 def bin_average(spark: SparkSession, base: str) -> DataFrame:
     """Downcast scans averaged into pressure bins per cast and soak state."""
-    lines = _t(spark, base, "hex_lines")
-    stations = ingest.station_table(lines, _t(spark, base, "station_logs"))
-    df = _with_params(_calibrated(spark, base), spark, base, how="inner").join(stations, CAST_KEY, "left")
-    df = ingest.with_times(df)
-    df = series.soak_flag(df)
-    df = series.velocity_qc(df)
-    df = series.downcast(df)
-    measures = ["temp_raw", "cond_raw", "pres_raw", "ph_raw", "chl_raw"]
-    binned = binning.bin_scans(df, measures, extra_keys=("station_id",))
-    return binned.select("cruise_id", "file_key", "station_id", "dbar_bin", "is_soak", "time_iso", *measures,
-                         "lat", "lon", "qc_flag")
+    return cleaning.binned_scans(*_raw_tables(spark, base))
 
 
 def _cleaned(spark: SparkSession, base: str, with_stations: bool = True) -> DataFrame:
@@ -465,7 +475,7 @@ def raw_cast_ingest(spark: SparkSession, base: str) -> DataFrame:
 def _build(spark: SparkSession, base: str, restart: bool) -> DataFrame:
     root = _workdir(spark, "build")
     started = store.utc_now()
-    tables = [_t(spark, base, n) for n in ("hex_lines", "calibrations", "cruise_configs", "station_logs")]
+    tables = _raw_tables(spark, base)
     run = build.build_restart if restart else build.cruise_build
     run(*tables, root, started, None, build_id="run")
     if restart:
@@ -483,6 +493,21 @@ def build_restart(spark: SparkSession, base: str) -> DataFrame:
     return _build(spark, base, restart=True)
 
 
+def late_upload_refresh(spark: SparkSession, base: str, since: str | None = None) -> DataFrame:
+    """Store bins built from the lines received before ``since`` (default: 7 days
+    before the last arrival), then rebuild only the cruises that gained lines
+    after it; returns the stored rows and whether each was rebuilt."""
+    lines, *sidecars = _raw_tables(spark, base)
+    root = _workdir(spark, "refresh")
+    if since is None:
+        since = lines.agg((F.max("received_ts") - F.expr("interval 7 days")).cast("string")).first()[0]
+    moment = F.lit(since).cast("timestamp_ntz")
+    early = lines.where(F.col("received_ts") < moment)
+    refresh.store_bins(early, *sidecars, materialize(hx.cast_file_catalog(early).select("cruise_id").distinct()), root)
+    rebuilt = refresh.refresh(lines, *sidecars, root, moment).withColumn("rebuilt", F.lit(True))
+    return refresh.read_bins(spark, root).join(rebuilt, "cruise_id", "left").fillna(False, ["rebuilt"])
+
+
 def hex_stream_decode(spark: SparkSession, base: str) -> DataFrame:
     """Decode raw lines as a stream; returns the decoded scan table once all arrived."""
     root = _workdir(spark, "stream")
@@ -595,6 +620,14 @@ def section_grid(spark: SparkSession, base: str) -> DataFrame:
     return sections.section_grid(_section_inputs(spark, base)[2])
 
 
+def section_grid_nodes(spark: SparkSession, base: str, variable: str = "theta") -> DataFrame:
+    """One variable's section of every cruise on numbered grid nodes."""
+    points = _section_inputs(spark, base)[2].where(F.col("variable") == variable)
+    return sections.section_grid(points).select(
+        "cruise_id", F.col("ix").cast("bigint").alias("ix"), F.col("iy").cast("bigint").alias("iy"),
+        F.col("x").alias("dist_km"), F.col("y").alias("depth_m"), "value")
+
+
 def _sigma_grid(spark: SparkSession, base: str) -> DataFrame:
     """Gridded sigma of every cruise, checkpointed (a bounded 300 x 200 grid per
     cruise) because levels and segments both read it."""

@@ -30,7 +30,6 @@ MIN_POINTS = 10
 GRID_NX, GRID_NY = 300, 200
 LEVEL_STEP = 0.5
 MARKER_FRACTION = 0.02
-_EPS = 1e-9
 
 
 def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
@@ -97,58 +96,60 @@ def section_extent(points: DataFrame) -> DataFrame:
         F.min("depth_m").alias("ymin"), F.max("depth_m").alias("ymax"))
 
 
-def _nodes_between(a: Column, b: Column, lo: Column, step: Column, n: int) -> tuple[Column, Column]:
-    """Index range of grid nodes lo + i*step with a <= node < b (b NULL: node == a only)."""
-    first = F.ceil((a - lo) / step - _EPS)
-    last = F.when(b.isNull(), F.when(F.abs((a - lo) / step - F.rint((a - lo) / step)) < _EPS,
-                                     F.rint((a - lo) / step)).otherwise(F.lit(-1)))
-    last = F.coalesce(last, F.ceil((b - lo) / step - _EPS) - 1)
-    first = F.greatest(first, F.lit(0)).cast("int")
-    last = F.least(last, F.lit(n - 1)).cast("int")
-    return first, last
+def _node(i: Column, lo: Column, hi: Column, n: int) -> Column:
+    """Position of grid node ``i`` of ``n`` evenly spaced ones; both ends are exact."""
+    return F.when(i == n - 1, hi).otherwise(lo + i * ((hi - lo) / (n - 1)))
 
 
-def _interpolate_axis(df: DataFrame, group: list[str], pos: str, lo: str, step: str, n: int,
-                      out_idx: str) -> DataFrame:
-    """Linear interpolation of ``v`` along ``pos`` onto grid nodes, per group."""
+def _first_node(pos: Column, lo: Column, hi: Column, n: int) -> Column:
+    """Index of the first grid node at or after ``pos``; ``n`` if there is none."""
+    near = F.least(F.greatest(F.ceil((pos - lo) / ((hi - lo) / (n - 1))), F.lit(0)), F.lit(n)).cast("int")
+    # the division can round across a node
+    return (F.when((near > 0) & (_node(near - 1, lo, hi, n) >= pos), near - 1)
+            .when((near < n) & (_node(near, lo, hi, n) < pos), near + 1).otherwise(near))
+
+
+def _interpolate_axis(df: DataFrame, group: list[str], pos: str, lo: str, hi: str, n: int, out_idx: str) -> DataFrame:
+    """Linear interpolation of ``v`` along ``pos`` onto grid nodes, per group.
+
+    Only the first and the last point between two nodes can be a node's
+    neighbour, so those two are kept (a hash aggregate) and the ordered window
+    of a group holds at most ``2 n`` points, however many it had."""
+    lo_, hi_ = F.col(lo), F.col(hi)
+    ends = (df.withColumn("_next", _first_node(F.col(pos), lo_, hi_, n)).groupBy(*group, "_next")
+            .agg(F.min_by(F.struct(pos, "v"), pos).alias("_a"), F.max_by(F.struct(pos, "v"), pos).alias("_b")))
+    df = ends.select(*group, "_next", F.explode(F.array_distinct(F.array("_a", "_b"))).alias("_p")).select(
+        *group, "_next", f"_p.{pos}", "_p.v")
     w = Window.partitionBy(*group).orderBy(pos)
-    df = df.withColumns({"_p1": F.lead(pos).over(w), "_v1": F.lead("v").over(w)})
-    first, last = _nodes_between(F.col(pos), F.col("_p1"), F.col(lo), F.col(step), n)
-    covered = F.when(last >= first, F.sequence(first, last)).otherwise(F.array().cast("array<int>"))
+    df = df.withColumns({"_p1": F.lead(pos).over(w), "_v1": F.lead("v").over(w), "_next1": F.lead("_next").over(w)})
+    # nodes from this point up to the next one; after the last point only a node right on it
+    on_node = (F.col("_next") < n) & (_node(F.col("_next"), lo_, hi_, n) == F.col(pos))
+    end = F.coalesce("_next1", F.col("_next") + on_node.cast("int"))
+    covered = F.when(end > F.col("_next"), F.sequence(F.col("_next"), end - 1))
     df = df.withColumn(out_idx, F.explode(covered))
-    node = F.col(lo) + F.col(out_idx) * F.col(step)
-    frac = F.when(F.col("_p1").isNull(), F.lit(0.0)).otherwise((node - F.col(pos)) / (F.col("_p1") - F.col(pos)))
-    return df.withColumn("v", F.col("v") + F.coalesce(F.col("_v1") - F.col("v"), F.lit(0.0)) * frac).drop("_p1", "_v1")
+    part = (_node(F.col(out_idx), lo_, hi_, n) - F.col(pos)) / (F.col("_p1") - F.col(pos))
+    return df.select(*group, out_idx, (F.col("v") + F.coalesce((F.col("_v1") - F.col("v")) * part, F.lit(0.0))).alias("v"))
 
 
 def section_grid(points: DataFrame, extent: DataFrame | None = None, nx: int = GRID_NX,
                  ny: int = GRID_NY) -> DataFrame:
     """Linear interpolation of section points onto nx x ny evenly spaced
     (distance, depth) nodes spanning ``extent`` (default: the points' own
-    extent), with no extrapolation.  A cruise with a single station position
-    or a single depth gives no grid.  Columns: cruise_id, variable, ix, iy, x, y, value."""
+    extent), with no extrapolation.  Points at one place are averaged.  At a
+    node's depth a distance has a value from its shallowest to its deepest
+    point; a node between two distances takes the nearest on each side that
+    has one, and without both there is no row.  A cruise with a single station
+    position or a single depth gives no grid.  Columns: cruise_id, variable,
+    ix, iy, x, y, value."""
     extent = section_extent(points) if extent is None else extent
-    ext = (extent.where((F.col("xmax") > F.col("xmin")) & (F.col("ymax") > F.col("ymin")))
-           .withColumns({"dx": (F.col("xmax") - F.col("xmin")) / (nx - 1),
-                         "dy": (F.col("ymax") - F.col("ymin")) / (ny - 1)}))
-    key = ["cruise_id", "variable"]
+    ext = extent.where((F.col("xmax") > F.col("xmin")) & (F.col("ymax") > F.col("ymin")))
+    key, bounds = ["cruise_id", "variable"], ["xmin", "xmax", "ymin", "ymax"]
     pts = (points.groupBy(*key, F.col("dist_km").alias("x"), F.col("depth_m").alias("y"))
            .agg(F.avg("value").alias("v")).join(ext, key))
-    vertical = _interpolate_axis(pts, [*key, "x"], "y", "ymin", "dy", ny, "iy")
-    columns = vertical.select(*key, "x", "iy", "v", "xmin", "dx", "ymin", "dy")
-    # A grid row may cross very many stations (a mooring cruise).  Grid nodes sit
-    # on cell boundaries, so within one cell only its leftmost and rightmost
-    # stations can bracket a node: keep those two (a hash aggregate) and the row's
-    # window then holds at most 2 * nx values.
-    cell = F.least(F.greatest(F.floor((F.col("x") - F.col("xmin")) / F.col("dx")), F.lit(0)), F.lit(nx - 1))
-    ends = (columns.withColumn("_cell", cell).groupBy(*key, "iy", "_cell", "xmin", "dx", "ymin", "dy")
-            .agg(F.min_by(F.struct("x", "v"), "x").alias("_lo"), F.max_by(F.struct("x", "v"), "x").alias("_hi")))
-    columns = (ends.select(*key, "iy", "xmin", "dx", "ymin", "dy",
-                           F.explode(F.array_distinct(F.array("_lo", "_hi"))).alias("_p"))
-               .select(*key, F.col("_p.x").alias("x"), "iy", F.col("_p.v").alias("v"), "xmin", "dx", "ymin", "dy"))
-    horizontal = _interpolate_axis(columns, [*key, "iy"], "x", "xmin", "dx", nx, "ix")
-    return horizontal.select(*key, "ix", "iy", (F.col("xmin") + F.col("ix") * F.col("dx")).alias("x"),
-                             (F.col("ymin") + F.col("iy") * F.col("dy")).alias("y"), F.col("v").alias("value"))
+    columns = _interpolate_axis(pts, [*key, *bounds, "x"], "y", "ymin", "ymax", ny, "iy")
+    nodes = _interpolate_axis(columns, [*key, *bounds, "iy"], "x", "xmin", "xmax", nx, "ix")
+    return nodes.select(*key, "ix", "iy", _node(F.col("ix"), F.col("xmin"), F.col("xmax"), nx).alias("x"),
+                        _node(F.col("iy"), F.col("ymin"), F.col("ymax"), ny).alias("y"), F.col("v").alias("value"))
 
 
 def isopycnal_levels(sigma_grid: DataFrame) -> DataFrame:

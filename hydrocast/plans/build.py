@@ -42,7 +42,7 @@ def layout(root: str) -> dict[str, str]:
                                                 "parameters", "calibrations", "stations")}
 
 
-def _lines_of(lines: DataFrame, cruises: DataFrame) -> DataFrame:
+def lines_of(lines: DataFrame, cruises: DataFrame) -> DataFrame:
     """The raw lines of the given cruises."""
     wanted = bounded_broadcast(cruises.select(F.col("cruise_id").alias("wanted")), cruises)
     return lines.join(wanted, F.regexp_extract("path", hx.CAST_PATH, 1) == F.col("wanted"), "left_semi")
@@ -57,13 +57,13 @@ def store_setup(lines: DataFrame, calibrations: DataFrame, configs: DataFrame, l
     setup = materialize(checks.cruise_setup_validate(lines, calibrations, configs, logs))
     ready = setup.where("ready").select("cruise_id")
     tables = {"parameters": cfg.parameter_table(configs), "calibrations": cal.calibration_table(calibrations),
-              "stations": ingest.station_table(_lines_of(lines, ready), logs)}
+              "stations": ingest.station_table(lines_of(lines, ready), logs)}
     for name, rows in tables.items():
         store.overwrite_partitions(rows.join(bounded_broadcast(ready, ready), "cruise_id", "left_semi"), paths[name], "cruise_id")
     return setup
 
 
-def _with_every_cruise(rows: DataFrame, cruises: DataFrame) -> DataFrame:
+def with_every_cruise(rows: DataFrame, cruises: DataFrame) -> DataFrame:
     """The rows and, for each cruise, one without a cast, so that writing
     replaces the partition of a cruise that has no rows left."""
     return rows.unionByName(cruises, allowMissingColumns=True)
@@ -81,10 +81,10 @@ def raw_cast_ingest(lines: DataFrame, calibrations: DataFrame, configs: DataFram
     try:
         quarantine = materialize(checks.cast_quarantine(lines, calibrations, configs))
         cruises = materialize(hx.cast_file_catalog(lines).select("cruise_id").distinct())
-        store.overwrite_partitions(_with_every_cruise(quarantine, cruises), paths["quarantine"], "cruise_id")
+        store.overwrite_partitions(with_every_cruise(quarantine, cruises), paths["quarantine"], "cruise_id")
         scans = hx.decoded_scans(lines, keep_header=True)
         good = scans.join(quarantine.select(*CAST_KEY), CAST_KEY, "left_anti")
-        store.overwrite_partitions(_with_every_cruise(good, cruises), paths["scans"], "cruise_id")
+        store.overwrite_partitions(with_every_cruise(good, cruises), paths["scans"], "cruise_id")
     finally:
         staged.unpersist()
     return quarantine
@@ -122,7 +122,7 @@ def cruise_build(lines: DataFrame, calibrations: DataFrame, configs: DataFrame,
     ready = materialize(ready)
     if ready.isEmpty():
         return spark.createDataFrame([], QUARANTINE_COLUMNS)
-    ready_lines = _lines_of(lines, ready)
+    ready_lines = lines_of(lines, ready)
     quarantine = raw_cast_ingest(ready_lines, calibrations, configs, root)
     decoded = read_decoded(spark, root).join(bounded_broadcast(ready, ready), "cruise_id", "left_semi")
     stations = ingest.station_table(ready_lines, logs)

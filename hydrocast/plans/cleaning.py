@@ -23,6 +23,7 @@ from hydrocast.operators.joins import bounded_broadcast
 from hydrocast.plans import ingest
 from hydrocast.session import CAST_KEY, materialize
 from hydrocast.sources import config as cfg
+from hydrocast.sources import hex as hx
 from hydrocast.tables import PROFILE_FIELDS
 
 WILD_MEASURES = ["SP", "theta", "rho", "o2_final", "ph_final", "chl_final", "in_situ_temp"]
@@ -151,3 +152,15 @@ def scan_cleaning(scans: DataFrame, configs: DataFrame | None = None, stations:
 
 __all__ = ["CAST_KEY", "bin_profiles", "clean_scans", "parameter_dimension", "parameter_shifts",
            "scan_cleaning", "with_parameters"]
+
+
+def binned_scans(lines: DataFrame, calibrations: DataFrame, configs: DataFrame, logs: DataFrame) -> DataFrame:
+    """Raw lines to calibrated downcast scans averaged into pressure bins, per
+    cast and soak state, before any cleaning."""
+    scans = ingest.calibrate_core(ingest.with_calibration(hx.decoded_scans(lines, keep_header=True), calibrations))
+    df = with_parameters(scans, configs, how="inner").withColumn("dt", series.effective_interval(F.col("sample_interval_s")))
+    df = ingest.with_times(df.join(ingest.station_table(lines, logs), CAST_KEY, "left"))
+    df = series.downcast(series.velocity_qc(series.soak_flag(df)))
+    measures = ["temp_raw", "cond_raw", "pres_raw", "ph_raw", "chl_raw"]
+    return binning.bin_scans(df, measures, extra_keys=("station_id",)).select(
+        "cruise_id", "file_key", "station_id", "dbar_bin", "is_soak", "time_iso", *measures, "lat", "lon", "qc_flag")

@@ -28,6 +28,7 @@ DEFAULT_SAMPLE_INTERVAL = 0.25
 START_DATE = (r"(?<![0-9])([0-9]{1,2})\s+(?i:(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec))"
               r"\s+([0-9]{4})\s+([0-9]{2}:[0-9]{2}:[0-9]{2})")
 MONTHS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
+ANNOUNCED_SCANS = r"samples +([0-9]+) +to +([0-9]+)"
 SAMPLE_INTERVAL_LINE = r"(?i)sample.interval"
 SAMPLE_INTERVAL_VALUE = r": *([0-9.]+)"
 
@@ -51,9 +52,14 @@ def cast_file_catalog(lines: DataFrame) -> DataFrame:
                     "path", "n_lines"))
 
 
-def cast_lines(lines: DataFrame) -> DataFrame:
+def _trimmed(text: Column | str) -> Column:
+    return F.regexp_replace(text, r"\s+$", "")
+
+
+def cast_lines(lines: DataFrame, **arrivals: Column) -> DataFrame:
     """Lines of cast files, one per (cast, line_no), first arrival wins
     (earliest received_ts, then smallest line_id), trailing white space removed.
+    ``arrivals`` adds aggregates over all arrivals of a line.
 
     The result is hash-partitioned on the cast key."""
     p = F.col("path")
@@ -63,8 +69,9 @@ def cast_lines(lines: DataFrame) -> DataFrame:
                      "line_no", "text", "received_ts", "line_id")
              .repartition(*CAST_KEY))
     first = (keyed.groupBy(*CAST_KEY, "line_no")
-             .agg(F.min_by("text", F.struct("received_ts", "line_id")).alias("text")))
-    return first.withColumn("text", F.regexp_replace("text", r"\s+$", ""))
+             .agg(F.min_by("text", F.struct("received_ts", "line_id")).alias("text"),
+                  *[v.alias(k) for k, v in arrivals.items()]))
+    return first.withColumn("text", _trimmed("text"))
 
 
 def _start_candidate(text: Column) -> Column:
@@ -132,6 +139,32 @@ def hex_header_table(lines: DataFrame) -> DataFrame:
                     F.coalesce("_iv", F.lit(DEFAULT_SAMPLE_INTERVAL)).alias("sample_interval_s")))
 
 
+def upload_completeness(lines: DataFrame) -> DataFrame:
+    """Per cast file, whether all its lines and scans have arrived.
+
+    ``n_missing`` counts the line numbers from 1 to the largest received that
+    never came, ``n_conflicts`` those that came with different texts.  The
+    dated header line announces the scans as 'samples A to B'.  ``complete``
+    is NULL when nothing is missing but no number of scans was announced."""
+    text, no = F.col("text"), F.col("line_no")
+    df = cast_lines(lines, n=F.count(F.lit(1)), last=F.max("received_ts"),
+                    differs=F.min(_trimmed("text")) != F.max(_trimmed("text")))
+    df = df.withColumn("end_no", F.min(F.when(text.startswith("*END*"), no)).over(Window.partitionBy(*CAST_KEY)))
+    dated = (F.col("end_no").isNull() | (no < F.col("end_no"))) & _start_candidate(text)
+    casts = df.groupBy(*CAST_KEY).agg(
+        F.sum("n").alias("n_received"),
+        (F.greatest(F.max(no), F.lit(0)) - F.count_if(no >= 1)).alias("n_missing"),
+        F.count_if("differs").alias("n_conflicts"),
+        F.count_if((no > F.col("end_no")) & (text != "")).alias("n_scans"),
+        F.min_by(F.when(dated, text), F.when(dated, no)).alias("header"),
+        F.max("last").alias("last_received_ts"))
+    first, last = (F.regexp_extract("header", ANNOUNCED_SCANS, i).try_cast("bigint") for i in (1, 2))
+    short = (F.col("n_missing") > 0) | F.coalesce(F.col("n_scans") != F.col("expected_scans"), F.lit(False))
+    return casts.withColumn("expected_scans", last - first + 1).select(
+        *CAST_KEY, "n_received", "n_missing", "n_conflicts", "n_scans", "expected_scans",
+        F.when(short, False).when(F.col("expected_scans").isNotNull(), True).alias("complete"), "last_received_ts")
+
+
 def scan_lines(lines: DataFrame) -> DataFrame:
     """Scan lines of every cast with header fields and cast validity.
 

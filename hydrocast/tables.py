@@ -22,6 +22,8 @@ SCHEMAS = {
     "station_logs": "log_id BIGINT, cruise_id STRING, path STRING, csv STRING",
     # binned profiles, the stored fact table
     "profile_bins": PROFILE_COLUMNS,
+    # binned profiles of a newer build, not yet accepted
+    "profile_rebuilds": PROFILE_COLUMNS,
 }
 
 PROFILE_FIELDS = [c.strip().split(" ")[0] for c in PROFILE_COLUMNS.split(",")]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -74,3 +75,20 @@ def test_many_stations_per_cell_give_the_same_grid(spark):
     assert len(grid) == 30
     for r in grid:
         assert r.value == pytest.approx(plane(r.x, r.y), abs=1e-9)
+
+
+def test_grid_equals_interpolation_node_by_node(spark):
+    # ragged columns with values that are not linear, some ending right on a node
+    columns = {0.0: {0.0: 1.0, 4.0: 7.0, 10.0: 2.0}, 3.0: {1.0: 5.0, 1.5: 9.0, 1.7: 4.0, 5.0: 0.0}, 4.5: {2.5: 3.0}, 10.0: {0.0: 8.0, 7.5: 6.0}}
+    rows = [("c1", "theta", x, y, v) for x, col in columns.items() for y, v in col.items()]
+    df = spark.createDataFrame(rows, "cruise_id string, variable string, dist_km double, depth_m double, value double")
+    got = {(r.ix, r.iy): r.value for r in sections.section_grid(df, nx=21, ny=5).collect()}
+    want = {}
+    for iy in range(5):
+        y = iy * 2.5
+        level = {x: np.interp(y, list(col), list(col.values())) for x, col in columns.items() if min(col) <= y <= max(col)}
+        for ix in range(21):
+            x = ix * 0.5
+            if level and min(level) <= x <= max(level):
+                want[ix, iy] = np.interp(x, list(level), list(level.values()))
+    assert got == pytest.approx(want)
