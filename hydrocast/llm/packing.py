@@ -51,7 +51,7 @@ class WordEncoder:
     Words in use lately are kept as packed ids, at most twice ``limit`` of them.
     """
 
-    def __init__(self, path: str, limit: int = 500_000) -> None:
+    def __init__(self, path: str, limit: int = 100_000) -> None:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.model = self.tokenizer.model
@@ -86,18 +86,20 @@ class WordEncoder:
                 known[word] = array("I", code.ids).tobytes()
         return list(map(known.__getitem__, words))
 
-    def encode(self, texts: pa.Array) -> list[np.ndarray]:
-        """Ids of each text, with the closing id."""
+    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """Ids of each text, with the closing id, one text at a time to keep memory low."""
         words, codes, starts = split_words(texts, lower=True)
         ids = self.look_up(words.to_pylist())
         sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
         flat = np.frombuffer(b"".join(ids), np.uint32)
         first = np.cumsum(sizes) - sizes
-        taken = sizes[codes]
-        ends = np.concatenate([[0], np.cumsum(taken)])
-        # position of every id of every word in ``flat``
-        whole = flat[np.repeat(first[codes] - ends[:-1], taken) + np.arange(ends[-1])]
-        return [np.append(whole[a:b], np.uint32(CLOSING)) for a, b in zip(ends[starts[:-1]], ends[starts[1:]], strict=True)]
+        for a, b in zip(starts[:-1], starts[1:], strict=True):
+            used = codes[a:b]
+            taken = sizes[used]
+            ends = np.cumsum(taken)
+            total = int(ends[-1]) if b > a else 0
+            # position of every id of every word in ``flat``
+            yield np.append(flat[np.repeat(first[used] - ends + taken, taken) + np.arange(total)], np.uint32(CLOSING))
 
 
 _encoders: dict[str, WordEncoder] = {}
@@ -116,7 +118,7 @@ def tokenise(docs: DataFrame, tokenizer: str, capacity: int = 2048, with_ids: bo
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(tokenizer)
         for whole in batches:
-            for batch in text_slices(whole):
+            for batch in text_slices(whole, max_bytes=8_000_000):
                 rows = []
                 for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoder.encode(batch.column("text")), strict=True):
                     ids = ids.astype("<u4")
