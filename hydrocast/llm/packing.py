@@ -25,6 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -247,10 +248,14 @@ def pack(docs: DataFrame, tokenizer: str, capacity: int = 2048, with_ids: bool =
         groups = plans.column("groups")[0].as_py()
         slots = np.array([(n, at, start) for at, g in enumerate(groups) for n, start in zip(g, np.cumsum([0, *g[:-1]]).tolist(), strict=True)])
         slots = slots[np.argsort(slots[:, 0], kind="stable")]
-        rows = rows.sort_by([("length", "ascending"), ("doc_id", "ascending"), ("piece", "ascending")])
+        # the rows stay as they came, in batches: sorting them would copy all token ids at once
+        order = pc.sort_indices(rows.select(["length", "doc_id", "piece"]),
+                                sort_keys=[(c, "ascending") for c in ("length", "doc_id", "piece")]).to_numpy()
+        given = np.empty((len(order), 2), np.int64)
+        given[order] = slots[:, 1:]
         block = plans.column("block")[0].as_py()
-        return (rows.drop_columns(["block"]).append_column("sequence_id", pa.array((block << 32) + slots[:, 1], pa.int64()))
-                .append_column("offset", pa.array(slots[:, 2], pa.int64())))
+        return (rows.drop_columns(["block"]).append_column("sequence_id", pa.array((block << 32) + given[:, 0]))
+                .append_column("offset", pa.array(given[:, 1])))
 
     return (pieces.groupBy("block").cogroup(packed.groupBy("block"))
             .applyInArrow(place, PIECES + ", sequence_id long, offset long"))
