@@ -129,6 +129,7 @@ def tokenise(docs: DataFrame, tokenizer: str, capacity: int = 2048, with_ids: bo
                 kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int32()))
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)],
                                                  names=["doc_id", "piece", "start", "length", "ids_crc32", "ids"])
+        pa.default_memory_pool().release_unused()  # the worker process lives on beside later stages
 
     return docs.select("doc_id", "text").mapInArrow(run, PIECES)
 
