@@ -5,6 +5,10 @@ share of its characters inside links, to the elements that contain it.  The
 best container and those of its siblings that score well are the article;
 menus, forms, adverts, comments and the like never count.
 
+A class, an id or a form tag hides an element only beside the article: one
+that holds the page's article or most of its unlinked text is a frame around
+it, and the rule applies to what else stands inside.
+
 Null, empty or text-free pages give an empty string.  Unclosed and truncated
 markup is read as far as it goes.
 """
@@ -32,18 +36,21 @@ _PROSE = frozenset("p h1 h2 h3 h4 h5 h6 li dd dt blockquote pre td th figcaption
 # an opening tag on the left ends an open element on the right
 _CLOSES = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
            "th": {"td", "th"}, "option": {"option"}}
-_NEVER = frozenset("aside button dialog fieldset footer form head label menu nav option select".split())
+_NEVER = frozenset("aside button dialog footer head label menu nav option select".split())
+_FORMS = frozenset(("fieldset", "form"))
 _CHROME = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|menu|modal|nav\w*|newsletter|"
     r"notice|popup|promo\w*|related|replies|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
+# text that can outweigh the article it stands beside
+_REMARKS = re.compile(r"(?:^|[\s_-])(?:comments?|consent|cookies?|disqus|related|replies)(?:$|[\s_-])", re.I)
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 
 def main_text(page: str | None) -> str:
     """Text blocks of the article, in page order, parted by an empty line."""
     page = page or ""
-    parent, tags, hidden, points = [-1], [""], [False], [0.0]
-    blocks: list[tuple[int, str]] = []  # (element, text)
+    parent, tags, names, hidden, doubtful = [-1], [""], [""], [False], [False]
+    blocks: list[tuple[int, str, float]] = []  # (element, text, share of it inside links)
     buffer: list[str] = []
     here, at, linked, in_link = 0, 0, 0, False
 
@@ -52,13 +59,7 @@ def main_text(page: str | None) -> str:
         text = " ".join("".join(buffer).split())
         buffer.clear()
         if text and not hidden[here]:
-            blocks.append((here, text))
-            density = min(1.0, linked / len(text))
-            score = (1 + text.count(",") + min(len(text) / 100, 3)) * (1 - density)
-            node, level = (parent[here] if tags[here] in _PROSE else here), 1
-            while node > 0:
-                points[node] += score / level
-                node, level = parent[node], 2 * level
+            blocks.append((here, text, min(1.0, linked / len(text))))
         linked = 0
 
     def take(text: str) -> None:
@@ -93,18 +94,27 @@ def main_text(page: str | None) -> str:
                 continue
             name = " ".join(a or b or c for a, b, c in _NAMED.findall(token["attrs"] or ""))
             inside_article = _inside(here, parent, tags)
-            drop = (hidden[here] or tag in _NEVER or tag == "header" and not inside_article
-                    or tag not in ("html", "body", "article", "main") and bool(_CHROME.search(name)))
             parent.append(here)
             tags.append(tag)
-            hidden.append(drop)
-            points.append(0.0)
+            names.append(name)
+            hidden.append(hidden[here] or tag in _NEVER or tag == "header" and not inside_article)
+            doubtful.append(tag in _FORMS or tag not in ("html", "body", "article", "main") and bool(_CHROME.search(name)))
             here = len(tags) - 1
     take(page[at:])
     flush()
 
+    if any(doubtful):
+        hidden = _beside_article(parent, tags, names, hidden, doubtful, blocks)
+        blocks = [b for b in blocks if not hidden[b[0]]]
     if not blocks:
         return ""
+    points = [0.0] * len(tags)
+    for element, text, density in blocks:
+        score = (1 + text.count(",") + min(len(text) / 100, 3)) * (1 - density)
+        node, level = (parent[element] if tags[element] in _PROSE else element), 1
+        while node > 0:
+            points[node] += score / level
+            node, level = parent[node], 2 * level
     weight = [p * (3 if t in ("article", "main") else 1) for p, t in zip(points, tags, strict=True)]
     best = max(range(len(weight)), key=lambda i: (weight[i], -i))
     if not weight[best]:
@@ -114,7 +124,46 @@ def main_text(page: str | None) -> str:
     keep = [False] * len(tags)
     for i in range(len(tags)):  # parents come before their children
         keep[i] = i in kept or (i > 0 and keep[parent[i]])
-    return "\n\n".join(text for node, text in blocks if keep[node])
+    return "\n\n".join(text for node, text, _ in blocks if keep[node])
+
+
+def _unlinked(parent: list[int], blocks: list[tuple[int, str, float]], skip: list[bool]) -> list[float]:
+    """Characters outside links in every element, without the skipped ones."""
+    chars = [0.0] * len(parent)
+    for element, text, density in blocks:
+        if not skip[element]:
+            chars[element] += len(text) * (1 - density)
+    for i in range(len(parent) - 1, 0, -1):  # children come after their parents
+        chars[parent[i]] += chars[i]
+    return chars
+
+
+def _beside_article(parent: list[int], tags: list[str], names: list[str], hidden: list[bool], doubtful: list[bool],
+                    blocks: list[tuple[int, str, float]]) -> list[bool]:
+    """Hidden elements, with those doubtful ones that are no frame around the article."""
+    size = len(parent)
+    chars = _unlinked(parent, blocks, hidden)
+    frames = [False] * size  # holds a main element
+    for i in range(size - 1, 0, -1):
+        frames[parent[i]] |= frames[i] or tags[i] == "main" and not hidden[i]
+    remarks = [False] * size
+    for i in range(1, size):
+        remarks[i] = remarks[parent[i]] or (doubtful[i] and not frames[i] and chars[i] < 0.9 * chars[0]
+                                            and bool(_REMARKS.search(names[i])))
+    chars = _unlinked(parent, blocks, [h or r for h, r in zip(hidden, remarks, strict=True)])
+    articles = [i for i in range(1, size) if tags[i] in ("article", "main") and chars[i]]
+    least = min(chars[0] / 3, max((chars[i] for i in articles), default=0))
+    around = {0}
+    for i in articles:
+        node = parent[i] if chars[i] >= least else 0
+        while node not in around:
+            around.add(node)
+            node = parent[node]
+    gone = list(hidden)
+    for i in range(1, size):
+        gone[i] = (hidden[i] or gone[parent[i]] or remarks[i]
+                   or doubtful[i] and i not in around and 2 * chars[i] <= chars[0])
+    return gone
 
 
 def _inside(node: int, parent: list[int], tags: list[str]) -> bool:

@@ -164,3 +164,15 @@ def test_page_text():
     <aside>More</aside><footer>&copy; x</footer>"""
     assert page_text.main_text(page) == "A & B\n\nFirst, with bold words\n\nSecond é."
     assert [page_text.main_text(x) for x in (None, "", "<p", "<script>x</script>")] == [""] * 4
+
+
+def test_page_text_inside_named_frames_and_forms():
+    story = "<p>A long story, told well, with words enough.</p>" * 3
+    told = "\n\n".join(["A long story, told well, with words enough."] * 3)
+    side = '<div class="sidebar"><p>Aside, we sell things.</p></div>'
+    thread = '<div id="comments">' + '<article class="comment-body"><p>Nice, really nice, thank you all!</p></article>' * 9 + "</div>"
+    for page in (f'<div class="content with-sidebar"><article>{story}</article>{side}</div>{thread}',
+                 f'<form action="/"><div>{story}</div>{side}<select><option>One</select></form>',
+                 f'<main><form><fieldset>{story}</fieldset></form>{thread}</main>',
+                 f'<article>{story}</article><form><p>Your name, please</p></form>{thread}'):
+        assert page_text.main_text(f"<html><body>{page}</body></html>") == told
