@@ -2,8 +2,10 @@
 
 Every text block gives points for its length and commas, discounted by the
 share of its characters inside links, to the elements that contain it.  The
-best container and those of its siblings that score well are the article;
-menus, forms, adverts, comments and the like never count.
+best container, or the article or main element around it, is the article.
+Siblings that score well belong to it too, and so do headings and paragraphs
+beside it that are hardly linked; without an article element, also sections of
+such paragraphs.  Menus, forms, adverts, comments and the like never count.
 
 A class, an id or a form tag hides an element only beside the article: one
 that holds the page's article or most of its unlinked text is a frame around
@@ -119,14 +121,41 @@ def main_text(page: str | None) -> str:
     best = max(range(len(weight)), key=lambda i: (weight[i], -i))
     if not weight[best]:
         best = 0
-    kept = {best} | {i for i in range(1, len(tags)) if best and parent[i] == parent[best] and not hidden[i]
-                     and tags[i] != "body" and points[i] >= max(10, 0.2 * points[best])}
+    kept = {best} if not best else _with_siblings(best, parent, tags, points, blocks)
     keep = [False] * len(tags)
     for i in range(len(tags)):  # parents come before their children
         keep[i] = i in kept or (i > 0 and keep[parent[i]])
     return "\n\n".join(text for node, text, _ in blocks if keep[node])
 
 
+def _with_siblings(best: int, parent: list[int], tags: list[str], points: list[float],
+                   blocks: list[tuple[int, str, float]]) -> set[int]:
+    """The article around the best container and the siblings that belong to it."""
+    chars, prose = [0] * len(tags), [False] * len(tags)
+    for element, text, _ in blocks:
+        chars[element] += len(text)
+        prose[element] |= tags[element] in _PROSE
+    for i in range(len(tags) - 1, 0, -1):
+        chars[parent[i]] += chars[i]
+        prose[parent[i]] |= prose[i]
+    marked = best
+    while marked > 0 and tags[marked] not in ("article", "main"):
+        marked = parent[marked]
+    if marked > 0:
+        best = marked
+    else:  # frames that hold nothing else
+        while parent[best] > 0 and tags[parent[best]] not in ("body", "html") and chars[parent[best]] == chars[best]:
+            best = parent[best]
+    free = _unlinked(parent, blocks, [False] * len(tags))
+    kept = {best}
+    for i in range(1, len(tags)):
+        if parent[i] == parent[best] and chars[i] and tags[i] != "body":
+            judged = tags[i] in _PROSE or marked <= 0 and prose[i]
+            if points[i] >= 0.2 * points[best] or judged and free[i] > 0.75 * chars[i]:
+                kept.add(i)
+    return kept
+
+
 def _unlinked(parent: list[int], blocks: list[tuple[int, str, float]], skip: list[bool]) -> list[float]:
     """Characters outside links in every element, without the skipped ones."""
     chars = [0.0] * len(parent)

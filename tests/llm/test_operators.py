@@ -176,3 +176,14 @@ def test_page_text_inside_named_frames_and_forms():
                  f'<main><form><fieldset>{story}</fieldset></form>{thread}</main>',
                  f'<article>{story}</article><form><p>Your name, please</p></form>{thread}'):
         assert page_text.main_text(f"<html><body>{page}</body></html>") == told
+
+
+def test_page_text_keeps_title_lead_and_close():
+    body = "<p>A long story, told well, with words, commas, and more words than the rest.</p>" * 6
+    start, close = "<h1>Title</h1><p>The lead.</p>", "<section><p>The end.</p></section>"
+    links = '<p><a href="/a">Next story</a></p>'
+    for page in (f"<article>{start}<div><div>{body}</div></div>{close}</article>{links}",
+                 f"<main>{start}<article>{body}{close}</article>{links}</main>",
+                 f"<div>{start}<div><div>{body}</div></div>{close}{links}</div>"):
+        found = page_text.main_text(f"<html><body>{page}</body></html>").split("\n\n")
+        assert (found[:2], len(found), found[-1]) == (["Title", "The lead."], 9, "The end.")
