@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from hydrocast.llm.words import split_words, text_slices
+from hydrocast.llm.words import GAP, split_words, text_slices
 from hydrocast.session import materialize
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -42,6 +42,9 @@ Packing = list[list[int]]
 
 # lower-case letters, then punctuation other than an apostrophe: two pieces to the tokenizer
 _PLAIN = re.compile(r"([a-z]+)([!-&(-/:-@\[-`{-~]*)")
+# case matters to the tokenizer: its markers are one id only in small letters, and a capital may not join a mark that
+# its small letter joins
+_CASED = r"(?i:<\|(?:start|end)oftext\|>)|[A-Z]\p{M}"
 
 
 class WordEncoder:
@@ -49,12 +52,12 @@ class WordEncoder:
 
     The tokenizer lower-cases texts and never joins characters across white
     space, so the ids of a text are those of its lower-cased words in a row.
+    Texts where lower-casing first would change ids are encoded as they stand.
     Words in use lately are kept as packed ids, at most twice ``limit`` of them.
     """
 
     def __init__(self, path: str, limit: int = 100_000) -> None:
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         self.model = self.tokenizer.model
         self.known: dict[str, bytes] = {}
         self.earlier: dict[str, bytes] = {}
@@ -81,20 +84,31 @@ class WordEncoder:
                     known[word] = self.piece(stem) + self.piece(tail) if tail else self.piece(stem)
                 else:
                     other.append(word)
-        for at in range(0, len(other), 20_000):
-            part = other[at:at + 20_000]
-            for word, code in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False), strict=True):
-                known[word] = array("I", code.ids).tobytes()
+        for word, code in zip(other, self.fresh(other), strict=True):
+            known[word] = code
         return list(map(known.__getitem__, words))
 
+    def fresh(self, words: list[str]) -> Iterator[bytes]:
+        """Ids of each word straight from the tokenizer."""
+        for at in range(0, len(words), 20_000):
+            for code in self.tokenizer.encode_batch_fast(words[at:at + 20_000], add_special_tokens=False):
+                yield array("I", code.ids).tobytes()
+
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """Ids of each text, with the closing id, one text at a time to keep memory low."""
-        words, codes, starts = split_words(texts, lower=True)
+        cased = pc.fill_null(pc.match_substring_regex(texts, _CASED), False)
+        whole = dict.fromkeys(pc.indices_nonzero(cased).to_pylist())
+        for i in whole:
+            whole[i] = texts[i].as_py()
+        words, codes, starts = split_words(pc.if_else(cased, "", texts) if whole else texts, lower=True)
         ids = self.look_up(words.to_pylist())
         sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
         flat = np.frombuffer(b"".join(ids), np.uint32)
         first = np.cumsum(sizes) - sizes
-        for a, b in zip(starts[:-1], starts[1:], strict=True):
+        for i, (a, b) in enumerate(zip(starts[:-1], starts[1:], strict=True)):
+            if i in whole:
+                yield np.append(np.frombuffer(b"".join(self.fresh(re.split(GAP, whole.pop(i)))), np.uint32), np.uint32(CLOSING))
+                continue
             used = codes[a:b]
             taken = sizes[used]
             ends = np.cumsum(taken)

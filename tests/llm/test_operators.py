@@ -95,6 +95,15 @@ def test_packing_keeps_every_token(spark, odd):
     assert packing.pack(odd.limit(0), path).count() == 0
 
 
+def test_token_ids_are_those_of_the_tokenizer():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE)
+    plain = packing.Tokenizer.from_file(path)
+    # made up for this test: markers inside texts, and capitals before combining marks
+    texts = ["One<|endoftext|>Two <|startoftext|>\n\x1c three ", "not a marker: <|EndOfText|>", "H\u0331a J\u030c, T\u0308 E\u0301", "Plain it's", None, ""]
+    found = [ids.tolist() for ids in packing.WordEncoder(path).encode(packing.pa.array(texts))]
+    assert found == [[*plain.encode(t or "", add_special_tokens=False).ids, packing.CLOSING] for t in texts]
+
+
 def test_crossover_keeps_the_pieces():
     draw = random.Random(3)
     lengths = [draw.randrange(1, 90) for _ in range(300)]
