@@ -1,16 +1,24 @@
-"""Find licence notices in documents.
+"""Find licence notices and full licence texts in documents.
 
-Each line of a text, and the text as a whole, is normalised to lower-case
-words and compared with licence notices by the Dice coefficient of their sets
-of word pairs.  A line whose number of pairs cannot reach the threshold with a
-notice is never compared with it.
+A text is normalised to lower-case words, across line ends.  Runs of
+neighbouring words are compared with each notice and licence text by the Dice
+coefficient of their sets of word pairs.  The run compared is the one where
+shared pairs most outweigh others: with a gain of 2 - d for a shared pair and
+a loss of d for another one, only a run that gains d for each pair of the
+notice can reach a coefficient of d.  Of runs that overlap, the best stays.
 
-Null and empty texts have no notices.  Ties go to the notice named first in
-the alphabet.
+Texts without any of the words or pairs that such a run must have are not
+compared.  Null and empty texts have no notices.  Ties go to the notice named
+first in the alphabet.
 """
 
 from __future__ import annotations
 
+import math
+import re
+from collections import Counter
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,57 +41,106 @@ NOTICES = {
 }
 
 
-def word_pairs(text: Column) -> Column:
-    """Distinct pairs of neighbouring words of the normalised text."""
-    words = F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
-    return bind(words, lambda w: F.array_distinct(F.transform(
-        F.slice(w, 1, F.greatest(F.size(w) - 1, F.lit(0))), lambda a, i: F.concat_ws(" ", a, F.get(w, i + 1)))))
+TEXTS = Path(__file__).with_name("license_texts")
+_GAP = r"[^\p{L}\p{N}]+"
+_LONG = 40  # pairs from which single words, not pairs, tell whether a text is worth comparing
 
 
-def license_matches(docs: DataFrame, notices: dict[str, str] | None = None, min_dice: float = 0.8) -> DataFrame:
-    """(doc_id, matches) for every document; a match is (license, dice, line),
-    line 0 standing for the whole text and n for its n-th line."""
-    notices = NOTICES if notices is None else notices
-    spark = docs.sparkSession
-    named = spark.createDataFrame(sorted(notices.items()), "license string, notice string")
-    templates = [(r["license"], r["pairs"]) for r in named.select("license", word_pairs(F.col("notice")).alias("pairs")).collect()
-                 if r["pairs"]]
-    if not templates:
-        return docs.select("doc_id", F.lit(None).cast("array<struct<license:string,dice:double,line:int>>").alias("matches"))
-    # 2|A∩B| / (|A|+|B|) >= d bounds |A| from both sides for a given |B|
-    low = min(min_dice * len(p) / (2 - min_dice) for _, p in templates)
-    high = max((2 - min_dice) * len(p) / min_dice for _, p in templates)
-
-    def best(pairs: Column) -> Column:
-        """Best notice for one set of pairs, null below the threshold."""
-        size = F.size(pairs)
-        scored = [F.when(size.between(min_dice * len(p) / (2 - min_dice), (2 - min_dice) * len(p) / min_dice),
-                         F.struct((2.0 * F.size(F.array_intersect(pairs, F.lit(p))) / (size + len(p))).alias("dice"),
-                                  F.lit(-i).alias("place"), F.lit(name).alias("license")))
-                  for i, (name, p) in enumerate(templates)]
-        top = F.greatest(*scored) if len(scored) > 1 else scored[0]
-        return bind(top, lambda s: F.when(s["dice"] >= min_dice, s))
+def templates() -> list[tuple[str, str]]:
+    """(licence, text) of all notices and full licence texts."""
+    return sorted([*NOTICES.items(), *((p.stem, p.read_text("utf-8")) for p in TEXTS.glob("*.txt"))])
+
+
+def _placed_words(text: Column) -> Column:
+    """Words of the normalised text with the number of their line."""
+    return F.flatten(F.transform(F.split(text, "\n"), lambda t, i: F.transform(
+        F.filter(F.split(F.lower(t), _GAP), lambda w: w != ""), lambda w: F.struct(w.alias("w"), (i + 1).alias("line")))))
+
+
+def _pairs(words: Column) -> Column:
+    """Hashes of neighbouring words."""
+    return F.transform(F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0))),
+                       lambda a, i: F.xxhash64(a["w"], F.get(words, i + 1)["w"]))
+
 
+def _needed(words: list[str], min_dice: float) -> set[str]:
+    """Patterns of which every run that is near enough to the words has one."""
+    pairs = set(zip(words, words[1:], strict=False))
+    spare = len(pairs) - math.ceil(min_dice * len(pairs) / (2 - min_dice) - 1e-9)  # pairs that the run can lack
+    if len(pairs) < _LONG:
+        longest = sorted(pairs, key=lambda p: (-len(p[0]) - len(p[1]), p))
+        return {re.escape(a) + _GAP + re.escape(b) for a, b in longest[:spare + 1]}
+    chosen: set[str] = set()
+    left = set(pairs)
+    while len(pairs) - len(left) <= spare:
+        uses = Counter(w for p in left for w in set(p))
+        word = max(uses, key=lambda w: (min(len(w), 7), uses[w], w))
+        chosen.add(word)
+        left = {p for p in left if word not in p}
+    return {re.escape(w) for w in chosen}
+
+
+def _runs(pairs: list[int], min_dice: float) -> str:
+    """SQL for the runs (a, b) of column ``pairs`` that can be near enough."""
+    d, need = f"{min_dice}D", f"{min_dice * len(set(pairs)) - 1e-6}D"
+    known = ",".join(f"{p}L" for p in sorted(set(pairs)))
+    hits = f"filter(transform(pairs, (p, i) -> if(p in ({known}), i, -1)), i -> i >= 0)"
+    closed = f"if(s.best >= {need}, concat(s.runs, array(named_struct('a', s.a, 'b', s.b))), s.runs)"
+    carried = f"(s.total - {d} * (h - s.last - 1))"
+    # a run that is good enough ends where the notice begins anew or little more of it follows
+    anew = f"({carried} <= 0 or s.best >= {need} and (get(pairs, h) = {pairs[0]}L or {carried} < s.best - {need} / 2))"
+    gain = f"(2 - {d})"
+    return f"""aggregate({hits},
+        named_struct('a', 0, 'b', 0, 'last', -1, 'total', 0D, 'best', 0D, 'runs', cast(array() as array<struct<a:int,b:int>>)),
+        (s, h) -> if({anew},
+            named_struct('a', h, 'b', h, 'last', h, 'total', {gain}, 'best', {gain}, 'runs', {closed}),
+            named_struct('a', s.a, 'b', if({carried} + {gain} > s.best, h, s.b), 'last', h, 'total', {carried} + {gain},
+                         'best', greatest(s.best, {carried} + {gain}), 'runs', s.runs)),
+        s -> {closed})"""
+
+
+def license_matches(docs: DataFrame, notices: dict[str, str] | None = None, min_dice: float = 0.8) -> DataFrame:
+    """(doc_id, matches) for every document; a match is (license, dice, line)
+    with the line it starts on, and once more with line 0 if it is the whole text."""
+    named = docs.sparkSession.createDataFrame(templates() if notices is None else sorted(notices.items()), "license string, notice string")
+    known = [(r["license"], [w["w"] for w in r["words"]], r["pairs"]) for r in named.select("license", _placed_words(F.col("notice")).alias("words"))
+             .select("license", "words", _pairs(F.col("words")).alias("pairs")).collect() if r["pairs"]]
+    kind = "array<struct<license:string,dice:double,line:int>>"
+    if not known:
+        return docs.select("doc_id", F.lit(None).cast(kind).alias("matches"))
+    needed = "|".join(sorted(set().union(*(_needed(words, min_dice) for _, words, _ in known))))
     text = F.coalesce(F.col("text"), F.lit(""))
-    # a unit with n pairs has at least n + 1 words, so at least 2n + 1 characters, and n spaces bound it from above
-    lines = F.transform(F.split(text, "\n"), lambda t, i: F.struct((i + 1).alias("line"), t.alias("t")))
-    units = F.concat(F.array(F.struct(F.lit(0).alias("line"), text.alias("t"))), lines)
-    gaps = lambda t: F.size(F.split(t, r"[^\p{L}\p{N}]+"))
-    short = F.filter(units, lambda u: (F.length(u["t"]) > 2 * low) & gaps(u["t"]).between(low, 100 * high))
-    found = F.transform(short, lambda u: bind(word_pairs(u["t"]), lambda p: F.struct(
-        F.when(F.size(p).between(low, high), best(p)).alias("s"), u["line"].alias("line"))))
-    matches = F.transform(F.filter(found, lambda m: m["s"].isNotNull()), lambda m: F.struct(
-        m["s"]["license"].alias("license"), m["s"]["dice"].alias("dice"), m["line"].alias("line")))
-    return docs.select("doc_id", matches.alias("matches"))
+    worth = F.lower(text).rlike(rf"(?:^|[^\p{{L}}\p{{N}}])(?:{needed})(?:$|[^\p{{L}}\p{{N}}])")
+    words = docs.select("doc_id", F.when(worth, text).alias("text")).select(
+        "doc_id", _placed_words(F.coalesce("text", F.lit(""))).alias("words"))
+    paired = words.select("doc_id", "words", _pairs(F.col("words")).alias("pairs"))
+
+    def scored(name: str, pairs: list[int]) -> Column:
+        own = F.split(F.lit(" ".join(map(str, sorted(set(pairs))))), " ").cast("array<bigint>")
+        return F.transform(F.expr(_runs(pairs, min_dice)), lambda r: bind(
+            F.array_distinct(F.slice(F.col("pairs"), r["a"] + 1, r["b"] - r["a"] + 1)), lambda p: F.struct(
+                F.lit(name).alias("license"), (2.0 * F.size(F.array_intersect(p, own)) / (F.size(p) + len(set(pairs)))).alias("dice"),
+                r["a"].alias("a"), r["b"].alias("b"))))
+
+    found = paired.select("doc_id", "words", F.when(F.size("pairs") > 0, F.filter(
+        F.concat(*(scored(name, pairs) for name, _, pairs in known)), lambda m: m["dice"] >= min_dice)).alias("found"))
+    better = lambda o, m: (o["dice"] > m["dice"]) | (o["dice"] == m["dice"]) & (
+        (o["license"] < m["license"]) | (o["license"] == m["license"]) & (o["a"] < m["a"]))
+    best = F.filter("found", lambda m: ~F.exists("found", lambda o: (o["a"] <= m["b"]) & (m["a"] <= o["b"]) & better(o, m)))
+    at = lambda m, line: F.struct(m["license"].alias("license"), m["dice"].alias("dice"), line.cast("int").alias("line"))
+    matches = bind(best, lambda b: F.concat(
+        F.transform(F.filter(b, lambda m: (m["a"] == 0) & (m["b"] == F.size("words") - 2)), lambda m: at(m, F.lit(0))),
+        F.transform(b, lambda m: at(m, F.get("words", m["a"])["line"]))))
+    return found.select("doc_id", F.coalesce(matches, F.array().cast(kind)).alias("matches"))
 
 
 def license_summary(docs: DataFrame, **options: object) -> DataFrame:
     """Per document: its best notice (null if none), that score, the line it
-    stands on, and the number of lines with any notice."""
+    starts on, and the number of lines on which any notice starts."""
     top = lambda m: F.array_sort(m, lambda a, b: F.when(a["dice"] > b["dice"], -1).when(a["dice"] < b["dice"], 1)
                                  .when(a["license"] < b["license"], -1).when(a["license"] > b["license"], 1)
                                  .otherwise(a["line"] - b["line"]))
     best = F.get(top(F.col("matches")), F.lit(0))
     return license_matches(docs, **options).select(
-        "doc_id", F.coalesce(F.size(F.filter("matches", lambda m: m["line"] > 0)), F.lit(0)).cast("long").alias("n_notices"),
+        "doc_id", F.coalesce(F.size(F.array_distinct(F.filter(F.transform("matches", lambda m: m["line"]), lambda n: n > 0))), F.lit(0)).cast("long").alias("n_notices"),
         best["license"].alias("license"), best["dice"].alias("dice"), best["line"].alias("line"))

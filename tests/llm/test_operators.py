@@ -167,6 +167,16 @@ def test_license_notices(spark, odd):
     assert licenses.license_summary(odd).where("license is not null").count() == 0
 
 
+def test_license_notices_inside_lines_and_full_texts(spark):
+    full = {name: text for name, text in licenses.templates() if len(text) > 500}
+    rows = [(1, "This project is released under the MIT License."), (2, "Own words.\nLicensed under the Apache License,\nVersion 2.0. More words"),
+            (3, "Released under the MIT License.\n" * 3), (4, "A license to say more about software and its use.")]
+    rows += [(10 + i, f"Copyright someone\n\n{text}\nand more words") for i, text in enumerate(full.values())]
+    found = {r.doc_id: (r.license, r.line, r.n_notices) for r in licenses.license_summary(documents(spark, rows)).collect()}
+    assert found == {1: ("MIT", 1, 1), 2: ("Apache-2.0", 2, 1), 3: ("MIT", 1, 3), 4: (None, None, 0)} | {
+        10 + i: (name, 3, 1) for i, name in enumerate(full)}
+
+
 def test_page_text():
     page = """<html><head><title>T</title></head><body><nav><a href=/>Home</a></nav><div class="cookie-notice">We use</div>
     <article><h1>A &amp; B</h1><p>First, with <b>bold<br>words<p>Second &eacute;.</article><div id="comments"><p>Nice, really!</p></div>
