@@ -316,11 +316,11 @@ def linked(docs: DataFrame, width: int, percent: int, region_sets: int = 3000) -
     sketches = materialize(sketch(docs, width, percent / 100))
     near = components(shared_keys(sketches, percent / 100)).withColumnsRenamed({"node": "spot", "root": "cluster"})
     members = (sketches.where("node is not null").join(near, "spot").groupBy("cluster", "node")
-               .agg(F.min("doc_id").alias("doc_id")))
+               .agg(F.min("doc").alias("doc")))
     members = materialize(members)
     sizes = members.groupBy("cluster").agg(F.count("*").alias("n")).where("n > 1")
     wanted = members.join(sizes, "cluster")
-    texts = docs.select("doc_id", "text").join(wanted, "doc_id").select("cluster", "node", "text", "n")
+    texts = docs.select(_identity().alias("doc"), "text").join(wanted, "doc").select("cluster", "node", "text", "n")
     large = sizes.where(F.col("n") > region_sets)
     if large.isEmpty():
         edges = link_regions(texts.withColumn("region", F.col("cluster")), width, percent)

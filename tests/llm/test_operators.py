@@ -59,6 +59,13 @@ def test_one_document_of_each_group_stays(odd):
     assert Counter(r.doc_id for r in kept.collect()) == Counter([1, 2, 3, None, 4, 6])
 
 
+def test_near_copies_without_an_id_are_linked(spark):
+    text = " ".join(prose(4, 200))
+    docs = documents(spark, [(None, text), (None, text + " end"), (7, "start " + text), (8, " ".join(prose(5, 200)))])
+    assert {r.doc_id: r.component for r in near_duplicates.groups(docs).collect()} == {None: 7, 7: 7, 8: 8}
+    assert Counter(r.doc_id for r in near_duplicates.one_of_each(docs).collect()) == Counter([None, 8])
+
+
 def test_later_copies_of_long_passages_go(spark, odd):
     passage = "\n".join(" ".join(prose(s, 20)) for s in range(3))
     own = lambda s: " ".join(prose(s + 50, 30))
