@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import os
+from hashlib import sha256
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hydrocast.llm import contamination, language, licenses, near_duplicates, packing, page_text, quality_model, quality_rules, repeated_lines, sequence_model
+from hydrocast.llm import (centroids, contamination, importance, language, licenses, near_duplicates, packing, page_text,
+                           quality_model, quality_rules, repeated_lines, sequence_model, vector_search)
+from hydrocast.llm.vectors import whole_vectors
 from hydrocast.llm.words import fold
 
 
@@ -83,3 +86,27 @@ def distinct_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Text of every document without passages that an earlier one has."""
     cut = repeated_lines.without_later_copies(table(spark, folder, "documents"))
     return cut.select(F.col("row.doc_id").alias("doc_id"), F.col("removed").alias("n_removed_lines"), "text")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five vectors most similar to every fiftieth vector."""
+    vectors = whole_vectors(table(spark, folder, "embeddings"), 256)
+    return vector_search.top_k(vectors, vectors.where(F.col("vec_id") % 50 == 0), 5)
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's cluster with the spread of the cluster and of all."""
+    vectors = whole_vectors(table(spark, folder, "embeddings").where(F.size("embedding") == 64), 64)
+    members, final = centroids.cluster(vectors, k=16, rounds=3)
+    hashes = spark.createDataFrame([(i, sha256(",".join(map(str, c)).encode()).hexdigest()) for i, c in enumerate(final.tolist())],
+                                   "cluster int, centroid_sha256 string")
+    spread = members.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    spread = spread.join(hashes, "cluster").withColumn("inertia", F.sum("cluster_inertia").over(Window.partitionBy()))
+    return members.join(F.broadcast(spread), "cluster").select(  # one row per centroid
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def target_like_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """Weight of every document by likeness to the benchmark, and the tenth drawn."""
+    drawn = importance.resample(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
