@@ -88,8 +88,16 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     Both tables hold ``vec_id`` and ``x``, an array of whole numbers (see
     ``vectors.whole_vectors``); components missing at the end count as 0.  A
     query never finds vectors of its own id.  Other rows that repeat a vec_id
-    each take a place, and so do repeated queries' results."""
+    each take a place.  Of queries that share an id, the one with the smallest
+    ``x`` is asked.
+
+    Equal rows are counted before they are dealt out to shards, and ``k`` of
+    them are enough for any result, so a row repeated very often can't fill a
+    shard."""
     spark = vectors.sparkSession
+    queries = queries.groupBy("vec_id").agg(F.min("x").alias("x"))
+    copies = vectors.groupBy("vec_id", "x").agg(F.least(F.count(F.lit(1)), F.lit(k)).alias("copies"))
+    vectors = copies.select("vec_id", "x", F.explode(F.sequence(F.lit(1), "copies"))).drop("col")
     n_vectors, n_queries = vectors.count(), queries.count()
     shards = max(1, -(-n_vectors // BLOCK_ROWS), min(spark.sparkContext.defaultParallelism, n_vectors // 1024))
     blocks = max(1, -(-n_queries // BLOCK_ROWS))

@@ -60,7 +60,7 @@ def test_search_skips_segments_only_on_proof():
 def test_search_of_few_or_no_vectors(spark):
     few = whole_vectors(embeddings(spark, [(0, [1.0, 0.5]), (1, [1.0]), (1, [1.0])]), 2)
     found = vector_search.top_k(few, few, 5).orderBy("query_id", "rank").collect()
-    assert [(r.query_id, r["rank"], r.vec_id, r.score) for r in found][:2] == [(0, 1, 1, 4), (0, 2, 1, 4)]
+    assert [(r.query_id, r["rank"], r.vec_id, r.score) for r in found] == [(0, 1, 1, 4), (0, 2, 1, 4), (1, 1, 0, 4)]
     assert vector_search.top_k(few.limit(0), few, 5).count() == vector_search.top_k(few, few.limit(0), 5).count() == 0
 
 
