@@ -9,7 +9,10 @@ such paragraphs.  Menus, forms, adverts, comments and the like never count.
 
 A class, an id or a form tag hides an element only beside the article: one
 that holds the page's article or most of its unlinked text is a frame around
-it, and the rule applies to what else stands inside.
+it, and the rule applies to what else stands inside.  Elements that their own
+markup hides from readers are treated alike.
+
+Elements may nest to any depth.
 
 Null, empty or text-free pages give an empty string.  Unclosed and truncated
 markup is read as far as it goes.
@@ -41,17 +44,19 @@ _CLOSES = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "tr": {"tr", "t
 _NEVER = frozenset("aside button dialog footer head label menu nav option select".split())
 _FORMS = frozenset(("fieldset", "form"))
 _CHROME = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|menu|modal|nav\w*|newsletter|"
+    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comment(?!a)\w*|\w*comments|consent|cookies?|disqus|footer|menu|modal|nav\w*|newsletter|"
     r"notice|popup|promo\w*|related|replies|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
 # text that can outweigh the article it stands beside
-_REMARKS = re.compile(r"(?:^|[\s_-])(?:comments?|consent|cookies?|disqus|related|replies)(?:$|[\s_-])", re.I)
+_REMARKS = re.compile(r"(?:^|[\s_-])(?:comment(?!a)\w*|\w*comments|consent|cookies?|disqus|related|replies)(?:$|[\s_-])", re.I)
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+_UNSEEN = re.compile(r"""\bstyle\s*=\s*("[^"]*|'[^']*|[^\s"'>]*)\bdisplay\s*:\s*none|^(?:[^"']|"[^"]*"|'[^']*')*?\shidden(?![\w-])""", re.I)
+FAINT = 1e-9  # points that no longer tell containers apart
 
 
 def main_text(page: str | None) -> str:
     """Text blocks of the article, in page order, parted by an empty line."""
     page = page or ""
-    parent, tags, names, hidden, doubtful = [-1], [""], [""], [False], [False]
+    parent, tags, names, hidden, doubtful, in_article = [-1], [""], [""], [False], [False], [False]
     blocks: list[tuple[int, str, float]] = []  # (element, text, share of it inside links)
     buffer: list[str] = []
     here, at, linked, in_link = 0, 0, 0, False
@@ -95,12 +100,12 @@ def main_text(page: str | None) -> str:
             if tag == "hr":
                 continue
             name = " ".join(a or b or c for a, b, c in _NAMED.findall(token["attrs"] or ""))
-            inside_article = _inside(here, parent, tags)
             parent.append(here)
             tags.append(tag)
             names.append(name)
-            hidden.append(hidden[here] or tag in _NEVER or tag == "header" and not inside_article)
-            doubtful.append(tag in _FORMS or tag not in ("html", "body", "article", "main") and bool(_CHROME.search(name)))
+            hidden.append(hidden[here] or tag in _NEVER or tag == "header" and not in_article[here])
+            in_article.append(in_article[here] or tag in ("article", "main"))
+            doubtful.append(tag in _FORMS or bool(_UNSEEN.search(token["attrs"] or "")) or tag not in ("html", "body", "article", "main") and bool(_CHROME.search(name)))
             here = len(tags) - 1
     take(page[at:])
     flush()
@@ -113,10 +118,10 @@ def main_text(page: str | None) -> str:
     points = [0.0] * len(tags)
     for element, text, density in blocks:
         score = (1 + text.count(",") + min(len(text) / 100, 3)) * (1 - density)
-        node, level = (parent[element] if tags[element] in _PROSE else element), 1
-        while node > 0:
-            points[node] += score / level
-            node, level = parent[node], 2 * level
+        node = parent[element] if tags[element] in _PROSE else element
+        while node > 0 and score > FAINT:
+            points[node] += score
+            node, score = parent[node], score / 2
     weight = [p * (3 if t in ("article", "main") else 1) for p, t in zip(points, tags, strict=True)]
     best = max(range(len(weight)), key=lambda i: (weight[i], -i))
     if not weight[best]:
@@ -195,14 +200,6 @@ def _beside_article(parent: list[int], tags: list[str], names: list[str], hidden
     return gone
 
 
-def _inside(node: int, parent: list[int], tags: list[str]) -> bool:
-    while node > 0:
-        if tags[node] in ("article", "main"):
-            return True
-        node = parent[node]
-    return False
-
-
 def extract_text(pages: DataFrame) -> DataFrame:
     """(page_id, url, text) of every page."""
     return map_rows(pages, ["page_id", "url", "html"],
