@@ -5,8 +5,8 @@ sorts its suffixes: ranks of runs of 1, 2, 4, ... lines come from ranks of
 their halves, and a run that occurs once drops out.  Two runs of any length
 are equal when the ranks of their first and last power-of-two parts are, so
 such a pair of ranks names one interval of suffixes with that common prefix.
-Of the runs in an interval the first, by doc_id and place, stays and later
-copies go.
+Of the runs in an interval the first, by doc_id and place, stays as a whole;
+later copies go, but for lines that also belong to some run's first copy.
 
 Only runs of ``min_words`` words or more count.  Every such run consists of
 shortest runs with that many words, counted from each line on and back from
@@ -83,7 +83,8 @@ def doubled(suffixes: DataFrame, length: int) -> DataFrame:
 
 
 def later_copies(docs: DataFrame, min_words: int = 50) -> DataFrame:
-    """(doc, runs): runs (place, length) of lines that repeat earlier ones."""
+    """(doc, runs, firsts): runs (place, length) of lines that repeat earlier
+    ones, and runs that are repeated elsewhere and whose lines must stay."""
     lines = materialize(number_lines(docs, min_words))
     known = materialize(lines.join(ranked(lines, "h1", "h2"), ["h1", "h2"]).drop("h1", "h2").dropDuplicates(["doc", "place"]))
     runs = (known.where("ahead > 0").select("doc_id", "doc", "place", F.col("ahead").alias("length"))
@@ -106,17 +107,21 @@ def later_copies(docs: DataFrame, min_words: int = 50) -> DataFrame:
     equal = materialize(equal)
     spot = F.struct("doc_id", "doc", "place")
     first = equal.groupBy("length", "a", "b").agg(F.min(spot).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
-    return (equal.join(first, ["length", "a", "b"]).where(spot != F.col("first")).groupBy("doc")
-            .agg(F.collect_set(F.struct("place", "length")).alias("runs")))
+    run = F.struct("place", "length")
+    return (equal.join(first, ["length", "a", "b"]).withColumn("later", spot != F.col("first")).groupBy("doc")
+            .agg(F.collect_set(F.when(F.col("later"), run)).alias("runs"), F.collect_set(F.when(~F.col("later"), run)).alias("firsts"))
+            .where(F.size("runs") > 0))
 
 
-def cut_lines(text: str, runs: list[dict]) -> tuple[str, int]:
-    """Text without the runs, and how many lines with a word went."""
+def cut_lines(text: str, runs: list[dict], firsts: list[dict]) -> tuple[str, int]:
+    """Text without the lines of ``runs`` that are in none of ``firsts``, and
+    how many lines with a word went."""
     lines = text.split("\n")
     real = [i for i, line in enumerate(lines) if line.strip(" \t\n\x0b\f\r")]
     drop = np.zeros(len(lines), bool)
-    for run in runs:
-        drop[real[run["place"]]:real[run["place"] + run["length"] - 1] + 1] = True
+    for part, gone in ((runs, True), (firsts, False)):
+        for run in part:
+            drop[real[run["place"]]:real[run["place"] + run["length"] - 1] + 1] = gone
     return "\n".join(line for line, gone in zip(lines, drop.tolist(), strict=True) if not gone), int(drop[real].sum())
 
 
@@ -128,12 +133,13 @@ def without_later_copies(docs: DataFrame, min_words: int = 50) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = pc.struct_field(batch.column("row"), "text")
-            done = [(t, 0) if not r or t is None else cut_lines(t, r) for t, r in zip(texts.to_pylist(), batch.column("runs").to_pylist(), strict=True)]
+            parts = (texts, batch.column("runs"), batch.column("firsts"))
+            done = [(t, 0) if not r or t is None else cut_lines(t, r, f) for t, r, f in zip(*(p.to_pylist() for p in parts), strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array([t for t, _ in done], pa.string()), pa.array([n for _, n in done], pa.int64())],
                                              names=["row", "text", "removed"])
 
     return (docs.select(_identity().alias("doc"), F.struct("*").alias("row")).join(later_copies(docs, min_words), "doc", "left")
-            .select("row", "runs").mapInArrow(run, schema))
+            .select("row", "runs", "firsts").mapInArrow(run, schema))
 
 
 def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:

@@ -75,6 +75,30 @@ def test_later_copies_of_long_passages_go(spark, odd):
     assert repeated_lines.remove_repeated_passages(odd).count() == odd.count()
 
 
+@pytest.mark.parametrize("seed", range(3))
+def test_every_passage_cut_survives_in_its_first_copy(spark, seed):
+    """Overlapping and periodic runs, against brute force over all runs of lines."""
+    draw = random.Random(seed)
+    lines = [" ".join(prose(s, (5, 20, 30)[s % 3])) for s in range(6)]
+    texts = [[lines[1]] * 6, [lines[1]] * 3, *([draw.choice(lines) for _ in range(draw.randrange(1, 9))] for _ in range(14))]
+    sizes = {line: len(line.split()) for line in lines}
+    places = {}
+    for d, text in enumerate(texts):
+        for a in range(len(text)):
+            for b in range(a + 1, len(text) + 1):
+                run, words = text[a:b], sum(sizes[x] for x in text[a:b])
+                if words >= 50 and (words - sizes[run[0]] < 50 or words - sizes[run[-1]] < 50):
+                    places.setdefault(tuple(run), []).append((d, a, b))
+    gone, stay = set(), set()
+    for (first, *later) in places.values():
+        stay |= {(first[0], i) for i in range(*first[1:])} if later else set()
+        gone |= {(d, i) for d, a, b in later for i in range(a, b)}
+    found = repeated_lines.without_later_copies(documents(spark, [(i, "\n".join(t)) for i, t in enumerate(texts)]))
+    kept = {r.row.doc_id: r.text for r in found.collect()}
+    assert kept == {d: "\n".join(x for i, x in enumerate(t) if (d, i) not in gone - stay) for d, t in enumerate(texts)}
+    assert kept[0] == "\n".join(texts[0][:3]) and kept[1] == ""
+
+
 def test_benchmark_hits_and_offsets(spark, odd):
     item = " ".join(prose(9, 20))
     items = spark.createDataFrame([(7, item), (8, "Short one!"), (9, None), (None, "zz")], "item_id long, text string")
@@ -204,6 +228,24 @@ def test_page_text_inside_named_frames_and_forms():
         assert page_text.main_text(f"<html><body>{page}</body></html>") == told
 
 
+def test_page_text_without_reader_comments_and_hidden_text():
+    story, told = "<p>A long story, told well, with words enough.</p>" * 4, ["A long story, told well, with words enough."] * 4
+    remark = "<p>Nice, really nice, thank you all!</p>" * 2
+    for attributes in ('class="commentlist"', 'class="postComments"', "id=comment-12", 'style="color: red; display: none"', "hidden", 'hidden=""'):
+        for page in (f"<article>{story}<div {attributes}>{remark}</div></article>", f"<div>{story}</div><ol {attributes}><li>{remark}</ol>"):
+            assert page_text.main_text(f"<body>{page}</body>").split("\n\n") == told, attributes
+    for attributes in ('class="commentary"', 'class="a hidden-x"', 'data-x="a hidden b"'):
+        assert page_text.main_text(f"<article {attributes}>{story}</article>").split("\n\n") == told
+
+
+@pytest.mark.parametrize("depth", [1100, 5000])
+def test_page_text_of_deeply_nested_pages(depth):
+    open_blocks = "".join(f"<div>Part {i}, with words, of the story." for i in range(depth))
+    found = page_text.main_text(f"<body>{open_blocks}").split("\n\n")
+    assert found[-1] == f"Part {depth - 1}, with words, of the story."
+    assert page_text.main_text("<div>" * depth + "<p>Deep, but there." + "</div>" * depth) == "Deep, but there."
+
+
 def test_page_text_keeps_title_lead_and_close():
     body = "<p>A long story, told well, with words, commas, and more words than the rest.</p>" * 6
     start, close = "<h1>Title</h1><p>The lead.</p>", "<section><p>The end.</p></section>"
