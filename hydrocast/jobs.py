@@ -125,13 +125,14 @@ def duplicate_keys(spark: SparkSession, base: str) -> DataFrame:
 
 def missing_sensors(spark: SparkSession, base: str) -> DataFrame:
     """Cruises lacking a sensor, an equation-1 block or a calibration file."""
-    return checks.missing_sensors(_t(spark, base, "calibrations"), _t(spark, base, "hex_lines"))
+    return checks.missing_sensors(_t(spark, base, "calibrations"), hx.cast_file_catalog(_t(spark, base, "hex_lines")))
 
 
 def cast_quarantine(spark: SparkSession, base: str) -> DataFrame:
-    """Casts that cannot be built, with the reason."""
-    return checks.cast_quarantine(_t(spark, base, "hex_lines"), _t(spark, base, "calibrations"),
-                                  _t(spark, base, "cruise_configs"))
+    """Store the decoded scans of every cast that can be built, and return the
+    casts that cannot, with the reason."""
+    lines, calibrations, configs, _ = _raw_tables(spark, base)
+    return build.raw_cast_ingest(lines, calibrations, configs, _workdir(spark, "buildable"))
 
 
 def upload_completeness(spark: SparkSession, base: str) -> DataFrame:
@@ -160,9 +161,10 @@ def cruise_setup_validate(spark: SparkSession, base: str) -> DataFrame:
 def build_health_report(spark: SparkSession, base: str) -> DataFrame:
     """Per cruise: readiness, casts quarantined by reason, and loop-edit,
     wild-edit and soak figures of the buildable casts, to review a build."""
-    setup = checks.cruise_setup_validate(_t(spark, base, "hex_lines"), _t(spark, base, "calibrations"),
-                                         _t(spark, base, "cruise_configs"), _t(spark, base, "station_logs"))
-    return checks.build_health(setup, cast_quarantine(spark, base), edit_audit(spark, base))
+    lines, calibrations, configs, logs = _raw_tables(spark, base)
+    catalog = materialize(hx.cast_file_catalog(lines))
+    return checks.build_health(checks.cruise_setup_validate(catalog, calibrations, configs, logs),
+                               checks.cast_quarantine(lines, calibrations, configs, catalog), edit_audit(spark, base))
 
 
 # ---------------------------------------------------------------- enrichment

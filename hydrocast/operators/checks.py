@@ -17,6 +17,8 @@ from hydrocast.sources import hex as hx
 from hydrocast.sources.station_log import station_log_scan
 
 QUARANTINE_REASONS = ("calibration", "config", "no_scans", "malformed_scan")
+# Found only by building: no scan is left, or too few to filter.
+PROCESSING = "processing"
 
 
 def duplicate_keys(logs: DataFrame, configs: DataFrame) -> DataFrame:
@@ -34,11 +36,10 @@ def duplicate_keys(logs: DataFrame, configs: DataFrame) -> DataFrame:
     return keys.unionByName(params)
 
 
-def missing_sensors(calibrations: DataFrame, lines: DataFrame) -> DataFrame:
+def missing_sensors(calibrations: DataFrame, catalog: DataFrame) -> DataFrame:
     """Cruises whose calibration lacks a required sensor or equation-1 block,
-    and cruises with cast files but no calibration ('calibration file')."""
-    catalog = hx.cast_file_catalog(lines).select("cruise_id").distinct()
-    no_file = (catalog.join(calibrations.select("cruise_id"), "cruise_id", "left_anti")
+    and cruises of the cast catalog without a calibration ('calibration file')."""
+    no_file = (catalog.select("cruise_id").distinct().join(calibrations.select("cruise_id"), "cruise_id", "left_anti")
                .select("cruise_id", F.lit("calibration file").alias("missing")))
     return cal.missing_items(calibrations).unionByName(no_file).distinct()
 
@@ -57,20 +58,20 @@ def config_status(configs: DataFrame) -> DataFrame:
                     F.coalesce("n_repeated", F.lit(0)).alias("n_repeated")))
 
 
-def cruise_setup_validate(lines: DataFrame, calibrations: DataFrame, configs: DataFrame,
+def cruise_setup_validate(catalog: DataFrame, calibrations: DataFrame, configs: DataFrame,
                           logs: DataFrame) -> DataFrame:
     """Entry check of every cruise with cast files, before its casts are read:
     sidecar files present, config valid TOML, counts of rule violations,
     duplicate keys and missing sensors; ``ready`` when all pass.  A missing
-    station log does not block (its casts become unlisted)."""
-    catalog = hx.cast_file_catalog(lines)
+    station log does not block (its casts become unlisted).  ``catalog`` is the
+    cast catalog of the raw lines."""
     cruises = catalog.groupBy("cruise_id").agg(F.count("*").alias("n_casts"))
 
     def present(df: DataFrame, name: str) -> DataFrame:
         return df.select("cruise_id").distinct().withColumn(name, F.lit(True))
 
     dups = duplicate_keys(logs, configs).groupBy("cruise_id").agg(F.count("*").alias("n_duplicates"))
-    missing = missing_sensors(calibrations, lines).groupBy("cruise_id").agg(F.count("*").alias("n_missing"))
+    missing = missing_sensors(calibrations, catalog).groupBy("cruise_id").agg(F.count("*").alias("n_missing"))
     df = (cruises.join(present(calibrations, "has_calibration"), "cruise_id", "left")
           .join(present(configs, "has_config"), "cruise_id", "left")
           .join(present(logs, "has_log"), "cruise_id", "left")
@@ -85,13 +86,16 @@ def cruise_setup_validate(lines: DataFrame, calibrations: DataFrame, configs: Da
                      ready.alias("ready"))
 
 
-def cast_quarantine(lines: DataFrame, calibrations: DataFrame, configs: DataFrame) -> DataFrame:
+def cast_quarantine(lines: DataFrame, calibrations: DataFrame, configs: DataFrame, catalog: DataFrame | None = None,
+                    scans: DataFrame | None = None) -> DataFrame:
     """Casts that cannot be built, with the first reason that applies:
     'calibration' (no calibration or a missing sensor), 'config' (no config,
     invalid TOML, a repeated key or a rule violation), 'no_scans' (no scan
-    line) or 'malformed_scan' (a scan line that is not 34 hex digits)."""
-    status = hx.cast_scan_status(lines)
-    bad_cal = missing_sensors(calibrations, lines).select("cruise_id").distinct().withColumn("_cal", F.lit(True))
+    line) or 'malformed_scan' (a scan line that is not 34 hex digits).  The
+    cast catalog and the scan lines are derived from ``lines`` unless given."""
+    catalog = hx.cast_file_catalog(lines) if catalog is None else catalog
+    status = hx.cast_scan_status(lines, catalog, scans)
+    bad_cal = missing_sensors(calibrations, catalog).select("cruise_id").distinct().withColumn("_cal", F.lit(True))
     cfg_ok = (config_status(configs)
               .select("cruise_id", (F.col("config_parses") & (F.col("n_violations") == 0)
                                     & (F.col("n_repeated") == 0)).alias("_cfg_ok")))

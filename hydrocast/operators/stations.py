@@ -67,7 +67,8 @@ def station_enrich(catalog: DataFrame, coords: DataFrame) -> DataFrame:
     A cast matches the log row of its cruise with the same file_key (the first
     such row if a key is repeated).  Unlisted casts get 'Unknown', cast
     numbers 0 and the cruise's median position; a logged but invalid
-    coordinate is replaced by the median, an empty one stays NULL."""
+    coordinate is replaced by the median, an empty one stays NULL.  A blank
+    name or number in the log counts as 'Unknown' or 0."""
     first = Window.partitionBy("cruise_id", "file_key").orderBy("log_path", "row_no")
     log = (coords.where(F.col("file_key").isNotNull())
            .withColumn("_rk", F.row_number().over(first)).where("_rk = 1").drop("_rk"))
@@ -76,8 +77,8 @@ def station_enrich(catalog: DataFrame, coords: DataFrame) -> DataFrame:
           .join(medians, "cruise_id", "left")
           .withColumn("listed", F.col("log_path").isNotNull()))
     listed = F.col("listed")
-    name = F.when(listed, F.col("station_name")).otherwise(F.lit("Unknown"))
-    wf = F.when(listed, F.col("wf_cast")).otherwise(F.lit(0).cast("bigint"))
+    name = F.coalesce("station_name", F.lit("Unknown"))
+    wf = F.coalesce("wf_cast", F.lit(0).cast("bigint"))
 
     def position(c: str) -> Column:
         return (F.when(~listed | F.col(f"{c}_invalid"), F.col(f"median_{c}"))
@@ -85,7 +86,7 @@ def station_enrich(catalog: DataFrame, coords: DataFrame) -> DataFrame:
 
     return df.select(
         *CAST_KEY, name.alias("station_name"),
-        F.when(listed, F.col("sb_cast")).otherwise(F.lit(0).cast("bigint")).alias("sb_cast"),
+        F.coalesce("sb_cast", F.lit(0).cast("bigint")).alias("sb_cast"),
         wf.alias("wf_cast"),
         F.concat(name, F.lit("_Cast"), wf.cast("string")).alias("station_id"),
         position("lat").alias("lat"), position("lon").alias("lon"), "listed",

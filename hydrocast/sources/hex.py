@@ -205,7 +205,12 @@ def decoded_scans(lines: DataFrame, keep_header: bool = False) -> DataFrame:
     A cast with no scan line or any malformed scan line gives no rows.  With
     ``keep_header`` the cast's start_time and sample_interval_s are kept, which
     downstream stages use without joining the header table."""
-    df = scan_lines(lines).where(F.col("n_bad") == 0)
+    return decode(scan_lines(lines), keep_header)
+
+
+def decode(scans: DataFrame, keep_header: bool = False) -> DataFrame:
+    """``decoded_scans`` from scan lines already at hand (``scan_lines``)."""
+    df = scans.where(F.col("n_bad") == 0)
     cols = [F.col(c) for c in CAST_KEY] + [F.col("scan_idx")]
     extra = [F.col("start_time"), F.col("sample_interval_s")] if keep_header else []
     fields = decode_fields(F.col("text"))
@@ -217,11 +222,12 @@ def hex_scan_decode(lines: DataFrame) -> DataFrame:
     return decoded_scans(lines).select(*DECODED_COLUMNS)
 
 
-def cast_scan_status(lines: DataFrame) -> DataFrame:
+def cast_scan_status(lines: DataFrame, catalog: DataFrame | None = None, scans: DataFrame | None = None) -> DataFrame:
     """Per cast file: number of scan lines and of malformed scan lines
-    (casts without an ``*END*`` line or without scans get 0 and 0)."""
-    catalog = cast_file_catalog(lines).select(*CAST_KEY)
-    status = (scan_lines(lines).groupBy(*CAST_KEY)
+    (casts without an ``*END*`` line or without scans get 0 and 0).  The cast
+    catalog and the scan lines are derived from ``lines`` unless given."""
+    catalog = (cast_file_catalog(lines) if catalog is None else catalog).select(*CAST_KEY)
+    status = ((scan_lines(lines) if scans is None else scans).groupBy(*CAST_KEY)
               .agg(F.count("*").alias("n_scan_lines"),
                    F.sum(F.when(~F.col("text").rlike(SCAN_LINE), 1).otherwise(0)).alias("n_bad")))
     return (catalog.join(status, CAST_KEY, "left")

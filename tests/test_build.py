@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from hydrocast.operators import checks
 from hydrocast.plans import build
+from hydrocast.session import materialize
 from hydrocast.sources import hex as hx
 from hydrocast.sources import profile_store as store
-from hydrocast.tables import PROFILE_FIELDS, read_table
+from hydrocast.tables import read_table
 from tests.compare import assert_same_bag
 
 STARTED = dt.datetime(2026, 3, 1, 12, 0, 0)
@@ -21,33 +24,70 @@ def _inputs(spark, base):
     return [read_table(spark, base, n) for n in ("hex_lines", "calibrations", "cruise_configs", "station_logs")]
 
 
-def test_restart_ends_as_one_uninterrupted_build(spark, data_dir):
-    lines, cals, configs, logs = _inputs(spark, f"{data_dir}/sf0.001")
-    once = tempfile.mkdtemp(prefix="build-once-")
-    quarantine = build.cruise_build(lines, cals, configs, logs, once, STARTED, "rev1", build_id="b1")
+def test_a_build_stopped_between_two_cruises_resumes_at_the_second(spark, data_dir, monkeypatch):
+    lines, *sidecars = _inputs(spark, f"{data_dir}/sf0.001")
+    catalog = hx.cast_file_catalog(lines)
+    small = (catalog.join(checks.cruise_setup_validate(catalog, *sidecars).where("ready"), "cruise_id", "left_semi")
+             .groupBy("cruise_id").agg(F.sum("n_lines").alias("n")).orderBy("n").limit(2))
+    tables = [build.lines_of(lines, materialize(small)), *sidecars]
+    once, stopped = tempfile.mkdtemp(prefix="build-once-"), tempfile.mkdtemp(prefix="build-stopped-")
+    quarantine = build.cruise_build(*tables, once, STARTED, "rev1", "b1")
+    write, calls = store.store_build, []
+
+    def stop_at_the_second(*args):
+        calls.append(args)
+        if len(calls) == 2:
+            raise KeyboardInterrupt
+        return write(*args)
+
+    monkeypatch.setattr(store, "store_build", stop_at_the_second)
+    with pytest.raises(KeyboardInterrupt):
+        build.cruise_build(*tables, stopped, STARTED, "rev1", "b1", commit_lines=1)
+    steps = {r.cruise_id: r.step for r in build.read_journal(spark, stopped).collect()}
+    first = min(steps)
+    assert len(steps) > 1 and {c for c, step in steps.items() if step == build.STORED} == {first}
+    finished = {r.cruise_id: r.build_finished_ts for r in store.read_provenance(spark, build.layout(stopped)["provenance"]).collect()}
+
+    monkeypatch.setattr(store, "store_build", lambda *args: calls.append(args) or write(*args))
+    monkeypatch.setattr(build, "raw_cast_ingest", None)  # all scans were decoded before the stop
+    build.build_restart(*tables, stopped, STARTED, "rev1", "b1", commit_lines=1)
+    assert len(calls) == 2 + len(steps) - 1
+    after = {r.cruise_id: r.build_finished_ts for r in store.read_provenance(spark, build.layout(stopped)["provenance"]).collect()}
+    assert finished == {first: after[first]}
     expected = store.read_store(spark, build.layout(once)["profiles"]).toPandas()
+    resumed = store.read_store(spark, build.layout(stopped)["profiles"])
     assert len(expected) > 0
-
-    ready = [r[0] for r in checks.cruise_setup_validate(lines, cals, configs, logs)
-             .where("ready").select("cruise_id").orderBy("cruise_id").collect()]
-    stopped = tempfile.mkdtemp(prefix="build-stopped-")
-    first_only = lines.where(F.regexp_extract("path", hx.CAST_PATH, 1) == ready[0])
-    build.cruise_build(first_only, cals, configs, logs, stopped, STARTED, "rev1", build_id="b1")
-    build.build_restart(lines, cals, configs, logs, stopped, STARTED, "rev1", build_id="b1")
-    resumed = store.read_store(spark, build.layout(stopped)["profiles"]).select(*PROFILE_FIELDS)
-    assert_same_bag(resumed, expected[PROFILE_FIELDS])
-
-    prov = store.read_provenance(spark, build.layout(stopped)["provenance"])
+    assert_same_bag(resumed, expected)
     counts = {r[0]: r[1] for r in resumed.groupBy("cruise_id").count().collect()}
-    assert {r.cruise_id: r.rows_written for r in prov.collect()} == counts
+    assert {r.cruise_id: r.rows_written for r in store.read_provenance(spark, build.layout(stopped)["provenance"]).collect()} == counts
 
     # quarantined casts are absent from the stored scans and listed with a reason
-    scans = build.read_decoded(spark, once)
-    listed = quarantine.select("cruise_id", "file_key")
-    assert scans.join(listed, ["cruise_id", "file_key"], "left_semi").count() == 0
+    assert build.read_decoded(spark, once).join(quarantine.where("reason <> 'processing'"), ["cruise_id", "file_key"], "left_semi").count() == 0
     assert quarantine.where(F.col("reason").isNull()).count() == 0
 
 
+def test_one_bad_cast_leaves_the_rest_of_its_cruise_stored(spark, data_dir):
+    lines, cals, configs, logs = _inputs(spark, f"{data_dir}/sf0.001")
+    catalog = hx.cast_file_catalog(lines)
+    ready = checks.cruise_setup_validate(catalog, cals, configs, logs).where("ready")
+    bad = checks.cast_quarantine(lines, cals, configs)
+    cruise = (catalog.join(ready, "cruise_id", "left_semi").join(bad, ["cruise_id", "file_key"], "left_anti")
+              .groupBy("cruise_id").agg(F.sort_array(F.collect_list("path")).alias("paths"), F.sum("n_lines").alias("n"))
+              .where(F.size("paths") > 2).orderBy("n", "cruise_id").first())
+    spoilt, short = cruise.paths[:2]
+    # made up for this test: one cast with a broken line, one cut after its fifth scan
+    end = lines.where((F.col("path") == short) & F.col("text").startswith("*END*")).agg(F.min("line_no")).first()[0]
+    text = F.when((F.col("path") == spoilt) & (F.col("line_no") == end + 9), F.lit("not hex")).otherwise(F.col("text"))
+    lines = (lines.where(F.col("path").isin(cruise.paths) & ((F.col("path") != short) | (F.col("line_no") <= end + 5)))
+             .withColumn("text", text))
+    root = tempfile.mkdtemp(prefix="build-bad-")
+    found = build.cruise_build(lines, cals, configs, logs, root, STARTED)
+    names = {p: re.match(hx.CAST_PATH, p)[2] for p in cruise.paths}
+    assert {(r.file_key, r.reason) for r in found.collect()} == {(names[spoilt], "malformed_scan"), (names[short], "processing")}
+    stored = {r[0] for r in store.read_store(spark, build.layout(root)["profiles"]).select("filename").distinct().collect()}
+    assert stored == {f"{names[p]}.hex" for p in cruise.paths[2:]}
+
+
 def test_raw_ingest_rerun_is_idempotent(spark, data_dir):
     lines, cals, configs, _ = _inputs(spark, f"{data_dir}/odd")
     root = tempfile.mkdtemp(prefix="ingest-")
