@@ -5,6 +5,11 @@ Every function takes ``(spark, base)`` where ``base`` holds ``hex_lines``,
 as Parquet.  Jobs that write (stores, CSV files, streaming progress) put
 their output under the session's shared storage folder
 (``spark.checkpoint.dir``), in a fresh sub-folder per call.
+
+Jobs on stored profiles answer for all stations of all cruises unless a choice
+is passed by name: ``cruise_id``, ``station_id``, the pressure range ``lo`` to
+``hi``, ``filter_qc=True`` (good flags only) and ``show_soak=True``.  Section jobs
+take ``cruise_id``, ``lo``, ``hi`` and ``filter_qc``.
 """
 
 from __future__ import annotations
@@ -12,13 +17,14 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hydrocast.functions import seawater
 from hydrocast.operators import binning, checks, comparisons, profiles, recurrence, sections, series
 from hydrocast.operators.stations import coordinate_normalize as _coordinates
 from hydrocast.operators.stations import cruise_median_position as _medians
+from hydrocast.params import DEFAULTS
 from hydrocast.plans import build, cleaning, ingest, refresh
 from hydrocast.session import CAST_KEY, materialize, storage_root
 from hydrocast.sources import calibration as cal
@@ -77,9 +83,9 @@ def parameter_table(spark: SparkSession, base: str) -> DataFrame:
     return cfg.parameter_table(_t(spark, base, "cruise_configs")).select("cruise_id", "key", "value", "source")
 
 
-def profile_table_scan(spark: SparkSession, base: str) -> DataFrame:
+def profile_table_scan(spark: SparkSession, base: str, cruises: list[str] | None = None) -> DataFrame:
     """Stored profile bins of the chosen cruises (all by default)."""
-    return profiles.profile_table_scan(_t(spark, base, "profile_bins"))
+    return profiles.profile_table_scan(_t(spark, base, "profile_bins"), cruises)
 
 
 def replace_cruise(spark: SparkSession, base: str) -> DataFrame:
@@ -101,11 +107,11 @@ def build_provenance(spark: SparkSession, base: str) -> DataFrame:
     return store.read_provenance(spark, f"{root}/provenance")
 
 
-def profile_csv_export(spark: SparkSession, base: str) -> DataFrame:
-    """Export the default profile selection with derived columns as CSV
+def profile_csv_export(spark: SparkSession, base: str, **choice) -> DataFrame:
+    """Export the profile selection with derived columns as CSV
     files with a header; returns the exported rows read back."""
     path = _workdir(spark, "csv")
-    df = profiles.export_columns(profiles.select_bins(_t(spark, base, "profile_bins")))
+    df = profiles.export_columns(_sel(spark, base, choice))
     store.export_csv(df, path)
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in df.schema.fields)
     return store.read_csv_export(spark, path, schema)
@@ -203,6 +209,12 @@ def _with_params(df: DataFrame, spark: SparkSession, base: str, how: str = "left
         "dt", series.effective_interval(F.col("sample_interval_s")))
 
 
+def _or_default(name: str) -> Column:
+    """A parameter of the cruise, or its documented default where the cruise
+    has no usable config."""
+    return F.coalesce(F.col(name.lower()), F.lit(DEFAULTS[name]))
+
+
 def calibration_attach(spark: SparkSession, base: str) -> DataFrame:
     """Every decoded scan with its cruise's coefficients and parameters."""
     df = ingest.with_calibration(_decoded(spark, base), _t(spark, base, "calibrations"))
@@ -317,8 +329,8 @@ def channel_align(spark: SparkSession, base: str) -> DataFrame:
     """Oxygen volts advanced by the cruise's whole-scan shift."""
     params = cleaning.parameter_dimension(_t(spark, base, "cruise_configs"))
     df = _decoded(spark, base).join(params, "cruise_id", "left")
-    shifts, _ = cleaning.parameter_shifts(params)
-    return series.channel_align(df, "o2_v", "align_oxy_shift", shifts, out="o2_aligned").select(*SCAN_KEY, "o2_aligned")
+    longest, _ = cleaning.longest_shifts(params)
+    return series.channel_align(df, "o2_v", "align_oxy_shift", longest, out="o2_aligned").select(*SCAN_KEY, "o2_aligned")
 
 
 def _loop_input(spark: SparkSession, base: str) -> DataFrame:
@@ -381,7 +393,7 @@ def _physics(spark: SparkSession, base: str) -> DataFrame:
     df = _with_params(_calibrated(spark, base), spark, base)
     df = seawater.with_practical_salinity(df, "cond_raw", "temp_raw", "pres_raw", out="SP",
                                           offset=F.col("sal_offset"))
-    return df.withColumn("t68", F.col("temp_raw") * F.col("t68_conversion"))
+    return df.withColumn("t68", F.col("temp_raw") * _or_default("T68_CONVERSION"))
 
 
 def practical_salinity(spark: SparkSession, base: str) -> DataFrame:
@@ -390,7 +402,8 @@ def practical_salinity(spark: SparkSession, base: str) -> DataFrame:
 
 
 def potential_temperature(spark: SparkSession, base: str) -> DataFrame:
-    """Potential temperature (IPTS-68) of every scan at the surface."""
+    """Potential temperature (IPTS-68) of every scan at the surface.  A cruise
+    without a usable config has no salinity, hence no potential temperature."""
     return seawater.with_potential_temperature(_physics(spark, base), "SP", "t68", "pres_raw").select(
         *SCAN_KEY, "t68", "theta")
 
@@ -401,10 +414,10 @@ def insitu_density(spark: SparkSession, base: str) -> DataFrame:
 
 
 def ph_drift_correct(spark: SparkSession, base: str) -> DataFrame:
-    """pH plus the cruise's drift offset."""
+    """pH plus the cruise's drift offset (0 without a usable config)."""
     df = _with_params(_calibrated(spark, base).where(F.col("ph").isNotNull() & F.col("temperature").isNotNull()),
                       spark, base)
-    return df.select(*SCAN_KEY, (F.col("ph_raw") + F.col("ph_drift")).alias("ph_final"))
+    return df.select(*SCAN_KEY, (F.col("ph_raw") + _or_default("PH_DRIFT")).alias("ph_final"))
 
 
 def depth_from_pressure(spark: SparkSession, base: str) -> DataFrame:
@@ -445,23 +458,8 @@ def oxygen_per_mass(spark: SparkSession, base: str) -> DataFrame:
 
 def edit_audit(spark: SparkSession, base: str) -> DataFrame:
     """Per cast: scans dropped by loop edit, values blanked by wild edit, all-soak."""
-    df = _loop_input(spark, base)
-    df = series.soak_flag(df)
-    kept = series.loop_edit(df, depth="_depth").select(*SCAN_KEY).withColumn("_kept", F.lit(True))
-    measures = ["temp_raw", "cond_raw", "ph_raw", "chl_raw"]
-    wild = series.wild_edit(df.select(*SCAN_KEY, *measures, "wild_std_pass1", "wild_std_pass2",
-                                      "wild_scans_per_block", "wild_distance_to_mean"), measures)
-    wild = wild.select(*SCAN_KEY, *[F.col(m).isNull().alias(f"_null_{m}") for m in measures])
-    base_df = df.select(*SCAN_KEY, "is_soak", *measures).join(kept, SCAN_KEY, "left").join(wild, SCAN_KEY)
-    n = F.count(F.lit(1))
-    agg = base_df.groupBy(*CAST_KEY).agg(
-        n.alias("n_scans"), F.count_if(F.col("_kept").isNull()).alias("n_loop_dropped"),
-        *[F.count_if(F.col(m).isNotNull() & F.col(f"_null_{m}")).alias(f"spikes_{m.split('_')[0]}")
-          for m in measures],
-        F.bool_and("is_soak").alias("all_soak"))
-    return agg.select(*CAST_KEY, "n_scans", "n_loop_dropped",
-                      (100.0 * F.col("n_loop_dropped") / F.col("n_scans")).alias("pct_loop_dropped"),
-                      "spikes_temp", "spikes_cond", "spikes_ph", "spikes_chl", "all_soak")
+    return series.edit_audit(_loop_input(spark, base), {
+        "spikes_temp": "temp_raw", "spikes_cond": "cond_raw", "spikes_ph": "ph_raw", "spikes_chl": "chl_raw"}, depth="_depth")
 
 
 # ---------------------------------------------------------------- builds
@@ -522,48 +520,48 @@ def _bins(spark: SparkSession, base: str) -> DataFrame:
     return _t(spark, base, "profile_bins")
 
 
-def _sel(spark: SparkSession, base: str) -> DataFrame:
-    return profiles.select_bins(_bins(spark, base))
+def _sel(spark: SparkSession, base: str, choice: dict) -> DataFrame:
+    return profiles.select_bins(_bins(spark, base), **choice)
 
 
-def profile_select(spark: SparkSession, base: str) -> DataFrame:
-    """Default profile selection with each row's rank within its station."""
-    return profiles.profile_select(_bins(spark, base)).select(*PROFILE_FIELDS, "row_rank")
+def profile_select(spark: SparkSession, base: str, **choice) -> DataFrame:
+    """Profile selection with each row's rank within its station."""
+    return profiles.profile_select(_bins(spark, base), **choice).select(*PROFILE_FIELDS, "row_rank")
 
 
-def ts_diagram(spark: SparkSession, base: str) -> DataFrame:
+def ts_diagram(spark: SparkSession, base: str, **choice) -> DataFrame:
     """Temperature-salinity diagram points."""
-    return profiles.ts_diagram(_sel(spark, base))
+    return profiles.ts_diagram(_sel(spark, base, choice))
 
 
-def oxygen_utilization(spark: SparkSession, base: str) -> DataFrame:
+def oxygen_utilization(spark: SparkSession, base: str, **choice) -> DataFrame:
     """Oxygen saturation and apparent oxygen utilization per bin."""
-    return profiles.oxygen_utilization(_sel(spark, base))
+    return profiles.oxygen_utilization(_sel(spark, base, choice))
 
 
-def metabolic_index(spark: SparkSession, base: str) -> DataFrame:
+def metabolic_index(spark: SparkSession, base: str, **choice) -> DataFrame:
     """Metabolic index per bin, read against 1."""
-    return profiles.metabolic(_sel(spark, base))
+    return profiles.metabolic(_sel(spark, base, choice))
 
 
-def chlorophyll_clip(spark: SparkSession, base: str) -> DataFrame:
+def chlorophyll_clip(spark: SparkSession, base: str, **choice) -> DataFrame:
     """Profile chlorophyll with negatives set to zero."""
-    return profiles.chlorophyll_clip(_sel(spark, base))
+    return profiles.chlorophyll_clip(_sel(spark, base, choice))
 
 
-def mixed_layer_depth(spark: SparkSession, base: str) -> DataFrame:
+def mixed_layer_depth(spark: SparkSession, base: str, **choice) -> DataFrame:
     """Mixed-layer depth per station by the 0.03 sigma criterion."""
-    return profiles.mixed_layer_depth(_sel(spark, base))
+    return profiles.mixed_layer_depth(_sel(spark, base, choice))
 
 
-def profile_series(spark: SparkSession, base: str) -> DataFrame:
+def profile_series(spark: SparkSession, base: str, **choice) -> DataFrame:
     """Long-form depth series of six variables per station."""
-    return profiles.profile_series(_sel(spark, base))
+    return profiles.profile_series(_sel(spark, base, choice))
 
 
-def profile_page(spark: SparkSession, base: str) -> DataFrame:
-    """The ranked selection in pages of fifteen rows."""
-    return profiles.profile_page(profiles.profile_select(_bins(spark, base)))
+def profile_page(spark: SparkSession, base: str, page: int | None = None, **choice) -> DataFrame:
+    """The ranked selection in pages of fifteen rows; all pages unless one is named."""
+    return profiles.profile_page(_bins(spark, base), page, **choice)
 
 
 def cruise_summary(spark: SparkSession, base: str) -> DataFrame:
@@ -571,9 +569,9 @@ def cruise_summary(spark: SparkSession, base: str) -> DataFrame:
     return profiles.cruise_summary(_bins(spark, base))
 
 
-def variable_ranges(spark: SparkSession, base: str) -> DataFrame:
+def variable_ranges(spark: SparkSession, base: str, **choice) -> DataFrame:
     """Padded display ranges of five measures and the depth range per station."""
-    return profiles.variable_ranges(_sel(spark, base))
+    return profiles.variable_ranges(_sel(spark, base, choice))
 
 
 def cruise_list(spark: SparkSession, base: str) -> DataFrame:
@@ -586,77 +584,77 @@ def station_list(spark: SparkSession, base: str) -> DataFrame:
     return profiles.station_list(_bins(spark, base))
 
 
-def station_positions(spark: SparkSession, base: str) -> DataFrame:
-    """Distinct station positions for a map."""
-    return profiles.station_positions(_bins(spark, base))
+def station_positions(spark: SparkSession, base: str, selected: str | None = None) -> DataFrame:
+    """Distinct station positions for a map, those of station ``selected`` marked."""
+    return profiles.station_positions(_bins(spark, base), selected)
 
 
-def _section_inputs(spark: SparkSession, base: str):
-    sel = sections.section_selection(_bins(spark, base))
+def _section_inputs(spark: SparkSession, base: str, choice: dict):
+    sel = sections.section_selection(_bins(spark, base), **choice)
     track = sections.track_distance(sel)
     return sel, track, sections.section_points(sel, track)
 
 
-def track_distance(spark: SparkSession, base: str) -> DataFrame:
+def track_distance(spark: SparkSession, base: str, **choice) -> DataFrame:
     """Along-track distance of each station of a cruise."""
-    return sections.track_distance(sections.section_selection(_bins(spark, base)))
+    return sections.track_distance(sections.section_selection(_bins(spark, base), **choice))
 
 
-def section_points(spark: SparkSession, base: str) -> DataFrame:
+def section_points(spark: SparkSession, base: str, **choice) -> DataFrame:
     """Section points (distance, depth, value) for seven variables."""
-    return _section_inputs(spark, base)[2]
+    return _section_inputs(spark, base, choice)[2]
 
 
-def robust_range(spark: SparkSession, base: str) -> DataFrame:
+def robust_range(spark: SparkSession, base: str, **choice) -> DataFrame:
     """Exact 2nd and 98th percentiles of section observations."""
-    return sections.robust_range(_section_inputs(spark, base)[2])
+    return sections.robust_range(_section_inputs(spark, base, choice)[2])
 
 
-def robust_range_approx(spark: SparkSession, base: str) -> DataFrame:
+def robust_range_approx(spark: SparkSession, base: str, **choice) -> DataFrame:
     """Sketch-based 2nd and 98th percentiles of section observations."""
-    return sections.robust_range_approx(_section_inputs(spark, base)[2])
+    return sections.robust_range_approx(_section_inputs(spark, base, choice)[2])
 
 
-def section_grid(spark: SparkSession, base: str) -> DataFrame:
+def section_grid(spark: SparkSession, base: str, **choice) -> DataFrame:
     """Section points of every variable on a 300 x 200 grid."""
-    return sections.section_grid(_section_inputs(spark, base)[2])
+    return sections.section_grid(_section_inputs(spark, base, choice)[2])
 
 
-def section_grid_nodes(spark: SparkSession, base: str, variable: str = "theta") -> DataFrame:
+def section_grid_nodes(spark: SparkSession, base: str, variable: str = "theta", **choice) -> DataFrame:
     """One variable's section of every cruise on numbered grid nodes."""
-    points = _section_inputs(spark, base)[2].where(F.col("variable") == variable)
+    points = _section_inputs(spark, base, choice)[2].where(F.col("variable") == variable)
     return sections.section_grid(points).select(
         "cruise_id", F.col("ix").cast("bigint").alias("ix"), F.col("iy").cast("bigint").alias("iy"),
         F.col("x").alias("dist_km"), F.col("y").alias("depth_m"), "value")
 
 
-def _sigma_grid(spark: SparkSession, base: str) -> DataFrame:
+def _sigma_grid(spark: SparkSession, base: str, choice: dict) -> DataFrame:
     """Gridded sigma of every cruise, checkpointed (a bounded 300 x 200 grid per
     cruise) because levels and segments both read it."""
-    points = _section_inputs(spark, base)[2]
+    points = _section_inputs(spark, base, choice)[2]
     return materialize(sections.section_grid(points.where(F.col("variable") == "sigma")))
 
 
-def isopycnal_levels(spark: SparkSession, base: str) -> DataFrame:
+def isopycnal_levels(spark: SparkSession, base: str, **choice) -> DataFrame:
     """Density contour levels of each cruise's gridded sigma."""
-    return sections.isopycnal_levels(_sigma_grid(spark, base))
+    return sections.isopycnal_levels(_sigma_grid(spark, base, choice))
 
 
-def isopycnal_segments(spark: SparkSession, base: str) -> DataFrame:
+def isopycnal_segments(spark: SparkSession, base: str, **choice) -> DataFrame:
     """Density contour segments over each cruise's gridded sigma."""
-    return sections.isopycnal_segments(_sigma_grid(spark, base))
+    return sections.isopycnal_segments(_sigma_grid(spark, base, choice))
 
 
-def section_markers(spark: SparkSession, base: str) -> DataFrame:
-    """Station markers along each cruise's theta section."""
-    sel, track, points = _section_inputs(spark, base)
-    return sections.section_markers(sel, track, points, "theta")
+def section_markers(spark: SparkSession, base: str, variable: str = "theta", **choice) -> DataFrame:
+    """Station markers along each cruise's section of one variable."""
+    sel, track, points = _section_inputs(spark, base, choice)
+    return sections.section_markers(sel, track, points, variable)
 
 
-def cruise_sections(spark: SparkSession, base: str) -> DataFrame:
-    """Gridded theta section, sigma contours and station markers per cruise."""
-    return sections.cruise_sections(sections.section_selection(_bins(spark, base)), "theta")
+def cruise_sections(spark: SparkSession, base: str, variable: str = "theta", **choice) -> DataFrame:
+    """Gridded section of one variable, sigma contours and station markers per cruise."""
+    return sections.cruise_sections(sections.section_selection(_bins(spark, base), **choice), variable)
 
 
 __all__ = [n for n in dir() if not n.startswith("_") and n not in {
-    "DataFrame", "SparkSession", "F", "dt", "uuid", "annotations"}]
+    "Column", "DataFrame", "DEFAULTS", "SparkSession", "F", "dt", "uuid", "annotations"}]

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hydrocast.functions.seawater import T68_FACTOR, metabolic_index, oxygen_solubility_umol_kg
-from hydrocast.operators.ranking import group_rank
+from hydrocast.operators.ranking import group_rank, rank_in_slices, slice_offsets
 from hydrocast.tables import PROFILE_FIELDS
 
 STATION = ["cruise_id", "station_id"]
@@ -63,10 +63,26 @@ def select_bins(bins: DataFrame, cruise_id: str | None = None, station_id: str |
     return bins.select(*PROFILE_FIELDS).where(cond)
 
 
+def _ranked(sel: DataFrame, pages: tuple[int, int] | None = None) -> DataFrame:
+    """row_rank of the selection by bin, then time, then file name; of pages
+    ``(first, last)`` only, if given.
+
+    A station id that unlisted casts share can hold a large part of the table.
+    Its rows are numbered by pressure bin and day, whose counts say where each
+    slice starts; slices that no wanted page touches are not sorted."""
+    sel = sel.withColumn("_day", F.to_date("time_iso"))
+    slices = ["dbar_bin", "_day"]
+    offsets = slice_offsets(sel, STATION, slices)
+    if pages is not None:
+        first, last = pages
+        offsets = offsets.where((F.col("_before") < last * PAGE_SIZE) & (F.col("_before") + F.col("_n") > (first - 1) * PAGE_SIZE))
+    return rank_in_slices(sel, offsets, STATION, slices, BIN_ORDER).drop("_day")
+
+
 def profile_select(bins: DataFrame, **params) -> DataFrame:
     """``select_bins`` plus row_rank: position within its station by bin, then
     time, then file name."""
-    return group_rank(select_bins(bins, **params), STATION, BIN_ORDER, "row_rank")
+    return _ranked(select_bins(bins, **params))
 
 
 def clip_chlorophyll(c: Column) -> Column:
@@ -125,11 +141,15 @@ def profile_series(sel: DataFrame) -> DataFrame:
                       SERIES_VARIABLES, "variable", "value")
 
 
-def profile_page(ranked: DataFrame) -> DataFrame:
-    """Ranked selection split into pages of fifteen rows."""
-    return ranked.select("cruise_id", "station_id", "filename", "dbar_bin", "time_iso", "depth_m", "SP",
+def profile_page(bins: DataFrame, page: int | None = None, **params) -> DataFrame:
+    """The selection of each station in pages of fifteen rows: all pages, or
+    page ``page`` (from 1) of each station, for which only the rows around that
+    page are sorted.  ``params`` as in ``select_bins``."""
+    ranked = _ranked(select_bins(bins, **params), None if page is None else (page, page))
+    pages = ranked.select("cruise_id", "station_id", "filename", "dbar_bin", "time_iso", "depth_m", "SP",
                          "theta", "rho", "o2_final", "ph_final", "chl_final", "in_situ_temp", "qc_flag",
                          "row_rank", (F.floor((F.col("row_rank") - 1) / PAGE_SIZE) + 1).cast("bigint").alias("page"))
+    return pages if page is None else pages.where(F.col("page") == page)
 
 
 def variable_ranges(sel: DataFrame) -> DataFrame:

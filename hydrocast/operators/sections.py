@@ -39,9 +39,11 @@ def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Colu
     return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(a))
 
 
-def section_selection(bins: DataFrame, lo: float = 0.0, hi: float = 600.0, filter_qc: bool = False) -> DataFrame:
-    """Non-soak bins in the dbar range (good flags only on request)."""
-    return select_bins(bins, lo=lo, hi=hi, filter_qc=filter_qc, show_soak=False)
+def section_selection(bins: DataFrame, cruise_id: str | None = None, lo: float = 0.0, hi: float = 600.0,
+                      filter_qc: bool = False) -> DataFrame:
+    """Non-soak bins in the dbar range, of one cruise or all (good flags only
+    on request)."""
+    return select_bins(bins, cruise_id, lo=lo, hi=hi, filter_qc=filter_qc, show_soak=False)
 
 
 def track_distance(sel: DataFrame) -> DataFrame:

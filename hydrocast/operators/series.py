@@ -3,9 +3,7 @@
 Every window is partitioned by the cast key and ordered by a contiguous scan
 ordinal (``scan_idx`` from 0, or ``seq`` after loop edit), so the windows
 reuse the scan table's cast partitioning and run inside one sort per stage.
-Per-cruise parameters arrive as ordinary columns (constant within a cast);
-window frames and ``lead`` offsets must be literals, so where an offset comes
-from a parameter one expression is planned per distinct value.
+Per-cruise parameters arrive as ordinary columns (constant within a cast).
 """
 
 from __future__ import annotations
@@ -16,6 +14,7 @@ from pyspark.sql import functions as F
 from hydrocast.session import CAST_KEY
 
 DEFAULT_DT = 0.25
+MAX_SHIFT = 2**30 - 1  # scans, beyond any cast
 
 
 def cast_window(order: str = "scan_idx"):
@@ -73,25 +72,28 @@ def downcast(df: DataFrame, p: str = "pres_raw", order: str = "scan_idx") -> Dat
     return df.where(F.col(order) <= F.col("_m")).drop("_pmax", "_m")
 
 
-def channel_align(df: DataFrame, x: str, shift: str, shifts: list[int], order: str = "scan_idx",
+def channel_align(df: DataFrame, x: str, shift: str, longest: int, order: str = "scan_idx",
                   out: str | None = None) -> DataFrame:
     """Advance ``x`` by the cast's whole-scan shift (negative counts as 0): the
     value k scans later; the last k scans take the cast's last value.
-    ``shifts`` lists the distinct shift values present (one lead each)."""
+
+    ``longest`` is the largest shift of any cast.  Offsets of ``lead`` are
+    literals, so a shift is made digit by digit, in base 8: seven offsets a
+    digit serve all shifts, however many different ones there are."""
     out = out or x
-    w = cast_window(order)
-    k = F.greatest(F.coalesce(F.col(shift).cast("double"), F.lit(0.0)), F.lit(0.0))
-    k = F.floor(k).cast("long")
-    idx = F.col(order)
-    df = df.withColumns({"_k": k, "_last_idx": F.max(idx).over(whole_cast()),
-                         "_last_x": F.max_by(F.col(x), idx).over(whole_cast())})
-    led = F.lit(None).cast("double")
-    for s in sorted({max(int(v), 0) for v in shifts} - {0}):
-        led = F.when(F.col("_k") == s, F.lead(x, s).over(w)).otherwise(led)
-    value = (F.when(F.col("_k") == 0, F.col(x))
-             .when(idx + F.col("_k") > F.col("_last_idx"), F.col("_last_x"))
-             .otherwise(led))
-    return df.withColumn(out, value).drop("_k", "_last_idx", "_last_x")
+    w, idx = cast_window(order), F.col(order)
+    k = F.floor(F.greatest(F.coalesce(F.col(shift).cast("double"), F.lit(0.0)), F.lit(0.0)))
+    df = df.withColumns({"_k": F.least(k, F.lit(MAX_SHIFT)).cast("long"), "_last_idx": F.max(idx).over(whole_cast()),
+                         "_last_x": F.max_by(F.col(x), idx).over(whole_cast()), "_led": F.col(x)})
+    power = 1
+    while power <= min(longest, MAX_SHIFT):
+        digit, led = F.floor(F.col("_k") / power) % 8, F.col("_led")
+        for d in range(1, 8):
+            led = F.when(digit == d, F.lead("_led", d * power).over(w)).otherwise(led)
+        df = df.withColumn("_led", led)
+        power *= 8
+    value = F.when(idx + F.col("_k") > F.col("_last_idx"), F.col("_last_x")).otherwise(F.col("_led"))
+    return df.withColumn(out, value).drop("_k", "_last_idx", "_last_x", "_led")
 
 
 def edge_fill(df: DataFrame, x: str, order: str = "scan_idx", out: str | None = None) -> DataFrame:
@@ -124,10 +126,9 @@ def gap_interpolate(df: DataFrame, x: str, order: str = "scan_idx", out: str | N
     return df.withColumn(out, value).drop("_pt", "_prev", "_next")
 
 
-def loop_edit(df: DataFrame, depth: str = "depth", dt: str = "dt", vmin: str = "loop_min_velocity",
-              order: str = "scan_idx", seq: str = "seq") -> DataFrame:
-    """Drop slow scans and depth reversals on both legs, then number the kept
-    scans from 0 in ``seq``.
+def loop_flag(df: DataFrame, depth: str = "depth", dt: str = "dt", vmin: str = "loop_min_velocity",
+              order: str = "scan_idx", out: str = "loop_kept") -> DataFrame:
+    """Mark the scans that are neither slow nor a depth reversal, on both legs.
 
     The down leg runs to the first scan of greatest depth.  A down-leg scan
     passes the speed test when its descent rate reaches vmin and is kept when
@@ -151,8 +152,15 @@ def loop_edit(df: DataFrame, depth: str = "depth", dt: str = "dt", vmin: str = "
     })
     keep = ((F.col("_down_pass") & (F.col("_deepest").isNull() | (d > F.col("_deepest"))))
             | (F.col("_up_pass") & (F.col("_shallowest").isNull() | (d < F.col("_shallowest")))))
-    kept = df.where(keep).drop("_dmax", "_split", "_down_pass", "_up_pass", "_deepest", "_shallowest")
-    return kept.withColumn(seq, (F.row_number().over(w) - 1).cast("bigint"))
+    return df.withColumn(out, keep).drop("_dmax", "_split", "_down_pass", "_up_pass", "_deepest", "_shallowest")
+
+
+def loop_edit(df: DataFrame, depth: str = "depth", dt: str = "dt", vmin: str = "loop_min_velocity",
+              order: str = "scan_idx", seq: str = "seq") -> DataFrame:
+    """Drop slow scans and depth reversals (``loop_flag``), then number the kept
+    scans from 0 in ``seq``."""
+    kept = loop_flag(df, depth, dt, vmin, order, "_kept").where("_kept").drop("_kept")
+    return kept.withColumn(seq, (F.row_number().over(cast_window(order)) - 1).cast("bigint"))
 
 
 def _block_mean(x: Column, w: WindowSpec) -> Column:
@@ -207,3 +215,21 @@ def wild_edit(df: DataFrame, measures: list[str], order: str = "scan_idx",
         outs[m] = F.when(F.coalesce(blank, F.lit(False)), F.lit(None).cast("double")).otherwise(x)
     tmp = [c for c in df.columns if c.startswith(("_m1_", "_s1_", "_m2_", "_s2_"))]
     return df.withColumns(outs).drop("_nb", "_n", "_own", "_grp", *tmp)
+
+
+def edit_audit(df: DataFrame, spikes: dict[str, str], depth: str = "depth") -> DataFrame:
+    """Per cast, what each cleaning step would remove: scans dropped by loop
+    edit, values blanked by wild edit (``spikes`` maps an output column to the
+    measure it counts), and whether every scan is soak.
+
+    The steps only mark scans here, so the scans are read once and counted in
+    one aggregate on the cast partitioning."""
+    measures = list(spikes.values())
+    df = loop_flag(soak_flag(df), depth)
+    df = df.withColumns({f"_had_{m}": F.col(m).isNotNull() for m in measures})
+    dropped = F.count_if(~F.col("loop_kept"))
+    return wild_edit(df, measures).groupBy(*CAST_KEY).agg(
+        F.count(F.lit(1)).alias("n_scans"), dropped.alias("n_loop_dropped"),
+        (100.0 * dropped / F.count(F.lit(1))).alias("pct_loop_dropped"),
+        *[F.count_if(F.col(f"_had_{m}") & F.col(m).isNull()).alias(name) for name, m in spikes.items()],
+        F.bool_and("is_soak").alias("all_soak"))

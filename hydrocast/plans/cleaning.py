@@ -47,16 +47,10 @@ def with_parameters(scans: DataFrame, configs: DataFrame, bin_size: float | None
     return scans.join(parameter_dimension(configs, bin_size), "cruise_id", how)
 
 
-def parameter_shifts(params: DataFrame) -> tuple[list[int], list[int]]:
-    """Distinct whole-scan oxygen and temperature shifts across cruises, from
-    the per-cruise parameter rows (one small read: window offsets must be
-    literals, so one offset is planned per distinct value)."""
-    rows = params.select("align_oxy_shift", "align_temp_shift").distinct().collect()
-
-    def whole(values) -> list[int]:
-        return sorted({max(int(v), 0) for v in values if v is not None})
-
-    return whole(r[0] for r in rows), whole(r[1] for r in rows)
+def longest_shifts(params: DataFrame) -> tuple[int, int]:
+    """The largest whole-scan oxygen and temperature shift of any cruise."""
+    row = params.agg(F.max("align_oxy_shift"), F.max("align_temp_shift")).first()
+    return tuple(int(min(max(v or 0, 0), series.MAX_SHIFT)) for v in row)
 
 
 def _use(df: DataFrame, params: DataFrame, *names: str) -> DataFrame:
@@ -64,10 +58,11 @@ def _use(df: DataFrame, params: DataFrame, *names: str) -> DataFrame:
     return df.join(params.select("cruise_id", *names), "cruise_id")
 
 
-def clean_scans(scans: DataFrame, params: DataFrame, oxy_shifts: list[int], temp_shifts: list[int]) -> DataFrame:
+def clean_scans(scans: DataFrame, params: DataFrame, oxy_shift: int, temp_shift: int) -> DataFrame:
     """Calibrated scans -> cleaned downcast scans.
 
-    ``params`` is the per-cruise parameter table (``parameter_dimension``).
+    ``params`` is the per-cruise parameter table (``parameter_dimension``), with
+    the largest oxygen and temperature shift in it (``longest_shifts``).
     Adds is_soak, cond_final, o2_aligned, seq, in_situ_temp, SP, t68, theta,
     rho, o2_final, ph_final, chl_final and qc_flag; drops loop-edited scans
     and everything after the first deepest scan.  Scans that already carry
@@ -86,7 +81,7 @@ def clean_scans(scans: DataFrame, params: DataFrame, oxy_shifts: list[int], temp
         ctm = ("ctm_alpha", "ctm_tau", "lpf_time_constant")
         df = recurrence.cast_series_stage(_use(df, params, *ctm), "scan_idx", [
             recurrence.Series("cond_final", "thermal_mass", ["cond_raw", "temp_raw"], ["dt", *ctm])]).drop(*ctm)
-    df = series.channel_align(_use(df, params, "align_oxy_shift"), "o2_umol_l", "align_oxy_shift", oxy_shifts,
+    df = series.channel_align(_use(df, params, "align_oxy_shift"), "o2_umol_l", "align_oxy_shift", oxy_shift,
                               out="o2_aligned").drop("align_oxy_shift")
     df = series.edge_fill(df, "o2_aligned")
     df = df.withColumn("_depth", seawater.depth_from_pressure(
@@ -99,7 +94,7 @@ def clean_scans(scans: DataFrame, params: DataFrame, oxy_shifts: list[int], temp
         recurrence.Series("chl_final", "smooth", ["_chl_adj"], ["lpf_time_constant", "dt"]),
     ]).drop("_chl_adj", "lpf_time_constant")
     df = series.channel_align(_use(df, params, "align_temp_shift"), "in_situ_temp", "align_temp_shift",
-                              temp_shifts, order="seq", out="_t_adv")
+                              temp_shift, order="seq", out="_t_adv")
     # The advanced temperature has no value for the last k scans; those stay NULL.
     df = df.withColumn("_t_adv", F.when(F.col("seq") + F.greatest(F.floor(F.coalesce(
         F.col("align_temp_shift"), F.lit(0.0))), F.lit(0)) <= F.max("seq").over(series.whole_cast()),
@@ -143,14 +138,13 @@ def scan_cleaning(scans: DataFrame, configs: DataFrame | None = None, stations:
     station table) the per-cast columns are joined back to the cleaned scans.
     ``params`` may be given instead of ``configs`` when already built."""
     params = parameter_dimension(configs) if params is None else params
-    oxy, temp = parameter_shifts(params)
-    cleaned = clean_scans(scans, params, oxy, temp)
+    cleaned = clean_scans(scans, params, *longest_shifts(params))
     if stations is None:
         return cleaned
     return cleaned.join(stations.select(*CAST_KEY, *PER_CAST), CAST_KEY, "left")
 
 
-__all__ = ["CAST_KEY", "bin_profiles", "clean_scans", "parameter_dimension", "parameter_shifts",
+__all__ = ["CAST_KEY", "bin_profiles", "clean_scans", "longest_shifts", "parameter_dimension",
            "scan_cleaning", "with_parameters"]
 
 

@@ -7,7 +7,9 @@ import random
 
 import pytest
 
+from hydrocast.operators import profiles
 from hydrocast.operators.ranking import group_cumsum, group_rank
+from hydrocast.tables import read_table
 
 
 def test_hot_group_rank_and_running_sum(spark):
@@ -43,3 +45,22 @@ def test_hot_group_rank_and_running_sum(spark):
         rank, cum = want[(r.g, r.k)]
         assert r.rk == rank
         assert r.cum == pytest.approx(cum, rel=1e-12)
+
+
+def test_a_page_equals_that_page_of_the_whole_ranking(spark, data_dir):
+    bins = read_table(spark, f"{data_dir}/odd", "profile_bins")
+    ranked = {}
+    for r in profiles.select_bins(bins, hi=400).collect():
+        ranked.setdefault((r.cruise_id, r.station_id), []).append((r.dbar_bin, r.time_iso, r.filename))
+    for page in (1, 3):
+        found = {}
+        for r in profiles.profile_page(bins, page, hi=400).collect():
+            assert r.page == page
+            found.setdefault((r.cruise_id, r.station_id), {})[r.row_rank] = (r.dbar_bin, r.time_iso, r.filename)
+        first = 15 * (page - 1)
+        assert found == {k: dict(enumerate(sorted(v)[first:first + 15], first + 1)) for k, v in ranked.items() if len(v) > first}
+
+
+def test_a_page_read_stores_nothing_and_sorts_slices_only(spark, data_dir):
+    plan = profiles.profile_page(read_table(spark, f"{data_dir}/odd", "profile_bins"), 2)._jdf.queryExecution().executedPlan().toString()
+    assert "Scan ExistingRDD" not in plan and "rangepartitioning" not in plan

@@ -46,9 +46,35 @@ def test_downcast_keeps_first_maximum(spark):
 
 def test_channel_align_example(spark):
     df = cast(spark, [1, 2, 3, 4, 5], column="x", shift=2)
-    assert ordered(series.channel_align(df, "x", "shift", [2], out="y"), "y") == [3, 4, 5, 5, 5]
+    assert ordered(series.channel_align(df, "x", "shift", 2, out="y"), "y") == [3, 4, 5, 5, 5]
     df0 = cast(spark, [1, 2, 3], column="x", shift=-3)
-    assert ordered(series.channel_align(df0, "x", "shift", [-3], out="y"), "y") == [1, 2, 3]
+    assert ordered(series.channel_align(df0, "x", "shift", 0, out="y"), "y") == [1, 2, 3]
+
+
+@pytest.mark.parametrize("shift", [0, 7, 8, 29, 63, 99, 100, 512, 1e12])
+def test_channel_align_with_many_shifts(spark, shift):
+    values = [None if i % 11 == 3 else i * i for i in range(100)]
+    got = ordered(series.channel_align(cast(spark, values, column="x", shift=shift), "x", "shift", 10**12, out="y"), "y")
+    k = min(int(shift), 100)
+    assert got == values[k:] + [values[-1]] * k
+
+
+def test_edit_audit_counts_what_the_steps_remove(spark):
+    rng = np.random.default_rng(4)
+    depth = np.concatenate([np.cumsum(rng.normal(0.2, 0.3, 150)), np.cumsum(rng.normal(-0.25, 0.3, 90)) + 30])
+    x = rng.normal(size=240)
+    x[[20, 77, 200]] = 60.0
+    x[[5, 6]] = np.nan
+    rows = [("c", "k", i, float(d), None if np.isnan(v) else float(v)) for i, (d, v) in enumerate(zip(depth, x, strict=True))]
+    constants = {"dt": 0.25, "loop_min_velocity": 0.25, "min_depth_floor": 1e6, "soak_window_size": 5.0, "wild_std_pass1": 2.0,
+                 "wild_std_pass2": 5.0, "wild_scans_per_block": 100.0, "wild_distance_to_mean": 0.0}
+    df = spark.createDataFrame(rows, "cruise_id string, file_key string, scan_idx long, pres_raw double, x double")
+    df = df.withColumns({k: F.lit(v) for k, v in constants.items()})
+    found = series.edit_audit(df, {"spikes_x": "x"}, depth="pres_raw").first()
+    dropped = 240 - len(brute_loop_edit(depth, 0.25, 0.25))
+    spikes = int(np.isnan(brute_wild(x, 100, 2, 5, 0)).sum()) - 2
+    assert spikes == 3
+    assert tuple(found) == ("c", "k", 240, dropped, pytest.approx(dropped / 2.4), spikes, True)
 
 
 def test_edge_fill_and_gap_interpolate(spark):
@@ -119,8 +145,8 @@ def test_wild_edit_matches_brute_force(spark, n, block):
 def test_casts_do_not_affect_each_other(spark):
     a = cast(spark, [1, 2, 3, 4, 5], column="x", key="a", shift=1)
     b = cast(spark, [10, 20], column="x", key="b", shift=1)
-    both = series.channel_align(a.unionByName(b), "x", "shift", [1], out="y")
-    alone = series.channel_align(a, "x", "shift", [1], out="y")
+    both = series.channel_align(a.unionByName(b), "x", "shift", 1, out="y")
+    alone = series.channel_align(a, "x", "shift", 1, out="y")
     assert ordered(both.where(F.col("file_key") == "a"), "y") == ordered(alone, "y")
 
 

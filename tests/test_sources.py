@@ -96,7 +96,7 @@ XML = """<?xml version="1.0"?>
 <Sensor index="1"><TemperatureSensor><A0>9</A0><A1>9</A1><A2>9</A2><A3>9</A3></TemperatureSensor></Sensor>
 <Sensor index="2"><ConductivitySensor>
 <Coefficients equation="0"><G>7</G></Coefficients>
-<Coefficients equation="1"><G>-1.0</G><H>0.15</H><I>-2e-4</I><J>3e-5</J><CPcor>-9.57e-008</CPcor><CTcor>3.25e-006</CTcor><WBOTC>0</WBOTC></Coefficients>
+<Coefficients equation="1"><G>-1.0</G><H>0.15</H><I>-2e-4</I><J>3e-5</J><CPcor>-8.1e-008</CPcor><CTcor>4.5e-006</CTcor><WBOTC>0</WBOTC></Coefficients>
 </ConductivitySensor></Sensor>
 <Sensor index="3"><OxygenSensor><CalibrationCoefficients equation="0"><Soc>5</Soc></CalibrationCoefficients></OxygenSensor></Sensor>
 </SensorArray></Instrument></SBE_InstrumentConfiguration>"""
@@ -106,7 +106,7 @@ def test_calibration_table_and_missing_items(spark):
     df = spark.createDataFrame([(1, "c1", "cruises/c1/calibration.xmlcon", XML)], SCHEMAS["calibrations"])
     row = cal.calibration_table(df).first()
     assert row.temperature.a0 == pytest.approx(1.2e-3) and row.temperature.a2 is None
-    assert row.conductivity.g == -1.0 and row.conductivity.cpcor == pytest.approx(-9.57e-8)
+    assert row.conductivity.g == -1.0 and row.conductivity.cpcor == pytest.approx(-8.1e-8)
     assert row.oxygen is None and row.pressure is None
     missing = {r.missing for r in cal.missing_items(df).collect()}
     assert missing == {"PressureSensor", "OxygenSensor equation 1", "pH_Sensor", "FluoroWetlabECO_AFL_FL_Sensor"}
