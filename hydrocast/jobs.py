@@ -21,7 +21,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hydrocast.functions import seawater
-from hydrocast.operators import binning, checks, comparisons, profiles, recurrence, sections, series
+from hydrocast.operators import (binning, checks, comparisons, nearby, oxygen_lag, profiles, recurrence, sections, series,
+                                 water_masses)
 from hydrocast.operators.stations import coordinate_normalize as _coordinates
 from hydrocast.operators.stations import cruise_median_position as _medians
 from hydrocast.params import DEFAULTS
@@ -156,6 +157,22 @@ def cast_profile_diff(spark: SparkSession, base: str) -> DataFrame:
     return comparisons.cast_profile_diff(_t(spark, base, "profile_bins"), _t(spark, base, "profile_rebuilds"))
 
 
+def duplicate_casts(spark: SparkSession, base: str, max_s: float = 60.0, max_km: float = 1.0) -> DataFrame:
+    """Casts that the archive would hold twice once the newer build is stored."""
+    return nearby.duplicate_casts(_t(spark, base, "profile_bins"), _t(spark, base, "profile_rebuilds"), max_s, max_km)
+
+
+def repeat_cast_drift(spark: SparkSession, base: str, max_km: float = 50.0, min_dbar: float = 200.0) -> DataFrame:
+    """Deep water of each cast minus that of the latest earlier cast nearby."""
+    return nearby.repeat_cast_drift(_t(spark, base, "profile_bins"), max_km, min_dbar)
+
+
+def oxygen_lag_fit(spark: SparkSession, base: str, max_shift: int = 40, min_dbar: float = 10.0) -> DataFrame:
+    """Per cruise, how well the two legs agree for each oxygen advance in scans."""
+    scans = _calibrated(spark, base).where(F.col("pressure").isNotNull())
+    return oxygen_lag.oxygen_lag_fit(scans, max_shift, min_dbar)
+
+
 def cruise_setup_validate(spark: SparkSession, base: str) -> DataFrame:
     """Check every cruise before its casts are read, and store the parameter,
     calibration and station tables of the ready ones."""
@@ -574,6 +591,16 @@ def variable_ranges(spark: SparkSession, base: str, **choice) -> DataFrame:
     return profiles.variable_ranges(_sel(spark, base, choice))
 
 
+def isopycnal_properties(spark: SparkSession, base: str, step: float = 0.5) -> DataFrame:
+    """Properties of every cast on surfaces of equal potential density."""
+    return water_masses.isopycnal_properties(_bins(spark, base), step)
+
+
+def regional_climatology(spark: SparkSession, base: str, cell: float = 5.0, layer: float = 10.0) -> DataFrame:
+    """Mean state by region, calendar month and pressure layer over all cruises."""
+    return water_masses.regional_climatology(_bins(spark, base), cell, layer)
+
+
 def cruise_list(spark: SparkSession, base: str) -> DataFrame:
     """Distinct cruises in the stored profiles."""
     return profiles.cruise_list(_bins(spark, base))

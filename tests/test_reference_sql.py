@@ -12,7 +12,7 @@ from hydrocast import jobs
 from hydrocast.oracles import ORACLES
 from tests.compare import assert_same_bag
 
-TABLES = ["hex_lines", "calibrations", "cruise_configs", "station_logs", "profile_bins"]
+TABLES = ["hex_lines", "calibrations", "cruise_configs", "station_logs", "profile_bins", "profile_rebuilds"]
 
 
 def _duckdb(base: str, sql: str):
