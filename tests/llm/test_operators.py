@@ -108,8 +108,30 @@ def test_benchmark_hits_and_offsets(spark, odd):
     assert text[found[0].spans[1].start:found[0].spans[1].end] == "short ONE"
     assert found[1].n_hit == 0
     assert contamination.drop_contaminated(odd, items).count() == odd.count()
-    with pytest.raises(ValueError):
-        contamination.find_items(odd, items, max_chars=10)
+
+
+def test_benchmark_in_parts_gives_the_hits_of_one_automaton(spark, odd):
+    """Against brute force over all windows, and with many small automata."""
+    draw = random.Random(8)
+    items = [(i, " ".join(draw.choice("abcde") for _ in range(draw.randrange(1, 12)))) for i in range(40)] + [(None, "a b"), (50, "")]
+    texts = [" ".join(draw.choice("abcde") for _ in range(draw.randrange(0, 60))) for _ in range(40)]
+    docs = documents(spark, [*enumerate(texts), (0, texts[0]), (None, texts[1]), (99, None)])
+    table = spark.createDataFrame(items, "item_id long, text string")
+    whole, parts = (Counter(str(r) for r in contamination.find_items(docs, table, window=5, max_chars=m).collect()) for m in (10**6, 60))
+    assert whole == parts and whole.total() == 43
+    windows = {i: {tuple(w[k:k + 5]) for k in range(max(1, len(w) - 4))} for i, t in items if (w := t.split())}
+    for r in contamination.find_items(docs, table, window=5).where("doc_id < 90").collect():
+        words, hit, found = texts[r.doc_id].split(), set(), set()
+        for i, keys in windows.items():
+            for key in keys:
+                for k in range(len(words) - len(key) + 1):
+                    if tuple(words[k:k + len(key)]) == key:
+                        hit |= set(range(k, k + len(key)))
+                        found |= {str(i)} - {"None"}
+        assert (r.n_words, r.n_hit, r["items"]) == (len(words), len(hit), sorted(found))
+    kept = [Counter(r.doc_id for r in contamination.drop_contaminated(docs, table, 5, m).collect()) for m in (10**6, 60)]
+    assert kept[0] == kept[1] and 0 < kept[0].total() < 43
+    assert contamination.drop_contaminated(odd, table, max_chars=10).columns == odd.columns
 
 
 def test_packing_keeps_every_token(spark, odd):
