@@ -93,6 +93,9 @@ class Model:
         return languages[top], float(sure * (votes[top] / (len(languages) - 1) if len(languages) > 1 else 1.0))
 
 
+SPARE = 4  # rows considered for each one wanted, since some have no letters or repeat
+
+
 def train(texts: list[np.ndarray], langs: list[str]) -> Model:
     known = sorted(set(langs))
     members: dict[str, list[str]] = {}
@@ -113,10 +116,15 @@ def train(texts: list[np.ndarray], langs: list[str]) -> Model:
 
 
 def learn(labelled: DataFrame, per_language: int = 600, max_languages: int = 40) -> Model:
-    """Fit on (doc_id, text, lang); reads at most per_language * max_languages rows' features."""
+    """Fit on (doc_id, text, lang); reads at most per_language * max_languages rows' features.
+
+    Of each language the rows with the smallest hashes are taken.  Its number of
+    rows tells how small these are about, so only a few times as many are sorted."""
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     order = F.xxhash64(F.col("doc_id"), F.lit("language"))
-    chosen = (usable.select("doc_id", "lang", order.alias("o"))
+    sizes = labelled.where("lang is not null").groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
+    small = F.col("o") / 2.0**63 <= 2.0 * SPARE * per_language / F.col("n") - 1  # hashes lie evenly from -2^63 to 2^63
+    chosen = (usable.select("doc_id", "lang", order.alias("o")).join(sizes, "lang").where(small)
               .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("o")))
               .where(F.col("place") <= per_language).orderBy("place", "lang").limit(per_language * max_languages)
               .select("doc_id", "lang"))
