@@ -58,27 +58,30 @@ def process_batch(batch: DataFrame, batch_id: int, root: str, buckets: int = CAS
     spark = batch.sparkSession
     paths = _paths(root)
     p = F.col("path")
-    # The batch is read for the emptiness check, the line-store write and the
-    # touched buckets; keep it for the duration of this batch only.
     keyed = (batch.where(p.rlike(hx.CAST_PATH))
              .withColumns({"cruise_id": F.regexp_extract(p, hx.CAST_PATH, 1),
                            "bucket": cast_bucket(F.regexp_extract(p, hx.CAST_PATH, 2), buckets),
-                           "batch": F.lit(int(batch_id)).cast("bigint")})).persist()
-    try:
-        if keyed.isEmpty():
-            return
-        _overwrite(keyed, paths["lines"], "cruise_id", "bucket", "batch")
-        touched = keyed.select(*STORE_KEY).distinct()
-        stored = spark.read.schema(LINE_STORE).parquet(paths["lines"]).join(touched, STORE_KEY, "left_semi")
-        decoded = hx.hex_scan_decode(stored.select("line_id", "path", "line_no", "text", "received_ts"))
-        decoded = decoded.withColumn("bucket", cast_bucket(F.col("file_key"), buckets))
-        empty = (touched.join(decoded.select(*STORE_KEY).distinct(), STORE_KEY, "left_anti")
-                 .select(F.lit(None).cast("bigint").alias("scan_idx"), *STORE_KEY))
-        cols = [c for c in hx.DECODED_COLUMNS if c != "cruise_id"]
-        out = decoded.select(*cols, *STORE_KEY).unionByName(empty, allowMissingColumns=True)
-        _overwrite(out, paths["scans"], *STORE_KEY)
-    finally:
-        keyed.unpersist()
+                           "batch": F.lit(int(batch_id)).cast("bigint")}))
+    if keyed.isEmpty():
+        return
+    _overwrite(keyed, paths["lines"], "cruise_id", "bucket", "batch")
+    touched, stored = touched_lines(spark, root, batch_id)
+    decoded = hx.hex_scan_decode(stored.select("line_id", "path", "line_no", "text", "received_ts"))
+    decoded = decoded.withColumn("bucket", cast_bucket(F.col("file_key"), buckets))
+    empty = (touched.join(decoded.select(*STORE_KEY).distinct(), STORE_KEY, "left_anti")
+             .select(F.lit(None).cast("bigint").alias("scan_idx"), *STORE_KEY))
+    cols = [c for c in hx.DECODED_COLUMNS if c != "cruise_id"]
+    out = decoded.select(*cols, *STORE_KEY).unionByName(empty, allowMissingColumns=True)
+    _overwrite(out, paths["scans"], *STORE_KEY)
+
+
+def touched_lines(spark: SparkSession, root: str, batch_id: int) -> tuple[DataFrame, DataFrame]:
+    """The cast buckets that a stored batch has lines for, and all lines of these
+    buckets.  The buckets are read from the batch's own folders, so their filter
+    reaches the partitions of the line store and other buckets stay unread."""
+    lines = spark.read.schema(LINE_STORE).parquet(_paths(root)["lines"])
+    touched = lines.where(F.col("batch") == int(batch_id)).select(*STORE_KEY).distinct()
+    return touched, lines.join(F.broadcast(touched), STORE_KEY, "left_semi")  # at most one row per folder of the batch
 
 
 def decoded_table(spark: SparkSession, root: str) -> DataFrame:

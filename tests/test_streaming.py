@@ -6,9 +6,11 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 
+from pyspark.sql import functions as F
+
 from hydrocast.sources import hex as hx
 from hydrocast.streaming import hex_stream
-from hydrocast.tables import SCHEMAS
+from hydrocast.tables import SCHEMAS, read_table
 from tests.compare import assert_same_bag
 
 T0 = dt.datetime(2025, 5, 1, 6, 0, 0)
@@ -44,3 +46,15 @@ def test_stream_matches_batch_after_restart(spark):
     expected = hx.hex_scan_decode(everything)
     assert_same_bag(result, expected.toPandas())
     assert {r.file_key for r in result.select("file_key").distinct().collect()} == {"a", "c"}
+
+
+def test_a_batch_reads_only_the_buckets_it_touched(spark, data_dir):
+    lines = read_table(spark, f"{data_dir}/sf0.001", "hex_lines")
+    root = tempfile.mkdtemp(prefix="stream-pruning-")
+    paths = [r[0] for r in lines.where(F.col("path").rlike(hx.CAST_PATH)).select("path").distinct().orderBy("path").limit(3).collect()]
+    for number, path in enumerate(paths):
+        hex_stream.process_batch(lines.where(F.col("path") == path), number, root)
+    touched, stored = hex_stream.touched_lines(spark, root, 2)
+    assert touched.count() == 1
+    assert "dynamicpruning" in stored._jdf.queryExecution().executedPlan().toString()
+    assert {r[0] for r in stored.select("path").distinct().collect()} == {paths[2]}
