@@ -22,6 +22,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hydrocast.llm.words import map_rows
+from hydrocast.operators.joins import bounded_broadcast
+from hydrocast.session import materialize
 
 SIZE = 4096
 # ISO 639-1 codes by family; a language not listed forms a family of its own.
@@ -122,7 +124,8 @@ def learn(labelled: DataFrame, per_language: int = 600, max_languages: int = 40)
     rows tells how small these are about, so only a few times as many are sorted."""
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     order = F.xxhash64(F.col("doc_id"), F.lit("language"))
-    sizes = labelled.where("lang is not null").groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
+    sizes = materialize(labelled.where("lang is not null").groupBy("lang").agg(F.count(F.lit(1)).alias("n")))
+    sizes = bounded_broadcast(sizes, sizes)  # the filter below must come before rows meet by language
     small = F.col("o") / 2.0**63 <= 2.0 * SPARE * per_language / F.col("n") - 1  # hashes lie evenly from -2^63 to 2^63
     chosen = (usable.select("doc_id", "lang", order.alias("o")).join(sizes, "lang").where(small)
               .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("o")))
