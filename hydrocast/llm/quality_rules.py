@@ -15,12 +15,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from math import log2
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hydrocast.llm.words import GAP, bind, word_array
-from hydrocast.session import materialize
+from hydrocast.session import materialize, storage_root
 
 SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 50
@@ -202,7 +203,10 @@ def judge(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that pass, with all their columns."""
-    stats = docs.select("doc_id", text_statistics(F.col("text")).alias("stats"))
-    rules = learn_rejections(labelled_statistics(stats, labels))
-    return docs.where(bind(text_statistics(F.col("text")), lambda s: verdict(rules, s)))
+    """The documents that pass, with all their columns.  They are stored with
+    their statistics, which cost more to compute than to write and read."""
+    spark, path = docs.sparkSession, f"{storage_root(docs.sparkSession)}/measured-{uuid4().hex}"
+    docs.select(F.struct("*").alias("row"), text_statistics(F.col("text")).alias("stats")).write.parquet(path)
+    measured = spark.read.parquet(path)
+    rules = learn_rejections(labelled_statistics(measured.select("row.doc_id", "stats"), labels))
+    return measured.where(verdict(rules, F.col("stats"))).select("row.*")
