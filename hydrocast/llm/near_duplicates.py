@@ -72,11 +72,34 @@ class Parts:
 
     Sizes fall into classes; linked sets lie in the same or neighbouring
     classes, and each set gets keys for its class and the next.
+
+    Parts without elements look alike in unrelated sets.  There are therefore
+    ``spare`` more parts than needed: linked sets then agree on more than
+    ``spare`` parts, so a set with at most that many empty ones agrees on one
+    with elements and needs no keys for the empty ones.  Few sets have more.
     """
 
     def __init__(self, least: float) -> None:
         self.least = least
         self.step = math.log(1 / least) * 1.0001
+        self.known: dict[int, tuple[int, int]] = {}
+
+    def count(self, group: int) -> tuple[int, int]:
+        """(parts, spare) of a size class."""
+        if group not in self.known:
+            needed = int(2 * math.exp((group + 1) * self.step) * (1 - self.least) / (1 + self.least) + 1e-6) + 1
+            smallest = math.exp((group - 1) * self.step)
+            spare = 0
+            while needed > 1:
+                parts = needed + spare
+                blank = math.exp(-smallest / parts)
+                spread = parts * blank * (1 - (1 + smallest / parts) * blank)
+                enough = math.ceil(parts * blank + 3 * math.sqrt(max(0.0, spread)))
+                if enough <= spare:
+                    break
+                spare = max(spare + 1, (spare + enough) // 2)
+            self.known[group] = needed + spare, spare
+        return self.known[group]
 
     def keys(self, elements: np.ndarray) -> np.ndarray:
         own = int(math.log(len(elements)) / self.step)
@@ -84,11 +107,12 @@ class Parts:
         high = elements >> np.uint64(32)
         out = []
         for group in (own, own + 1):
-            largest = math.exp((group + 1) * self.step)
-            parts = int(2 * largest * (1 - self.least) / (1 + self.least) + 1e-6) + 1
+            parts, spare = self.count(group)
             edge = np.searchsorted((high * np.uint64(parts)) >> np.uint64(32), np.arange(parts + 1, dtype=np.uint64))
             held = sums[edge[1:]] - sums[edge[:-1]]
-            out.append(_mix(_mix(held) + np.arange(parts, dtype=np.uint64) * _ODD[0] + np.array([group], np.uint64) * _ODD[1]))
+            keys = _mix(_mix(held) + np.arange(parts, dtype=np.uint64) * _ODD[0] + np.array([group], np.uint64) * _ODD[1])
+            full = edge[1:] > edge[:-1]
+            out.append(keys[full] if parts - full.sum() <= spare else keys)
         return np.concatenate(out)
 
 

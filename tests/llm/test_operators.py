@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import math
 import os
 import random
 from collections import Counter
 from itertools import combinations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -75,6 +77,25 @@ def test_later_copies_of_long_passages_go(spark, odd):
     assert repeated_lines.remove_repeated_passages(odd).count() == odd.count()
 
 
+@pytest.mark.parametrize("least", [0.8, 0.9])
+def test_part_keys_join_similar_sets_and_keep_unrelated_ones_apart(least):
+    draw = np.random.default_rng(4)
+    parts = near_duplicates.Parts(least)
+    strangers = []
+    for size in (1, 2, 5, 9, 20, 45, 100, 333, 1000, 2500) * 20:
+        elements = np.unique(draw.integers(0, 2**64, size, np.uint64))
+        strangers.append(np.unique(parts.keys(elements)))
+        lost = draw.integers(0, int(size * (1 - least) / (1 + least)) + 1)  # as many elements are replaced
+        other = np.unique(np.concatenate([draw.permutation(elements)[lost:], draw.integers(0, 2**64, lost, np.uint64)]))
+        shared = len(np.intersect1d(elements, other))
+        assert shared >= least * (len(elements) + len(other) - shared)
+        assert len(np.intersect1d(parts.keys(elements), parts.keys(other)))
+        fewer = np.sort(draw.permutation(elements)[:math.ceil(least * size)])
+        assert len(np.intersect1d(parts.keys(elements), parts.keys(fewer)))
+    _, uses = np.unique(np.concatenate(strangers), return_counts=True)
+    assert (uses > 1).sum() < 0.001 * len(uses)
+
+
 @pytest.mark.parametrize("seed", range(3))
 def test_every_passage_cut_survives_in_its_first_copy(spark, seed):
     """Overlapping and periodic runs, against brute force over all runs of lines."""
@@ -220,6 +241,16 @@ def test_license_notices(spark, odd):
     assert licenses.license_summary(odd).where("license is not null").count() == 0
 
 
+def test_short_license_notices_and_tags(spark):
+    said = {"This work is licensed under CC BY 4.0.": "CC-BY-4.0", "Licensed under CC BY-SA 4.0": "CC-BY-SA-4.0",
+            "Released under the GPL v3 license": "GPL-3.0", "Released under the GPL v2 license": "GPL-2.0",
+            "SPDX-License-Identifier: EPL-2.0": None, "SPDX-License-Identifier: ISC": None, "Released under the license of the lake": None,
+            **{f"// SPDX-License-Identifier: {name}": name for name in licenses.NOTICES}}
+    docs = documents(spark, [(i, f"some words before\n{text}\nand some after") for i, text in enumerate(said)])
+    found = {r.doc_id: r.license for r in licenses.license_summary(docs).collect()}
+    assert {text: found[i] for i, text in enumerate(said)} == said
+
+
 def test_license_notices_inside_lines_and_full_texts(spark):
     full = {name: text for name, text in licenses.templates() if len(text) > 500}
     rows = [(1, "This project is released under the MIT License."), (2, "Own words.\nLicensed under the Apache License,\nVersion 2.0. More words"),
