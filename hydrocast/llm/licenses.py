@@ -39,7 +39,14 @@ NOTICES = {
     "MIT": "Released under the MIT License.",
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
 }
-
+# Short forms of names that notices also use.
+SHORT_NOTICES = {
+    "Apache-2.0": "Released under the Apache 2.0 license.",
+    "CC-BY-4.0": "Licensed under CC BY 4.0.",
+    "GPL-2.0": "Released under the GPL v2 license.",
+    "GPL-3.0": "Released under the GPL v3 license.",
+    "LGPL-3.0": "Released under the LGPL v3 license.",
+}
 
 TEXTS = Path(__file__).with_name("license_texts")
 _GAP = r"[^\p{L}\p{N}]+"
@@ -47,8 +54,10 @@ _LONG = 40  # pairs from which single words, not pairs, tell whether a text is w
 
 
 def templates() -> list[tuple[str, str]]:
-    """(licence, text) of all notices and full licence texts."""
-    return sorted([*NOTICES.items(), *((p.stem, p.read_text("utf-8")) for p in TEXTS.glob("*.txt"))])
+    """(licence, text) of all notices, SPDX tags and full licence texts."""
+    # a tag with a name of one word drops its first word: the other words alone would come near enough
+    tags = ((name, f"{'SPDX-' if '-' in name else ''}License-Identifier: {name}") for name in NOTICES)
+    return sorted([*NOTICES.items(), *SHORT_NOTICES.items(), *tags, *((p.stem, p.read_text("utf-8")) for p in TEXTS.glob("*.txt"))])
 
 
 def _placed_words(text: Column) -> Column:

@@ -192,7 +192,6 @@ def test_sequence_probabilities_sum_to_one(spark):
     counts = sequence_model.count_words(docs)
     model = sequence_model.train(docs, counts, states=3, vocabulary=4)
     assert abs(model.emit.sum(0) - 1).max() < 1e-9 and abs(model.move.sum(1) - 1).max() < 1e-9
-    import numpy as np
     ids = np.array([0, 3, 1, 4])  # brute force over all state paths
     total = sum(model.start[p[0]] * np.prod([model.emit[i, s] for i, s in zip(ids, p, strict=True)])
                 * np.prod([model.move[a, b] for a, b in zip(p, p[1:], strict=False)])
