@@ -73,7 +73,7 @@ def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Place of every piece of every document in training sequences of 2048 tokens."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE)
-    return packing.pack(table(spark, folder, "documents"), path, with_ids=False).drop("ids")
+    return packing.pack(table(spark, folder, "documents"), path, with_ids=False)
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -36,7 +36,7 @@ from hydrocast.session import materialize
 TOKENIZER_FILE = "word_bpe_49k.json"
 CLOSING = 0
 
-PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, ids array<int>"
+PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 Packing = list[list[int]]
 
 
@@ -145,7 +145,7 @@ def tokenise(docs: DataFrame, tokenizer: str, capacity: int = 2048, with_ids: bo
                                                  names=["doc_id", "piece", "start", "length", "ids_crc32", "ids"])
         pa.default_memory_pool().release_unused()  # the worker process lives on beside later stages
 
-    return docs.select("doc_id", "text").mapInArrow(run, PIECES)
+    return docs.select("doc_id", "text").mapInArrow(run, f"{PIECES}, ids array<int>")
 
 
 def best_fit(lengths: list[int], capacity: int, groups: Packing | None = None) -> Packing:
@@ -251,11 +251,12 @@ def plan(pieces: DataFrame, capacity: int, islands: int, epochs: int) -> DataFra
 
 def pack(docs: DataFrame, tokenizer: str, capacity: int = 2048, with_ids: bool = True, block_pieces: int = 20_000,
          islands: int = 2, epochs: int = 2) -> DataFrame:
-    """Pieces of all documents with the sequence and the offset each one gets."""
-    pieces = materialize(tokenise(docs, tokenizer, capacity, with_ids))
+    """Pieces of all documents with the sequence and the offset each one gets,
+    and their token ids if asked for."""
+    stored = materialize(tokenise(docs, tokenizer, capacity, with_ids).withColumn("row", F.monotonically_increasing_id()))
+    pieces = stored.drop("ids")  # places are given without token ids, which would fill a task's memory
     blocks = max(1, round(pieces.count() / block_pieces))
-    deal = F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(blocks))
-    pieces = pieces.withColumn("block", deal)
+    pieces = pieces.withColumn("block", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(blocks)))
     packed = plan(pieces, capacity, islands, epochs)
 
     def place(rows: pa.Table, plans: pa.Table) -> pa.Table:
@@ -263,14 +264,13 @@ def pack(docs: DataFrame, tokenizer: str, capacity: int = 2048, with_ids: bool =
         groups = plans.column("groups")[0].as_py()
         slots = np.array([(n, at, start) for at, g in enumerate(groups) for n, start in zip(g, np.cumsum([0, *g[:-1]]).tolist(), strict=True)])
         slots = slots[np.argsort(slots[:, 0], kind="stable")]
-        # the rows stay as they came, in batches: sorting them would copy all token ids at once
-        order = pc.sort_indices(rows.select(["length", "doc_id", "piece"]),
-                                sort_keys=[(c, "ascending") for c in ("length", "doc_id", "piece")]).to_numpy()
-        given = np.empty((len(order), 2), np.int64)
-        given[order] = slots[:, 1:]
+        rows = rows.sort_by([(c, "ascending") for c in ("length", "doc_id", "piece")])
         block = plans.column("block")[0].as_py()
-        return (rows.drop_columns(["block"]).append_column("sequence_id", pa.array((block << 32) + given[:, 0]))
-                .append_column("offset", pa.array(given[:, 1])))
-
-    return (pieces.groupBy("block").cogroup(packed.groupBy("block"))
-            .applyInArrow(place, PIECES + ", sequence_id long, offset long"))
+        return (rows.drop_columns(["block"]).append_column("sequence_id", pa.array((block << 32) + slots[:, 1]))
+                .append_column("offset", pa.array(slots[:, 2])))
+
+    placed = (pieces.groupBy("block").cogroup(packed.groupBy("block"))
+              .applyInArrow(place, f"{PIECES}, row long, sequence_id long, offset long"))
+    if with_ids:
+        placed = placed.join(stored.select("row", "ids"), "row")
+    return placed.drop("row")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 import random
+import zlib
 from collections import Counter
 from itertools import combinations
 
@@ -160,7 +161,8 @@ def test_packing_keeps_every_token(spark, odd):
     pieces = packing.pack(odd, path, capacity=256, block_pieces=50).collect()
     plain = packing.Tokenizer.from_file(path)
     total = sum(len(plain.encode(r.text or "", add_special_tokens=False).ids) + 1 for r in odd.collect())
-    assert sum(p.length for p in pieces) == total == sum(len(p.ids) for p in pieces)
+    assert sum(p.length for p in pieces) == total
+    assert all((len(p.ids), zlib.crc32(np.array(p.ids, "<u4").tobytes())) == (p.length, p.ids_crc32) for p in pieces)
     by_sequence = {}
     for p in sorted(pieces, key=lambda p: (p.sequence_id, p.offset)):
         assert p.offset == by_sequence.get(p.sequence_id, 0)
