@@ -1,11 +1,13 @@
 """Hidden Markov language model of whole texts.
 
-Latent states emit the words of a text and one end mark.  The most frequent
-``vocabulary`` words have their own emission probability in each state; all
-other words share one symbol per state and are told apart by their smoothed
-frequency, so the model is a proper distribution over texts of any words.
-
-Training first fits a start on a bounded set of documents, then runs
+Latent states emit the words of a text and one end mark.  Every word that
+occurs ``least`` times has its own emission probability in each state, so the
+vocabulary grows with the corpus; rarer words share one symbol per state and
+are told apart by their smoothed frequency, so the model is a proper
+distribution over texts of any words.  ``vocabulary`` only bounds memory: a
+task takes about 250 bytes a word, and beyond it the most frequent words count.
+
+Training first fits a start on blocks of a bounded set of documents, then runs
 Baum-Welch over every training document: tasks add up expected counts over
 blocks of ``BLOCK`` tokens, Spark sums them, and the next round starts from
 the sums.  Scoring runs the scaled forward recursion over each whole text
@@ -57,12 +59,13 @@ def count_words(docs: DataFrame) -> DataFrame:
     return materialize(counts.where(F.col("n") > 0))
 
 
-def frequent_words(counts: DataFrame, most: int) -> tuple[list[str], list[int]]:
-    """Words and counts of at most ``most`` words, most frequent first.
+def frequent_words(counts: DataFrame, most: int, least: int = 1) -> tuple[list[str], list[int]]:
+    """Words and counts of at most ``most`` words that occur ``least`` times, most frequent first.
 
     The number of words per count tells where to cut, so only the words taken
     leave the executors.  Words that tie at the cut stay out.
     """
+    counts = counts.where(F.col("n") >= least)
     sizes = counts.groupBy("n").count().orderBy(F.desc("n")).limit(most + 1).toArrow()
     held = np.cumsum(sizes.column("count").to_numpy())
     fit = int(np.searchsorted(held, most, side="right"))
@@ -115,7 +118,7 @@ def forward(model: Model, sequences: list[np.ndarray]) -> np.ndarray:
 def expected_counts(model: Model, sequences: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Expected starts, block starts, moves and emissions (Baum-Welch E-step)."""
     states, symbols = len(model.start), len(model.emit)
-    start, follow, move, emit = np.zeros(states), np.zeros(states), np.zeros((states, states)), np.zeros((symbols, states))
+    start, follow, move, emit = np.zeros(states), np.zeros(states), np.zeros((states, states)), np.zeros((states, symbols))
     blocks = [(s[i:i + BLOCK], i == 0) for s in sequences for i in range(0, len(s), BLOCK)]
     blocks.sort(key=lambda b: -len(b[0]))
     for at in range(0, len(blocks), 2048):
@@ -153,8 +156,8 @@ def expected_counts(model: Model, sequences: list[np.ndarray]) -> tuple[np.ndarr
             inside = np.arange(t_from, min(steps, t_from + 32))[:, None] < sizes[None, :]
             ids, weight = grid[t_from:t_from + 32][inside], alpha[t_from:t_from + 32][inside]
             for s in range(states):
-                emit[:, s] += np.bincount(ids, weight[:, s], symbols)
-    return start, follow, move * model.move, emit
+                emit[s] += np.bincount(ids, weight[:, s], symbols)
+    return start, follow, move * model.move, emit.T
 
 
 def refit(model: Model, counts: tuple[np.ndarray, ...], frequency: np.ndarray, prior: float = 20.0) -> Model:
@@ -190,17 +193,23 @@ def first_guess(words: list[str], frequency: np.ndarray, texts: list[str], state
     return model
 
 
-def train(docs: DataFrame, counts: DataFrame, states: int = 6, vocabulary: int = 16_000, rounds: int = 2,
+def text_blocks(docs: DataFrame, share: float, chars: int) -> DataFrame:
+    """One block of at most ``chars`` characters, from anywhere in the text, of about a ``share`` of the documents."""
+    chosen = docs.where(F.pmod(F.xxhash64("doc_id", F.lit("start")), F.lit(1_000_000)) < 1_000_000 * share)
+    spare = F.greatest(F.length("text") - chars, F.lit(0))
+    at = F.pmod(F.xxhash64("doc_id", F.lit("block")), spare + 1).cast("int")
+    return chosen.where("text is not null").select(F.substr("text", at + 1, F.lit(chars)).alias("text"))
+
+
+def train(docs: DataFrame, counts: DataFrame, states: int = 6, least: int = 20, vocabulary: int = 200_000, rounds: int = 2,
           start_documents: int = 1500, start_chars: int = 10_000) -> Model:
-    """Fit on every document; ``start_documents`` texts of at most
-    ``start_chars`` characters only give the first guess."""
-    words, own = frequent_words(counts, vocabulary)
+    """Fit on every document; blocks of ``start_documents`` texts only give the first guess."""
+    words, own = frequent_words(counts, vocabulary, least)
     total = counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     frequency = np.append(np.array(own, float), max(1.0, total - sum(own)))
     frequency /= frequency.sum()
     texts = counts.where(F.col("word") == END).agg(F.coalesce(F.sum("n"), F.lit(1))).first()[0]
-    share = F.pmod(F.xxhash64("doc_id", F.lit("start")), F.lit(1_000_000)) < 1_000_000 * min(1.0, start_documents / texts)
-    few = docs.where(share & (F.length("text") <= start_chars)).select("text").limit(2 * start_documents).collect()
+    few = text_blocks(docs, min(1.0, start_documents / texts), start_chars).limit(2 * start_documents).collect()
     model = first_guess(words, frequency, [r["text"] for r in few], states)
     spark, symbols = docs.sparkSession, len(frequency)
     for _ in range(rounds):
@@ -221,11 +230,10 @@ def train(docs: DataFrame, counts: DataFrame, states: int = 6, vocabulary: int =
                                                  names=["row"] + [f"s{s}" for s in range(states)])
 
         schema = "row int, " + ", ".join(f"s{s} double" for s in range(states))
-        summed = docs.select("text").mapInArrow(run, schema).groupBy("row").agg(*(F.sum(f"s{s}") for s in range(states))).collect()
+        summed = docs.select("text").mapInArrow(run, schema).groupBy("row").agg(*(F.sum(f"s{s}").alias(f"s{s}") for s in range(states))).toArrow()
         rows = np.zeros((2 + states + symbols, states))
-        for r in summed:
-            rows[r[0]] = r[1:]
-        if summed:
+        if summed.num_rows:
+            rows[summed.column("row").to_numpy()] = np.stack([summed.column(f"s{s}").to_numpy() for s in range(states)], 1)
             model = refit(model, (rows[0], rows[1], rows[2:2 + states], rows[2 + states:]), frequency)
         shared.unpersist()
     return model

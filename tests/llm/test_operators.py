@@ -204,6 +204,28 @@ def test_sequence_probabilities_sum_to_one(spark):
     assert all(abs(whole[i].score - split[i].score) < 1e-6 and whole[i].n_known == split[i].n_known for i in whole)
 
 
+def test_word_frequency_scores_equal_brute_force(spark, odd):
+    seen = [(i, " ".join(prose(i, 40, 30)) + (" Once" if i == 3 else "")) for i in range(12)] + [(50, None), (51, "")]
+    counts = sequence_model.count_words(documents(spark, seen))
+    tokens = lambda text: [*(text or "").lower().split(), ""]
+    times = Counter(w for _, text in seen for w in tokens(text))
+    model = sequence_model.train(documents(spark, seen), counts, states=2, least=5)
+    assert set(model.words) == {w for w, n in times.items() if n >= 5}
+    for counted in (300_000, 3):  # the second looks most words up by a join
+        for r in sequence_model.score(odd.where("doc_id <> 1").unionByName(documents(spark, [(60, "once W1 new")])), model, counts, counted=counted).collect():
+            text = {2: None, 3: "", 4: " ", 5: " ".join(prose(1, 120)) + " end", 6: "x " * 30_000, 60: "once W1 new"}[r.doc_id]
+            score = sum(math.log10((times[w] + 1) / (times.total() + len(times) + 1)) for w in tokens(text))
+            assert (r.n_tokens, r.n_known, r.train_tokens) == (len(tokens(text)), sum(w in times for w in tokens(text)), times.total())
+            assert math.isclose(r.base_score, score, rel_tol=1e-9)
+
+
+def test_training_starts_from_blocks_of_texts_of_any_length(spark):
+    long = " ".join(map(str, range(5000)))
+    blocks = [r.text for r in sequence_model.text_blocks(documents(spark, [*((i, long) for i in range(9)), (10, "short"), (11, None)]), 1.0, 100).collect()]
+    assert len(blocks) == 10 and "short" in blocks and len(set(blocks)) == 10
+    assert all(b in long and len(b) == 100 for b in blocks if b != "short")
+
+
 def test_text_statistics(odd):
     rows = odd.select("text", quality_rules.text_statistics(F.col("text")).alias("s")).collect()
     for text, s in rows:
