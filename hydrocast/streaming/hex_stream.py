@@ -94,7 +94,12 @@ def start(spark: SparkSession, source_dir: str, root: str, files_per_batch: int
           name_filter: str | None = None, buckets: int = CAST_BUCKETS):
     """Start the stream over the raw-line Parquet files landing in
     ``source_dir`` (only those whose names match ``name_filter``, if given),
-    oldest first, processing what is available and then stopping."""
+    oldest first, processing what is available and then stopping.
+
+    ``source_dir`` may be a pattern such as ``<folder>/hex_lines*.parquet``; what
+    it matches may be files or folders of part files.  A batch decodes the casts
+    it touches from all their stored lines, so a backlog is read with fewer
+    decodings when ``files_per_batch`` is large."""
     reader = (spark.readStream.schema(SCHEMAS["hex_lines"])
               .option("maxFilesPerTrigger", files_per_batch)
               .option("latestFirst", "false"))
@@ -109,8 +114,8 @@ def start(spark: SparkSession, source_dir: str, root: str, files_per_batch: int
 
 
 def run_until_caught_up(spark: SparkSession, source_dir: str, root: str,
-                        name_filter: str | None = None) -> DataFrame:
+                        name_filter: str | None = None, files_per_batch: int = 1) -> DataFrame:
     """Run the stream over everything available and return the decoded table."""
-    query = start(spark, source_dir, root, name_filter=name_filter)
+    query = start(spark, source_dir, root, files_per_batch, name_filter)
     query.awaitTermination()
     return decoded_table(spark, root)

@@ -8,6 +8,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from hydrocast import jobs
 from hydrocast.sources import hex as hx
 from hydrocast.streaming import hex_stream
 from hydrocast.tables import SCHEMAS, read_table
@@ -58,3 +59,15 @@ def test_a_batch_reads_only_the_buckets_it_touched(spark, data_dir):
     assert touched.count() == 1
     assert "dynamicpruning" in stored._jdf.queryExecution().executedPlan().toString()
     assert {r[0] for r in stored.select("path").distinct().collect()} == {paths[2]}
+
+
+def test_stream_reads_a_table_of_one_file_or_of_part_files(spark):
+    path = "cruises/s1/hex/a.hex"
+    whole = spark.createDataFrame(_rows(path, HEADER + SCANS, 1, 1, 0), SCHEMAS["hex_lines"])
+    expected = hx.hex_scan_decode(whole).toPandas()
+    folder = tempfile.mkdtemp(prefix="part-files-")
+    whole.repartition(3).write.parquet(f"{folder}/hex_lines.parquet")
+    assert_same_bag(jobs.hex_stream_decode(spark, folder), expected)
+    single = tempfile.mkdtemp(prefix="one-file-")
+    whole.toPandas().to_parquet(f"{single}/hex_lines.parquet", coerce_timestamps="us")
+    assert_same_bag(jobs.hex_stream_decode(spark, single), expected)
