@@ -246,6 +246,25 @@ def test_rules_reject_what_labels_call_bad(spark, odd):
     assert quality_model.rate(odd, quality_model.learn(odd, labels.limit(0))).where("score = 0.5").count() == odd.count()
 
 
+def test_quality_gradient_is_that_of_all_pairs():
+    draw = np.random.default_rng(3)
+    good, bad, w = draw.normal(0.3, 1, (30, 5)), draw.normal(0, 1, (50, 5)), draw.normal(0, 1, 5)
+    difference = (good[:, None] - bad).reshape(-1, 5)
+    sums = np.zeros((2, 50, 7))  # a step of its own for each document
+    for label, x in enumerate((bad, good)):
+        sums[label, :len(x)] = np.column_stack([np.ones(len(x)), x @ w, x])
+    expected = (difference / (1 + np.exp(difference @ w))[:, None]).mean(0)
+    assert np.allclose(quality_model._uphill(sums), expected)
+
+
+def test_quality_learns_from_every_labelled_document(spark, monkeypatch):
+    docs = spark.range(13_000).select(F.col("id").alias("doc_id"), F.concat(F.lit("made up text "), "id").alias("text"))
+    seen, train = [], quality_model.train
+    monkeypatch.setattr(quality_model, "train", lambda blocks: seen.append(blocks.agg(F.sum(F.length("label"))).first()[0]) or train(blocks, steps=1))
+    quality_model.learn(docs, docs.select("doc_id", (F.col("doc_id") % 2).cast("int").alias("quality")))
+    assert seen == [13_000]
+
+
 def test_language_by_family_then_pair(spark, odd):
     ends = {"en": "ing", "de": "ung", "fr": "eau", "es": "ción"}
     rows = [(i, " ".join(w.strip("w0123456789") + chr(97 + int(w[1:]) % 20) + end for w in prose(i, 40)), lang)
