@@ -12,6 +12,7 @@ import datetime as dt
 import pytest
 
 from hydrocast import jobs
+from hydrocast.operators import recurrence
 from hydrocast.tables import SCHEMAS
 
 SENSORS = {
@@ -122,3 +123,11 @@ def test_defaults_where_a_cruise_has_no_usable_config(spark, folder):
 
 def test_bad_casts_are_listed(spark, folder):
     assert rows(jobs.cast_quarantine(spark, folder), "cruise_id", "file_key") == [("c2", "001", "config")]
+
+
+@pytest.mark.parametrize("job", [jobs.chlorophyll_adjust])
+def test_smoothing_passes_only_its_own_columns_to_python(spark, folder, monkeypatch, job):
+    passed, stage = [], recurrence.cast_series_stage
+    monkeypatch.setattr(recurrence, "cast_series_stage", lambda df, *rest: passed.extend(df.columns) or stage(df, *rest))
+    assert job(spark, folder).columns[:3] == ["cruise_id", "file_key", "seq"]
+    assert sorted(passed) == ["_x", "cruise_id", "dt", "file_key", "lpf_time_constant", "seq"]
