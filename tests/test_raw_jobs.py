@@ -125,7 +125,7 @@ def test_bad_casts_are_listed(spark, folder):
     assert rows(jobs.cast_quarantine(spark, folder), "cruise_id", "file_key") == [("c2", "001", "config")]
 
 
-@pytest.mark.parametrize("job", [jobs.chlorophyll_adjust])
+@pytest.mark.parametrize("job", [jobs.smooth_temperature, jobs.chlorophyll_adjust])
 def test_smoothing_passes_only_its_own_columns_to_python(spark, folder, monkeypatch, job):
     passed, stage = [], recurrence.cast_series_stage
     monkeypatch.setattr(recurrence, "cast_series_stage", lambda df, *rest: passed.extend(df.columns) or stage(df, *rest))
