@@ -13,7 +13,8 @@ import pytest
 
 from hydrocast import jobs
 from hydrocast.operators import recurrence
-from hydrocast.tables import SCHEMAS
+from hydrocast.sources import hex as hx
+from hydrocast.tables import SCHEMAS, read_table
 
 SENSORS = {
     "TemperatureSensor": "<A0>1.25e-3</A0><A1>2.6e-4</A1><A2>-3e-6</A2><A3>1.5e-7</A3>",
@@ -131,3 +132,12 @@ def test_smoothing_passes_only_its_own_columns_to_python(spark, folder, monkeypa
     monkeypatch.setattr(recurrence, "cast_series_stage", lambda df, *rest: passed.extend(df.columns) or stage(df, *rest))
     assert job(spark, folder).columns[:3] == ["cruise_id", "file_key", "seq"]
     assert sorted(passed) == ["_x", "cruise_id", "dt", "file_key", "lpf_time_constant", "seq"]
+
+
+def passes(df) -> int:
+    """Window steps in the plan; each copies every row."""
+    return df._jdf.queryExecution().optimizedPlan().toString().count("Window [")
+
+
+def test_header_and_scan_numbers_take_two_window_passes(spark, folder):
+    assert passes(hx.decoded_scans(read_table(spark, folder, "hex_lines"), keep_header=True)) == 2
