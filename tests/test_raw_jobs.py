@@ -12,7 +12,7 @@ import datetime as dt
 import pytest
 
 from hydrocast import jobs
-from hydrocast.operators import recurrence
+from hydrocast.operators import recurrence, series
 from hydrocast.sources import hex as hx
 from hydrocast.tables import SCHEMAS, read_table
 
@@ -141,3 +141,9 @@ def passes(df) -> int:
 
 def test_header_and_scan_numbers_take_two_window_passes(spark, folder):
     assert passes(hx.decoded_scans(read_table(spark, folder, "hex_lines"), keep_header=True)) == 2
+
+
+def test_loop_edit_takes_three_window_passes(spark):
+    scans = spark.createDataFrame([("c", "f", 0, 1.0, 0.25, 0.1)],
+                                  "cruise_id string, file_key string, scan_idx long, depth double, dt double, loop_min_velocity double")
+    assert passes(series.loop_flag(scans)) == 3
