@@ -147,3 +147,11 @@ def test_loop_edit_takes_three_window_passes(spark):
     scans = spark.createDataFrame([("c", "f", 0, 1.0, 0.25, 0.1)],
                                   "cruise_id string, file_key string, scan_idx long, depth double, dt double, loop_min_velocity double")
     assert passes(series.loop_flag(scans)) == 3
+
+
+def test_oxygen_alone_passes_no_other_measures_to_python(spark, folder, monkeypatch):
+    passed, stage = set(), recurrence.cast_series_stage
+    monkeypatch.setattr(recurrence, "cast_series_stage", lambda df, *rest: passed.update(df.columns) or stage(df, *rest))
+    assert jobs.oxygen_per_mass(spark, folder).columns == ["cruise_id", "file_key", "seq", "o2_final"]
+    assert "_o2_mass" in passed
+    assert not passed & {"chl_raw", "ph_raw", "chl_final", "ph_final", "theta", "time_iso", "is_soak"}
