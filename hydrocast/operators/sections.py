@@ -10,8 +10,10 @@ the grid depths, then each grid depth across neighbouring stations), which
 is exact for fields linear in each direction and never extrapolates beyond
 the stations' depth ranges.  Both passes are ``lead`` windows over small
 ordered sets (one station's distinct depths; one depth's stations) followed
-by ``explode(sequence)`` over the nodes each interval covers, so the work is
-spread over (cruise, variable, station) and (cruise, variable, depth) keys.
+by ``explode(sequence)`` over the nodes each interval covers.  Rows are dealt
+by (cruise, variable, grid column) for the first pass and by (cruise,
+variable, grid depth) for the second, into ``spark.sql.shuffle.partitions``
+tasks each.
 """
 
 from __future__ import annotations
@@ -116,11 +118,13 @@ def _interpolate_axis(df: DataFrame, group: list[str], pos: str, lo: str, hi: st
 
     Only the first and the last point between two nodes can be a node's
     neighbour, so those two are kept (a hash aggregate) and the ordered window
-    of a group holds at most ``2 n`` points, however many it had."""
+    of a group holds at most ``2 n`` points, however many it had.  Plain numbers
+    are aggregated, as structs would have all rows sorted first."""
     lo_, hi_ = F.col(lo), F.col(hi)
     ends = (df.withColumn("_next", _first_node(F.col(pos), lo_, hi_, n)).groupBy(*group, "_next")
-            .agg(F.min_by(F.struct(pos, "v"), pos).alias("_a"), F.max_by(F.struct(pos, "v"), pos).alias("_b")))
-    df = ends.select(*group, "_next", F.explode(F.array_distinct(F.array("_a", "_b"))).alias("_p")).select(
+            .agg(F.min(pos).alias("_pa"), F.min_by("v", pos).alias("_va"), F.max(pos).alias("_pb"), F.max_by("v", pos).alias("_vb")))
+    both = F.array(F.struct(F.col("_pa").alias(pos), F.col("_va").alias("v")), F.struct(F.col("_pb").alias(pos), F.col("_vb").alias("v")))
+    df = ends.select(*group, "_next", F.explode(F.array_distinct(both)).alias("_p")).select(
         *group, "_next", f"_p.{pos}", "_p.v")
     w = Window.partitionBy(*group).orderBy(pos)
     df = df.withColumns({"_p1": F.lead(pos).over(w), "_v1": F.lead("v").over(w), "_next1": F.lead("_next").over(w)})
@@ -146,9 +150,13 @@ def section_grid(points: DataFrame, extent: DataFrame | None = None, nx: int = G
     extent = section_extent(points) if extent is None else extent
     ext = extent.where((F.col("xmax") > F.col("xmin")) & (F.col("ymax") > F.col("ymin")))
     key, bounds = ["cruise_id", "variable"], ["xmin", "xmax", "ymin", "ymax"]
-    pts = (points.groupBy(*key, F.col("dist_km").alias("x"), F.col("depth_m").alias("y"))
-           .agg(F.avg("value").alias("v")).join(ext, key))
-    columns = _interpolate_axis(pts, [*key, *bounds, "x"], "y", "ymin", "ymax", ny, "iy")
+    # A number of partitions is named because points compress so well that tasks
+    # sized by shuffled bytes would hold millions of them.
+    n = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pts = (points.select(*key, F.col("dist_km").alias("x"), F.col("depth_m").alias("y"), "value").join(ext, key)
+           .withColumn("column", _first_node(F.col("x"), F.col("xmin"), F.col("xmax"), nx)).repartition(n, *key, "column")
+           .groupBy(*key, *bounds, "column", "x", "y").agg(F.avg("value").alias("v")))
+    columns = _interpolate_axis(pts, [*key, *bounds, "column", "x"], "y", "ymin", "ymax", ny, "iy").repartition(n, *key, "iy")
     nodes = _interpolate_axis(columns, [*key, *bounds, "iy"], "x", "xmin", "xmax", nx, "ix")
     return nodes.select(*key, "ix", "iy", _node(F.col("ix"), F.col("xmin"), F.col("xmax"), nx).alias("x"),
                         _node(F.col("iy"), F.col("ymin"), F.col("ymax"), ny).alias("y"), F.col("v").alias("value"))

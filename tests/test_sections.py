@@ -41,6 +41,12 @@ def test_single_position_gives_no_grid(spark):
     assert sections.section_grid(points(spark, [(5.0, range(0, 50, 5))])).count() == 0
 
 
+def test_one_section_is_gridded_by_several_tasks_without_sorting_its_points(spark):
+    grid = sections.section_grid(points(spark, [(float(x), range(0, 101, 5)) for x in range(0, 60, 3)]), nx=31, ny=25)
+    assert grid.select(F.spark_partition_id()).distinct().count() > 1
+    assert "SortAggregate" not in grid._jdf.queryExecution().executedPlan().toString()
+
+
 def test_contours_lie_on_their_levels(spark):
     stations = [(0.0, range(0, 101, 5)), (50.0, range(0, 101, 5)), (100.0, range(0, 101, 5))]
     grid = sections.section_grid(points(spark, stations), nx=21, ny=21)
