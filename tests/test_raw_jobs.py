@@ -134,6 +134,12 @@ def test_smoothing_passes_only_its_own_columns_to_python(spark, folder, monkeypa
     assert sorted(passed) == ["_x", "cruise_id", "dt", "file_key", "lpf_time_constant", "seq"]
 
 
+@pytest.mark.parametrize("job", [jobs.loop_edit, jobs.smooth_temperature, jobs.chlorophyll_adjust])
+def test_loop_edited_scans_are_sorted_once(spark, folder, job):
+    plan = job(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Sort [") == 1  # each sort holds the rows of its task in memory
+
+
 def passes(df) -> int:
     """Window steps in the plan; each copies every row."""
     return df._jdf.queryExecution().optimizedPlan().toString().count("Window [")
